@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.operators import ingest, panel
+
+from panelcast import spec
+from panelcast.operators import cleaning, features, ingest, panel
 from panelcast.sources.tables import Inputs
 
 
@@ -42,3 +44,113 @@ def series_health(spark: SparkSession, root: str) -> DataFrame:
 
 def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
     return panel.late_arrival_profile(Inputs(spark, root).feed)
+
+
+def _keyed(df: DataFrame, *cols: str) -> DataFrame:
+    return df.select(*spec.PANEL_KEYS, *cols)
+
+
+def interpolate_linear(spark: SparkSession, root: str) -> DataFrame:
+    return _keyed(cleaning.interpolate_linear(sales_panel(spark, root)), "demand_interp")
+
+
+def fill_edges(spark: SparkSession, root: str) -> DataFrame:
+    return _keyed(cleaning.fill_edges(sales_panel(spark, root)), "demand_filled")
+
+
+def impute_demand(spark: SparkSession, root: str) -> DataFrame:
+    return _keyed(cleaning.impute_demand(sales_panel(spark, root)), "demand_imputed")
+
+
+def winsor_bounds(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.winsor_bounds(sales_panel(spark, root))
+
+
+def approx_winsor_bounds(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.approx_winsor_bounds(sales_panel(spark, root))
+
+
+def winsorize(spark: SparkSession, root: str) -> DataFrame:
+    return _keyed(cleaning.winsorize(sales_panel(spark, root)), "demand_clipped")
+
+
+def cap_quantile(spark: SparkSession, root: str) -> DataFrame:
+    return _keyed(cleaning.cap_quantile(sales_panel(spark, root)), "demand_capped", "cap")
+
+
+def calendar_features(spark: SparkSession, root: str) -> DataFrame:
+    return features.calendar_features(sales_panel(spark, root))
+
+
+def calendar_labels(spark: SparkSession, root: str) -> DataFrame:
+    return features.calendar_labels(sales_panel(spark, root))
+
+
+def holiday_flag(spark: SparkSession, root: str) -> DataFrame:
+    return features.holiday_flag(sales_panel(spark, root))
+
+
+def fourier_features(spark: SparkSession, root: str) -> DataFrame:
+    return features.fourier_features(sales_panel(spark, root))
+
+
+def encode_category(spark: SparkSession, root: str) -> DataFrame:
+    return features.category_codes(sales_panel(spark, root))
+
+
+def lag_features(spark: SparkSession, root: str) -> DataFrame:
+    return features.lag_features(sales_panel(spark, root))
+
+
+def rolling_mean(spark: SparkSession, root: str) -> DataFrame:
+    return features.rolling_features(sales_panel(spark, root), "mean")
+
+
+def rolling_std(spark: SparkSession, root: str) -> DataFrame:
+    return features.rolling_features(sales_panel(spark, root), "std")
+
+
+def rolling_max(spark: SparkSession, root: str) -> DataFrame:
+    return features.rolling_features(sales_panel(spark, root), "max")
+
+
+def demand_trend(spark: SparkSession, root: str) -> DataFrame:
+    return features.demand_trend(sales_panel(spark, root))
+
+
+def interaction_features(spark: SparkSession, root: str) -> DataFrame:
+    return features.interaction_features(sales_panel(spark, root))
+
+
+def difference(spark: SparkSession, root: str) -> DataFrame:
+    return features.difference(sales_panel(spark, root))
+
+
+def standardize(spark: SparkSession, root: str) -> DataFrame:
+    return features.standardize(sales_panel(spark, root))
+
+
+def sequence_windows(spark: SparkSession, root: str) -> DataFrame:
+    return features.sequence_windows(cleaning.impute_demand(sales_panel(spark, root)))
+
+
+def temporal_split(spark: SparkSession, root: str) -> DataFrame:
+    return panel.temporal_split(sales_panel(spark, root))
+
+
+def fraction_split(spark: SparkSession, root: str) -> DataFrame:
+    return panel.fraction_split(sales_panel(spark, root))
+
+
+def sample_rows(spark: SparkSession, root: str) -> DataFrame:
+    return panel.sample_rows(sales_panel(spark, root))
+
+
+def filter_domains(spark: SparkSession, root: str) -> DataFrame:
+    return panel.filter_domains(sales_panel(spark, root))
+
+
+def feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """The full feature table with a `split` label by date."""
+    feats = features.build_feature_table(sales_panel(spark, root))
+    return feats.withColumn("split", panel.split_label(spec.VALIDATION_START, spec.TEST_START))
