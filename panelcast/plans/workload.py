@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from panelcast import spec
-from panelcast.operators import cleaning, features, ingest, panel
+import datetime as dt
+
+from panelcast.operators import cleaning, features, ingest, panel, profile, reports
 from panelcast.sources.tables import Inputs
 
 
@@ -154,3 +156,137 @@ def feature_table(spark: SparkSession, root: str) -> DataFrame:
     """The full feature table with a `split` label by date."""
     feats = features.build_feature_table(sales_panel(spark, root))
     return feats.withColumn("split", panel.split_label(spec.VALIDATION_START, spec.TEST_START))
+
+
+def dataset_overview(spark: SparkSession, root: str) -> DataFrame:
+    return profile.dataset_overview(sales_panel(spark, root))
+
+
+def missing_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profile.missing_profile(sales_panel(spark, root))
+
+
+def describe_demand(spark: SparkSession, root: str) -> DataFrame:
+    return profile.describe_demand(sales_panel(spark, root))
+
+
+def iqr_outlier_rate(spark: SparkSession, root: str) -> DataFrame:
+    return profile.iqr_outlier_rate(sales_panel(spark, root))
+
+
+def iqr_outlier_split(spark: SparkSession, root: str) -> DataFrame:
+    return profile.iqr_outlier_split(sales_panel(spark, root))
+
+
+def row_classes(spark: SparkSession, root: str) -> DataFrame:
+    return profile.row_classes(sales_panel(spark, root))
+
+
+def target_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return profile.target_correlation(sales_panel(spark, root))
+
+
+def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return profile.correlation_matrix(sales_panel(spark, root))
+
+
+def demand_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return profile.demand_histogram(sales_panel(spark, root))
+
+
+def kernel_density(spark: SparkSession, root: str) -> DataFrame:
+    return profile.kernel_density(sales_panel(spark, root))
+
+
+def category_boxplot(spark: SparkSession, root: str) -> DataFrame:
+    return profile.category_boxplot(sales_panel(spark, root))
+
+
+def price_regression(spark: SparkSession, root: str) -> DataFrame:
+    return profile.price_regression(sales_panel(spark, root))
+
+
+def promo_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return profile.promo_distribution(sales_panel(spark, root))
+
+
+def store_sku_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return profile.store_sku_matrix(sales_panel(spark, root))
+
+
+def stockout_runs(spark: SparkSession, root: str) -> DataFrame:
+    return profile.stockout_runs(sales_panel(spark, root))
+
+
+def approx_daily_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return profile.approx_daily_quantiles(sales_panel(spark, root))
+
+
+def approx_active_series(spark: SparkSession, root: str) -> DataFrame:
+    return profile.approx_active_series(sales_panel(spark, root))
+
+
+def month_weekday_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return profile.month_weekday_matrix(sales_panel(spark, root))
+
+
+def daily_mean(spark: SparkSession, root: str) -> DataFrame:
+    return reports.daily_mean(sales_panel(spark, root))
+
+
+def season_weekday(spark: SparkSession, root: str) -> DataFrame:
+    return reports.season_weekday(daily_mean(spark, root))
+
+
+def season_month(spark: SparkSession, root: str) -> DataFrame:
+    return reports.season_month(daily_mean(spark, root))
+
+
+def season_week(spark: SparkSession, root: str) -> DataFrame:
+    return reports.season_week(daily_mean(spark, root))
+
+
+def season_year_week(spark: SparkSession, root: str) -> DataFrame:
+    return reports.season_year_week(daily_mean(spark, root))
+
+
+def promo_lift(spark: SparkSession, root: str) -> DataFrame:
+    return reports.promo_lift(sales_panel(spark, root))
+
+
+def resample_demand(spark: SparkSession, root: str) -> DataFrame:
+    return reports.resample_demand(sales_panel(spark, root))
+
+
+def category_share(spark: SparkSession, root: str) -> DataFrame:
+    return reports.category_share(sales_panel(spark, root))
+
+
+def store_average(spark: SparkSession, root: str) -> DataFrame:
+    return reports.store_average(sales_panel(spark, root))
+
+
+def weekly_category_totals(spark: SparkSession, root: str) -> DataFrame:
+    return reports.weekly_category_totals(sales_panel(spark, root))
+
+
+def default_selection(panel_df: DataFrame) -> tuple[list[int], list[int], list[str], tuple[dt.date, dt.date]]:
+    """The report's default choices: 3 smallest stores, 5 smallest SKUs, all categories, full range.
+
+    Only the default rows of `filter_domains` reach the driver: a handful of
+    ids, the category names and two dates.
+    """
+    rows = panel.filter_domains(panel_df).where("is_default").collect()
+    stores = sorted(int(r.item_value) for r in rows if r.kind == "store")
+    skus = sorted(int(r.item_value) for r in rows if r.kind == "sku")
+    cats = sorted(r.item_value for r in rows if r.kind == "category")
+    lo = [dt.date.fromisoformat(r.item_value) for r in rows if r.kind == "min_date"]
+    hi = [dt.date.fromisoformat(r.item_value) for r in rows if r.kind == "max_date"]
+    return stores, skus, cats, (lo[0] if lo else None, hi[0] if hi else None)
+
+
+def dashboard_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Report headline figures for the default selection."""
+    p = sales_panel(spark, root)
+    stores, skus, cats, rng = default_selection(p)
+    return reports.dashboard_kpis(p, stores, skus, cats, rng)
