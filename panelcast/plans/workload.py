@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast import spec
 import datetime as dt
 
-from panelcast.operators import cleaning, features, ingest, panel, profile, reports
+from panelcast.operators import cleaning, evaluation, features, ingest, panel, profile, reports
 from panelcast.sources.tables import Inputs
 
 
@@ -290,3 +290,85 @@ def dashboard_kpis(spark: SparkSession, root: str) -> DataFrame:
     p = sales_panel(spark, root)
     stores, skus, cats, rng = default_selection(p)
     return reports.dashboard_kpis(p, stores, skus, cats, rng)
+
+
+# Model columns of the forecast comparison chart.
+OVERLAY_MODELS = ["arima", "sarimax", "ridge", "gbt"]
+
+
+def _forecast_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Current forecasts and the actuals of their date range."""
+    inp = Inputs(spark, root)
+    current = evaluation.current_forecasts(inp.forecasts, inp.model_runs)
+    lo, hi = evaluation.forecast_date_range(inp.forecasts)
+    return current, evaluation.actuals(inp.feed, inp.stores, inp.skus, lo, hi)
+
+
+def current_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    inp = Inputs(spark, root)
+    return evaluation.current_forecasts(inp.forecasts, inp.model_runs)
+
+
+def align_predictions(spark: SparkSession, root: str) -> DataFrame:
+    return evaluation.align_predictions(*_forecast_inputs(spark, root))
+
+
+def forecast_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return evaluation.forecast_metrics(evaluation.scored_pairs(*_forecast_inputs(spark, root)))
+
+
+def series_forecast_metrics(spark: SparkSession, root: str) -> DataFrame:
+    pairs = evaluation.scored_pairs(*_forecast_inputs(spark, root))
+    return evaluation.forecast_metrics(pairs, by=["store_id", "sku_id"])
+
+
+def ensemble_weights(spark: SparkSession, root: str) -> DataFrame:
+    return evaluation.ensemble_weights(align_predictions(spark, root))
+
+
+def weighted_ensemble(spark: SparkSession, root: str) -> DataFrame:
+    aligned = align_predictions(spark, root)
+    return evaluation.weighted_ensemble(aligned, evaluation.ensemble_weights(aligned))
+
+
+def evaluate_forecast_runs(spark: SparkSession, root: str) -> DataFrame:
+    return evaluation.evaluate_forecast_runs(align_predictions(spark, root))
+
+
+def leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    aligned = align_predictions(spark, root)
+    return evaluation.leaderboard(evaluation.evaluate_forecast_runs(aligned), aligned)
+
+
+def best_model(spark: SparkSession, root: str) -> DataFrame:
+    return evaluation.best_model(evaluate_forecast_runs(spark, root))
+
+
+def stacking_ensemble(spark: SparkSession, root: str) -> DataFrame:
+    scored, _ = evaluation.stacking_ensemble(align_predictions(spark, root))
+    return scored
+
+
+def stacking_coefficients(spark: SparkSession, root: str) -> DataFrame:
+    _, coefs = evaluation.stacking_ensemble(align_predictions(spark, root))
+    return coefs
+
+
+def forecast_overlay(spark: SparkSession, root: str) -> DataFrame:
+    current, actual = _forecast_inputs(spark, root)
+    return evaluation.forecast_overlay(current, actual, OVERLAY_MODELS)
+
+
+def residual_profile(spark: SparkSession, root: str) -> DataFrame:
+    return evaluation.residual_profile(align_predictions(spark, root))
+
+
+def error_drift(spark: SparkSession, root: str) -> DataFrame:
+    return evaluation.error_drift(evaluation.scored_pairs(*_forecast_inputs(spark, root)))
+
+
+def run_log(spark: SparkSession, root: str) -> DataFrame:
+    inp = Inputs(spark, root)
+    lo, hi = evaluation.forecast_date_range(inp.forecasts)
+    actual = evaluation.actuals(inp.feed, inp.stores, inp.skus, lo, hi)
+    return evaluation.run_log(inp.model_runs, inp.forecasts, actual)
