@@ -7,9 +7,10 @@ For per-series groups Spark's `percentile` is used directly, since a series
 holds at most one value per day. For global or coarse groups (all demand, a
 category, a drift period) one group can hold a large share of all rows, so
 `exact_quantiles` never buffers a group in one task. It counts rows per
-distinct value (combined map-side), range-partitions the distinct values,
-derives each range's row offset from a table with one row per range, and
-locates the needed ranks with a running count inside each range.
+distinct value (combined map-side), splits the distinct values into value
+buckets, derives each bucket's row offset from a table with one row per
+bucket, and locates the needed ranks with a running count inside each
+bucket (`running_totals`).
 """
 
 from __future__ import annotations
@@ -34,6 +35,51 @@ def attach(df: DataFrame, stats: DataFrame, on: Sequence[str] = ()) -> DataFrame
     return lookup_join(df.withColumn("_one", F.lit(1)), one, ["_one"], "left").drop("_one")
 
 
+def value_buckets(df: DataFrame, value: str, n_buckets: int = 64) -> Column:
+    """Bucket number of `value` from sketch boundaries over the rows of `df`.
+
+    The boundaries (at most n_buckets - 1 numbers) are computed once and
+    applied as literals, so every branch of a plan sees the same buckets,
+    whatever the partitioning or a task retry.
+    """
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    row = df.agg(F.percentile_approx(F.col(value), probs, 1000).alias("b")).first()
+    bounds = sorted({float(b) for b in (row.b or [])}) if row is not None else []
+    if not bounds:
+        return F.lit(0)
+    arr = F.array(*[F.lit(b) for b in bounds])
+    return F.size(F.filter(arr, lambda e: e <= F.col(value)))
+
+
+def running_totals(
+    df: DataFrame,
+    order_col: str,
+    sum_cols: Sequence[str],
+    group_cols: Sequence[str] = (),
+    n_buckets: int = 64,
+) -> DataFrame:
+    """Inclusive running sums of `sum_cols` in `order_col` order, per group.
+
+    `df` should hold one row per (group, order value), such as value counts.
+    Rows are split into value buckets; a table with one row per (group,
+    bucket) gives each bucket's offset, and a window inside each bucket adds
+    the rest. No window spans a whole group. Adds `cum_<col>` columns.
+    """
+    groups = list(group_cols) or ["_g"]
+    src = df if group_cols else df.withColumn("_g", F.lit(0))
+    src = src.withColumn("_b", value_buckets(src, order_col, n_buckets))
+    per_bucket = src.groupBy(*groups, "_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
+    before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        *groups, "_b", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sum_cols]
+    )
+    within = Window.partitionBy(*groups, "_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    out = lookup_join(src, offsets, [*groups, "_b"], "inner")
+    out = out.select("*", *[(F.col(f"_o_{c}") + F.sum(c).over(within)).alias(f"cum_{c}") for c in sum_cols])
+    out = out.drop("_b", *[f"_o_{c}" for c in sum_cols])
+    return out if group_cols else out.drop("_g")
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
@@ -41,35 +87,26 @@ def exact_quantiles(
     names: Sequence[str],
     group_cols: Sequence[str] = (),
     n_name: str | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact linear-interpolated quantiles of non-null `value`, per group.
 
-    Returns one row per group with at least one value: the group columns,
-    optionally the count as `n_name`, and one column per probability.
+    Rows are first counted per distinct value (combined map-side), so the
+    work after the shuffle scales with distinct values, not rows. With
+    `weight`, each row stands for that many copies of its value. Returns one
+    row per group with at least one value: the group columns, optionally the
+    count as `n_name`, and one column per probability.
     """
     groups = list(group_cols) or ["_g"]
     src = df if group_cols else df.withColumn("_g", F.lit(0))
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     counts = (
         src.where(F.col(value).isNotNull())
         .groupBy(*groups, F.col(value).alias("_v"))
-        .agg(F.count(F.lit(1)).alias("_c"))
+        .agg(F.sum(w).alias("_c"))
     )
-    ranged = counts.repartitionByRange(*[F.col(g) for g in groups], F.col("_v")).withColumn(
-        "_b", F.spark_partition_id()
-    )
-    # One row per (group, range): row count and the offset of its first row.
-    per_range = ranged.groupBy(*groups, "_b").agg(F.sum("_c").alias("_bc"))
-    gw = Window.partitionBy(*groups)
-    offsets = per_range.select(
-        *groups,
-        "_b",
-        "_bc",
-        F.coalesce(
-            F.sum("_bc").over(gw.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_off"),
-        F.sum("_bc").over(gw).alias("_n"),
-    )
-    sizes = offsets.select(*groups, "_n").distinct()
+    ranked = running_totals(counts, "_v", ["_c"], groups)
+    sizes = counts.groupBy(*groups).agg(F.sum("_c").alias("_n"))
     # Ranks needed per group: floor and ceil of q(n - 1) for every q.
     rank_rows = []
     for i, q in enumerate(probs):
@@ -84,18 +121,9 @@ def exact_quantiles(
                 )
             )
     ranks = sizes.select(*groups, F.explode(F.array(*rank_rows)).alias("r")).select(*groups, "r.*")
-    # Place each wanted rank in its range; both tables have a handful of rows per group.
-    located = (
-        ranks.join(offsets, groups, "inner")
-        .where((F.col("_k") >= F.col("_off")) & (F.col("_k") < F.col("_off") + F.col("_bc")))
-        .select(*groups, "qi", "frac", "_k", "_is_hi", "_b", "_off")
-    )
-    # A running count inside each range gives every distinct value's rank span.
-    within = Window.partitionBy(*groups, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    spans = ranged.select(*groups, "_b", "_v", "_c", F.sum("_c").over(within).alias("_run"))
-    hits = lookup_join(spans, located, [*groups, "_b"], "inner").where(
-        (F.col("_k") >= F.col("_off") + F.col("_run") - F.col("_c")) & (F.col("_k") < F.col("_off") + F.col("_run"))
-    )
+    # A distinct value covers ranks [cum - count, cum); join the few wanted ranks to it.
+    spans = ranked.select(*groups, "_v", (F.col("cum__c") - F.col("_c")).alias("_lo"), F.col("cum__c").alias("_hi"))
+    hits = spans.join(F.broadcast(ranks), groups, "inner").where((F.col("_k") >= F.col("_lo")) & (F.col("_k") < F.col("_hi")))
     aggs = []
     for i, name in enumerate(names):
         lo = F.max(F.when((F.col("qi") == i) & ~F.col("_is_hi"), F.col("_v")))

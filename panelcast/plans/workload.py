@@ -10,12 +10,13 @@ the operators directly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 from panelcast import spec
 import datetime as dt
 
-from panelcast.operators import cleaning, evaluation, features, ingest, panel, profile, reports
+from panelcast.operators import cleaning, drift, evaluation, features, ingest, panel, profile, reports
 from panelcast.sources.tables import Inputs
 
 
@@ -372,3 +373,64 @@ def run_log(spark: SparkSession, root: str) -> DataFrame:
     lo, hi = evaluation.forecast_date_range(inp.forecasts)
     actual = evaluation.actuals(inp.feed, inp.stores, inp.skus, lo, hi)
     return evaluation.run_log(inp.model_runs, inp.forecasts, actual)
+
+
+def _window_samples(spark: SparkSession, root: str, group_cols: list[str] | None = None) -> DataFrame:
+    return drift.window_samples(sales_panel(spark, root), group_cols=group_cols)
+
+
+def psi_bins(spark: SparkSession, root: str) -> DataFrame:
+    return drift.psi_detail(drift.psi_bins(_window_samples(spark, root)))
+
+
+def ks_test(spark: SparkSession, root: str) -> DataFrame:
+    return drift.ks_test(_window_samples(spark, root))
+
+
+def drift_monitoring(spark: SparkSession, root: str) -> DataFrame:
+    return drift.drift_summary(_window_samples(spark, root))
+
+
+def drift_at_cutoff(spark: SparkSession, root: str) -> DataFrame:
+    samples = drift.cutoff_samples(sales_panel(spark, root), spec.TEST_START)
+    return drift.drift_summary(samples, pad=1.0).select("psi", "status", "ks_stat", "ks_p_value", "drift_detected")
+
+
+def drift_density(spark: SparkSession, root: str) -> DataFrame:
+    return drift.drift_density(_window_samples(spark, root))
+
+
+def drift_cdf(spark: SparkSession, root: str) -> DataFrame:
+    return drift.drift_cdf(_window_samples(spark, root))
+
+
+def drift_by_category(spark: SparkSession, root: str) -> DataFrame:
+    bins = drift.psi_bins(_window_samples(spark, root, ["category"]), ["category"])
+    score = drift.psi_score(bins, ["category"]).where((F.col("n_ref") > 0) & (F.col("n_cur") > 0))
+    return score.select("category", "psi", "status", "n_ref", "n_cur")
+
+
+def scenario_step(spark: SparkSession, root: str) -> DataFrame:
+    return drift.scenario(sales_panel(spark, root), "sudden")
+
+
+def scenario_ramp(spark: SparkSession, root: str) -> DataFrame:
+    return drift.scenario(sales_panel(spark, root), "gradual")
+
+
+def scenario_weekend(spark: SparkSession, root: str) -> DataFrame:
+    return drift.scenario(sales_panel(spark, root), "seasonal_shift")
+
+
+def monitor_planted_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Gradual what-if from the current window's start, then the drift report against the baseline."""
+    p = sales_panel(spark, root)
+    adjusted = p.join(drift.scenario(p, "gradual", spec.CURRENT_START), spec.PANEL_KEYS, "inner")
+    return drift.drift_summary(drift.window_samples(adjusted, value="demand_adj"))
+
+
+def weekly_psi_trend(spark: SparkSession, root: str) -> DataFrame:
+    samples = drift.weekly_samples(sales_panel(spark, root))
+    bins = drift.psi_bins(samples, ["week_start"], weight="weight")
+    score = drift.psi_score(bins, ["week_start"]).where((F.col("n_ref") > 0) & (F.col("n_cur") > 0))
+    return score.select("week_start", "psi", "status", "n_ref", "n_cur")
