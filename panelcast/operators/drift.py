@@ -93,8 +93,8 @@ def psi_bins(samples: DataFrame, group_cols: list[str] | None = None, pad: float
         ),
     )
     out = spine.join(counts.where(F.col("bin").isNotNull()), [*gkeys, "bin"], "left").join(sizes, gkeys, "inner")
-    r_raw = F.coalesce(F.col("_r"), F.lit(0)) / F.col("n_ref")
-    c_raw = F.coalesce(F.col("_c"), F.lit(0)) / F.col("n_cur")
+    r_raw = F.try_divide(F.coalesce(F.col("_r"), F.lit(0)).cast("double"), F.col("n_ref"))
+    c_raw = F.try_divide(F.coalesce(F.col("_c"), F.lit(0)).cast("double"), F.col("n_cur"))
     r = F.when(r_raw == 0, F.lit(EMPTY_SHARE)).otherwise(r_raw)
     c = F.when(c_raw == 0, F.lit(EMPTY_SHARE)).otherwise(c_raw)
     contrib = (r - c) * F.log(r / c)
