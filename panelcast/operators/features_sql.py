@@ -211,3 +211,27 @@ SELECT store_id, sku_id, sale_date, pos,
   CASE WHEN pos < floor(CAST(0.7 AS DOUBLE) * n) THEN 'train' WHEN pos < floor(CAST(0.85 AS DOUBLE) * n) THEN 'validation' ELSE 'test' END AS split
 FROM a
 """
+
+NAIVE_BASELINE_METRICS_SQL = (
+    IMPUTED_DEMAND_CTE
+    + f"""
+, bd AS (
+  SELECT store_id, sku_id, quantile_cont(demand_imputed, 0.01) AS lo, quantile_cont(demand_imputed, 0.99) AS hi
+  FROM imp WHERE sale_date < DATE '2023-01-01' GROUP BY ALL
+),
+cl AS (
+  SELECT imp.store_id, imp.sku_id, imp.sale_date,
+    CASE WHEN lo IS NULL THEN demand_imputed ELSE least(greatest(demand_imputed, lo), hi) END AS y
+  FROM imp LEFT JOIN bd ON bd.store_id = imp.store_id AND bd.sku_id = imp.sku_id
+),
+pr AS (
+  SELECT *, CASE WHEN count(y) OVER ({_W} ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) = 7
+                 THEN avg(y) OVER ({_W} ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) END AS pred
+  FROM cl
+)
+SELECT store_id, sku_id, count(*) AS n_rows, sqrt(avg((y - pred) * (y - pred))) AS rmse, avg(abs(y - pred)) AS mae,
+  avg(CASE WHEN abs(y) > 1e-8 THEN abs(y - pred) / abs(y) END) * 100 AS mape
+FROM pr WHERE sale_date BETWEEN DATE '2023-01-01' AND DATE '2023-06-30' AND pred IS NOT NULL
+GROUP BY ALL
+"""
+)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from panelcast import spec
 import datetime as dt
 
-from panelcast.operators import cleaning, drift, evaluation, features, ingest, panel, profile, reports
+from panelcast.operators import cleaning, drift, evaluation, features, ingest, naive, panel, profile, reports
 from panelcast.sources.tables import Inputs
 
 
@@ -434,3 +434,8 @@ def weekly_psi_trend(spark: SparkSession, root: str) -> DataFrame:
     bins = drift.psi_bins(samples, ["week_start"], weight="weight")
     score = drift.psi_score(bins, ["week_start"]).where((F.col("n_ref") > 0) & (F.col("n_cur") > 0))
     return score.select("week_start", "psi", "status", "n_ref", "n_cur")
+
+
+def naive_baseline_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per-series accuracy of the trailing 7-day mean over the validation half-year."""
+    return naive.naive_baseline_metrics(sales_panel(spark, root))

@@ -32,6 +32,7 @@ CASES = [
     (W.standardize, FS.STANDARDIZED_DEMAND_SQL, K3),
     (W.temporal_split, FS.TEMPORAL_SPLIT_SQL, K3),
     (W.fraction_split, FS.FRACTION_SPLIT_SQL, K3),
+    (W.naive_baseline_metrics, FS.NAIVE_BASELINE_METRICS_SQL, ["store_id", "sku_id"]),
 ]
 
 
