@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from panelcast import spec
 import datetime as dt
+import json
 
-from panelcast.operators import cleaning, drift, evaluation, features, ingest, naive, panel, profile, reports
+from panelcast.operators import cleaning, drift, evaluation, features, ingest, learners, naive, panel, profile, reports
+from panelcast.session import work_dir
 from panelcast.sources.tables import Inputs
 
 
@@ -439,3 +441,86 @@ def weekly_psi_trend(spark: SparkSession, root: str) -> DataFrame:
 def naive_baseline_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per-series accuracy of the trailing 7-day mean over the validation half-year."""
     return naive.naive_baseline_metrics(sales_panel(spark, root))
+
+
+# Search ranges of the ready-made learner jobs: the same parameters as the
+# library defaults, with fewer and smaller trees so a job fits on one machine.
+FOREST_SEARCH = learners.SearchSpace(
+    ints={"numTrees": (20, 40), "maxDepth": (4, 8), "minInstancesPerNode": (1, 10)},
+    choices={"featureSubsetStrategy": ("sqrt", "log2", "0.5")},
+)
+BOOSTED_SEARCH = learners.SearchSpace(
+    ints={"maxDepth": (3, 5), "maxIter": (20, 50), "minInstancesPerNode": (1, 10)},
+    floats={"subsamplingRate": (0.6, 1.0), "_colsample": (0.5, 1.0)},
+    log_floats={"stepSize": (0.05, 0.3)},
+)
+SEARCH_TRIALS = 3
+
+_TRAINED: dict[tuple[str, str], learners.TrainedModels] = {}
+
+
+def trained_models(spark: SparkSession, root: str) -> learners.TrainedModels:
+    """Ridge, forest and boosted models over all series, fitted once per application and folder."""
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _TRAINED:
+        rows = learners.feature_rows(sales_panel(spark, root))
+        _TRAINED[key] = learners.train_global_models(
+            rows, forest_space=FOREST_SEARCH, boosted_space=BOOSTED_SEARCH, n_trials=SEARCH_TRIALS
+        )
+    return _TRAINED[key]
+
+
+def train_global_models(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the three global models, save them and log their runs; return validation predictions."""
+    trained = trained_models(spark, root)
+    out = work_dir(spark, "global_models")
+    learners.save_models(trained.models, f"{out}/models")
+    runs = learners.model_metrics(trained.predictions).join(
+        spark.createDataFrame([(k, json.dumps(v, sort_keys=True)) for k, v in trained.params.items()], "model string, params string"),
+        "model",
+    )
+    runs.write.mode("append").parquet(f"{out}/run_log")
+    return trained.predictions
+
+
+def _single(spark: SparkSession, root: str, name: str) -> DataFrame:
+    preds = trained_models(spark, root).predictions.where(F.col("model") == name)
+    return preds.select(*spec.PANEL_KEYS, "actual", "prediction")
+
+
+def ridge_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return _single(spark, root, learners.RIDGE)
+
+
+def forest_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return _single(spark, root, learners.FOREST)
+
+
+def boosted_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return _single(spark, root, learners.BOOSTED)
+
+
+def tune_model(spark: SparkSession, root: str) -> DataFrame:
+    """Trials of both tree searches with their holdout RMSE and the chosen setting."""
+    return trained_models(spark, root).trials
+
+
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    return learners.feature_importance(spark, trained_models(spark, root).models, features.MODEL_INPUTS)
+
+
+def model_store(spark: SparkSession, root: str) -> DataFrame:
+    """Save every model with its preprocessing, reload it and score the test days."""
+    trained = trained_models(spark, root)
+    paths = learners.save_models(trained.models, work_dir(spark, "model_store"))
+    reloaded = learners.load_models(paths)
+    _, _, test = learners.date_split(learners.feature_rows(sales_panel(spark, root)))
+    out = None
+    for name, model in reloaded.items():
+        scored = learners.predict(model, test, name).select("model", *spec.PANEL_KEYS, "prediction")
+        out = scored if out is None else out.unionByName(scored)
+    return out
+
+
+def sequence_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return learners.sequence_forecast(sales_panel(spark, root))
