@@ -19,6 +19,7 @@ import json
 
 from panelcast.operators import cleaning, drift, evaluation, features, ingest, learners, naive, panel, profile, reports
 from panelcast.session import work_dir
+from panelcast.streaming import feed_jobs
 from panelcast.sources.tables import Inputs
 
 
@@ -524,3 +525,34 @@ def model_store(spark: SparkSession, root: str) -> DataFrame:
 
 def sequence_forecast(spark: SparkSession, root: str) -> DataFrame:
     return learners.sequence_forecast(sales_panel(spark, root))
+
+
+FEED_FILE = "demand_daily.parquet"
+
+
+def _feed_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The feed file of the folder as a stream (one file per micro-batch)."""
+    return feed_jobs.read_feed_stream(spark, root, glob=FEED_FILE, max_files=1)
+
+
+def stream_ingest_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Run the streaming ingest over everything available, then read the current panel rows."""
+    inp = Inputs(spark, root)
+    out = work_dir(spark, "stream_ingest")
+    feed_jobs.run_to_end(feed_jobs.start_feed_ingest(_feed_stream(spark, root), inp.stores, inp.skus, out))
+    return feed_jobs.streamed_panel_rows(spark, out)
+
+
+def stream_daily_store_totals(spark: SparkSession, root: str) -> DataFrame:
+    out = work_dir(spark, "stream_store_totals")
+    feed_jobs.run_to_end(feed_jobs.start_store_totals(_feed_stream(spark, root), out))
+    return feed_jobs.store_totals(spark, out)
+
+
+def stream_accuracy_monitor(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly forecast error per model as actuals stream in (restated actuals replace old ones)."""
+    inp = Inputs(spark, root)
+    out = work_dir(spark, "stream_accuracy")
+    feed_jobs.run_to_end(feed_jobs.start_feed_ingest(_feed_stream(spark, root), inp.stores, inp.skus, out))
+    current = evaluation.current_forecasts(inp.forecasts, inp.model_runs)
+    return feed_jobs.weekly_accuracy(current, feed_jobs.streamed_panel_rows(spark, out))
