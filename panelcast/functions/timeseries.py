@@ -1,0 +1,430 @@
+"""NumPy routines for one daily series, called inside grouped pandas UDFs.
+
+Spark partitions the panel by series and hands each series to these
+functions as one pandas group (at most one row per day, so a group is
+bounded by the calendar, not by data volume). Nothing here sees more than
+one series.
+
+- ADF test with lag chosen by AIC (Said and Dickey, 1984) and MacKinnon's
+  (1994) response-surface p-values.
+- Seasonal ARIMA by Hannan-Rissanen (1982): a long autoregression gives
+  innovation estimates, then the multiplicative lag structure is fitted to
+  them by Gauss-Newton least squares. Candidates are compared by AIC on a
+  common sample. Forecasts run recursively from one origin and are
+  integrated back through the differences.
+- Robust STL (Cleveland et al., 1990) with local-linear loess smoothers.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+
+# MacKinnon (1994) response-surface coefficients for the ADF test with a
+# constant and one variable: the statistic's range, the switch point, and the
+# polynomial coefficients (constant first) of the small-p and large-p fits of
+# the normal quantile of the p-value.
+ADF_TAU_MAX = 2.74
+ADF_TAU_MIN = -18.83
+ADF_TAU_STAR = -1.61
+ADF_SMALL_P = (2.1659, 1.4412, 0.038269)
+ADF_LARGE_P = (1.7339, 0.93202, -0.12745, -0.010368)
+
+
+def _normal_cdf(z: float) -> float:
+    return 0.5 * math.erfc(-z / math.sqrt(2.0))
+
+
+def adf_pvalue(stat: float) -> float:
+    if stat > ADF_TAU_MAX:
+        return 1.0
+    if stat < ADF_TAU_MIN:
+        return 0.0
+    coefs = ADF_SMALL_P if stat <= ADF_TAU_STAR else ADF_LARGE_P
+    return _normal_cdf(sum(c * stat**i for i, c in enumerate(coefs)))
+
+
+def _ols(y: np.ndarray, X: np.ndarray):
+    beta, *_ = np.linalg.lstsq(X, y, rcond=None)
+    resid = y - X @ beta
+    return beta, resid
+
+
+def _aic(resid: np.ndarray, k: int) -> float:
+    n = len(resid)
+    ssr = float(resid @ resid)
+    if n == 0 or ssr <= 0:
+        return -math.inf if n else math.inf
+    llf = -n / 2.0 * (math.log(2 * math.pi) + math.log(ssr / n) + 1)
+    return -2 * llf + 2 * k
+
+
+def _lagged(x: np.ndarray, lags: int, rows: slice) -> np.ndarray:
+    return np.column_stack([x[rows.start - i : rows.stop - i] for i in range(1, lags + 1)]) if lags else np.empty((rows.stop - rows.start, 0))
+
+
+@dataclass
+class AdfResult:
+    stat: float
+    p_value: float
+    n_lags: int
+    n_obs: int
+
+
+def adf_test(y: np.ndarray, max_lag: int | None = None) -> AdfResult | None:
+    """ADF regression with a constant; lag by minimum AIC on a common sample."""
+    y = np.asarray(y, dtype=float)
+    n = len(y)
+    if n < 10 or np.ptp(y) == 0:
+        return None
+    if max_lag is None:
+        max_lag = int(math.ceil(12.0 * (n / 100.0) ** 0.25))
+    max_lag = max(0, min(n // 2 - 2, max_lag))
+    dy = np.diff(y)
+
+    def design(lags: int, start: int):
+        rows = slice(start, len(dy))
+        X = np.column_stack([np.ones(rows.stop - rows.start), y[start : len(dy)], _lagged(dy, lags, rows)])
+        return dy[rows], X
+
+    best = None
+    for lags in range(max_lag + 1):
+        target, X = design(lags, max_lag)
+        _, resid = _ols(target, X)
+        aic = _aic(resid, X.shape[1])
+        if best is None or aic < best[0]:
+            best = (aic, lags)
+    lags = best[1]
+    target, X = design(lags, lags)
+    beta, resid = _ols(target, X)
+    dof = len(target) - X.shape[1]
+    if dof <= 0:
+        return None
+    sigma2 = float(resid @ resid) / dof
+    cov = sigma2 * np.linalg.pinv(X.T @ X)
+    se = math.sqrt(cov[1, 1]) if cov[1, 1] > 0 else float("nan")
+    stat = float(beta[1] / se) if se and se > 0 else float("nan")
+    return AdfResult(stat, adf_pvalue(stat) if math.isfinite(stat) else float("nan"), lags, len(target))
+
+
+def differencing_order(y: np.ndarray, alpha: float = 0.05) -> tuple[int, bool | None, bool | None]:
+    """0 if the level is stationary, else 1 if the first difference is, else 2."""
+    level = adf_test(y)
+    if level is None or (math.isfinite(level.p_value) and level.p_value < alpha):
+        return 0, (None if level is None else True), None
+    first = adf_test(np.diff(y))
+    ok = first is not None and math.isfinite(first.p_value) and first.p_value < alpha
+    return (1 if ok else 2), False, ok
+
+
+def _poly_mul(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.convolve(a, b)
+
+
+def difference_poly(d: int, D: int, s: int) -> np.ndarray:
+    poly = np.array([1.0])
+    for _ in range(d):
+        poly = _poly_mul(poly, np.array([1.0, -1.0]))
+    for _ in range(D):
+        seas = np.zeros(s + 1)
+        seas[0], seas[s] = 1.0, -1.0
+        poly = _poly_mul(poly, seas)
+    return poly
+
+
+def apply_difference(y: np.ndarray, poly: np.ndarray) -> np.ndarray:
+    k = len(poly) - 1
+    return np.array([poly @ y[t - np.arange(k + 1)] for t in range(k, len(y))]) if k else y.copy()
+
+
+@dataclass(frozen=True)
+class Order:
+    p: int
+    d: int
+    q: int
+    P: int = 0
+    D: int = 0
+    Q: int = 0
+    s: int = 7
+
+    def label(self) -> str:
+        base = f"({self.p},{self.d},{self.q})"
+        return base + (f"({self.P},{self.D},{self.Q},{self.s})" if (self.P or self.D or self.Q) else "")
+
+
+def _expand(params: np.ndarray, o: Order):
+    """Lag coefficients of the multiplicative AR and MA polynomials."""
+    i = 0
+    phi = params[i : i + o.p]; i += o.p
+    Phi = params[i : i + o.P]; i += o.P
+    theta = params[i : i + o.q]; i += o.q
+    Theta = params[i : i + o.Q]; i += o.Q
+    ar = np.concatenate(([1.0], -phi))
+    sar = np.zeros(o.s * o.P + 1); sar[0] = 1.0
+    for k, v in enumerate(Phi, 1):
+        sar[o.s * k] = -v
+    ma = np.concatenate(([1.0], theta))
+    sma = np.zeros(o.s * o.Q + 1); sma[0] = 1.0
+    for k, v in enumerate(Theta, 1):
+        sma[o.s * k] = v
+    a = -_poly_mul(ar, sar)[1:]  # w_t = sum a_l w_{t-l} + ...
+    m = _poly_mul(ma, sma)[1:]
+    return a, m, params[i:]
+
+
+@dataclass
+class ArimaFit:
+    order: Order
+    params: np.ndarray
+    const: float
+    beta: np.ndarray
+    aic: float
+    sigma2: float
+
+
+def _long_ar_residuals(w: np.ndarray, m: int) -> np.ndarray:
+    rows = slice(m, len(w))
+    X = np.column_stack([np.ones(len(w) - m), _lagged(w, m, rows)])
+    _, resid = _ols(w[rows], X)
+    out = np.zeros(len(w))
+    out[m:] = resid
+    return out
+
+
+def fit_arima(
+    w: np.ndarray,
+    order: Order,
+    const: bool,
+    xw: np.ndarray | None = None,
+    start: int | None = None,
+    e_hat: np.ndarray | None = None,
+    iters: int = 30,
+) -> ArimaFit | None:
+    """Fit one candidate on the differenced series `w` (regressors `xw` differenced alike)."""
+    n = len(w)
+    ar_len = order.p + order.s * order.P
+    ma_len = order.q + order.s * order.Q
+    long_m = max(20, 2 * order.s + 6)
+    t0 = start if start is not None else long_m + max(ar_len, ma_len)
+    if n - t0 < 30:
+        return None
+    if e_hat is None:
+        e_hat = _long_ar_residuals(w, long_m)
+    k_exog = 0 if xw is None else xw.shape[1]
+    n_arma = order.p + order.P + order.q + order.Q
+    rows = slice(t0, n)
+    W = _lagged(w, max(ar_len, 1), rows)[:, :ar_len]
+    E = _lagged(e_hat, max(ma_len, 1), rows)[:, :ma_len]
+    XL = None
+    if k_exog:
+        XL = [xw[t0 - l : n - l] for l in range(0, ar_len + 1)]
+
+    def resid(theta: np.ndarray) -> np.ndarray:
+        a, m, rest = _expand(theta, order)
+        c = rest[0] if const else 0.0
+        beta = rest[1:] if const else rest
+        y_t = w[rows].copy()
+        lagged_w = W
+        if k_exog:
+            y_t = y_t - XL[0] @ beta
+            lagged_w = W - np.column_stack([XL[l] @ beta for l in range(1, ar_len + 1)]) if ar_len else W
+        r = y_t - c
+        if ar_len:
+            r = r - lagged_w @ a
+        if ma_len:
+            r = r - E @ m
+        return r
+
+    theta = np.zeros(n_arma + (1 if const else 0) + k_exog)
+    if const:
+        theta[n_arma] = float(np.mean(w[rows]))
+    if k_exog:
+        beta0, _ = _ols(w[rows], np.column_stack([np.ones(n - t0), xw[rows]]))
+        theta[n_arma + (1 if const else 0):] = beta0[1:]
+    r = resid(theta)
+    ssr = float(r @ r)
+    for _ in range(iters):
+        J = np.empty((len(r), len(theta)))
+        for j in range(len(theta)):
+            step = 1e-6 * max(1.0, abs(theta[j]))
+            t2 = theta.copy(); t2[j] += step
+            J[:, j] = (resid(t2) - r) / step
+        delta, *_ = np.linalg.lstsq(J, -r, rcond=None)
+        lam = 1.0
+        improved = False
+        for _ in range(8):
+            cand = theta + lam * delta
+            rc = resid(cand)
+            sc = float(rc @ rc)
+            if np.isfinite(sc) and sc < ssr:
+                theta, r, improved = cand, rc, True
+                gain = ssr - sc
+                ssr = sc
+                break
+            lam /= 2
+        if not improved or gain < 1e-10 * max(ssr, 1e-300):
+            break
+    if not np.isfinite(ssr):
+        return None
+    k = len(theta) + 1
+    n_eff = len(r)
+    aic = n_eff * math.log(max(ssr / n_eff, 1e-300)) + n_eff * (math.log(2 * math.pi) + 1) + 2 * k
+    a, m, rest = _expand(theta, order)
+    c = rest[0] if const else 0.0
+    beta = rest[1:] if const else rest
+    return ArimaFit(order, theta, float(c), np.asarray(beta), float(aic), ssr / n_eff)
+
+
+def forecast(
+    fit: ArimaFit,
+    y: np.ndarray,
+    steps: int,
+    x_hist: np.ndarray | None = None,
+    x_future: np.ndarray | None = None,
+) -> np.ndarray:
+    """Forecast `steps` values of y from the end of its history, future errors 0."""
+    o = fit.order
+    dpoly = difference_poly(o.d, o.D, o.s)
+    k = len(dpoly) - 1
+    a, m, _ = _expand(fit.params, o)
+    reg_hist = x_hist @ fit.beta if (x_hist is not None and len(fit.beta)) else np.zeros(len(y))
+    reg_fut = x_future @ fit.beta if (x_future is not None and len(fit.beta)) else np.zeros(steps)
+    u = y - reg_hist
+    v = apply_difference(u, dpoly)
+    n = len(v)
+    e = np.zeros(n)
+    la, lm = len(a), len(m)
+    for t in range(n):
+        pred = fit.const
+        for l in range(1, min(la, t) + 1):
+            pred += a[l - 1] * v[t - l]
+        for l in range(1, min(lm, t) + 1):
+            pred += m[l - 1] * e[t - l]
+        e[t] = v[t] - pred
+    v_ext = np.concatenate([v, np.zeros(steps)])
+    e_ext = np.concatenate([e, np.zeros(steps)])
+    for h in range(steps):
+        t = n + h
+        pred = fit.const
+        for l in range(1, la + 1):
+            if t - l >= 0:
+                pred += a[l - 1] * v_ext[t - l]
+        for l in range(1, lm + 1):
+            if t - l >= 0:
+                pred += m[l - 1] * e_ext[t - l]
+        v_ext[t] = pred
+    u_ext = np.concatenate([u, np.zeros(steps)])
+    for h in range(steps):
+        t = len(u) + h
+        u_ext[t] = v_ext[n + h] - sum(dpoly[i] * u_ext[t - i] for i in range(1, k + 1))
+    return u_ext[len(u):] + reg_fut
+
+
+def select_order(
+    y: np.ndarray,
+    orders: list[Order],
+    const: bool,
+    x: np.ndarray | None = None,
+) -> ArimaFit | None:
+    """Lowest-AIC candidate (first on ties) among those that fit, on a common sample."""
+    fits = []
+    groups: dict[tuple[int, int, int], list[Order]] = {}
+    for o in orders:
+        groups.setdefault((o.d, o.D, o.s), []).append(o)
+    for (d, D, s), group in groups.items():
+        dpoly = difference_poly(d, D, s)
+        w = apply_difference(y, dpoly)
+        xw = None if x is None else np.column_stack([apply_difference(x[:, j], dpoly) for j in range(x.shape[1])])
+        long_m = max(20, 2 * s + 6)
+        start = long_m + max(max(o.p + o.s * o.P, o.q + o.s * o.Q) for o in group)
+        if len(w) - start < 30 or np.ptp(w) == 0:
+            continue
+        e_hat = _long_ar_residuals(w, long_m)
+        for o in group:
+            try:
+                f = fit_arima(w, o, const and d + D == 0, xw, start, e_hat)
+            except (np.linalg.LinAlgError, FloatingPointError, ValueError):
+                f = None
+            if f is not None and math.isfinite(f.aic):
+                fits.append((orders.index(o), f))
+    if not fits:
+        return None
+    return min(fits, key=lambda t: (t[1].aic, t[0]))[1]
+
+
+def _loess(y: np.ndarray, q: int, rw: np.ndarray | None, at: np.ndarray) -> np.ndarray:
+    """Local-linear loess of y (positions 0..n-1) with tricube weights, evaluated at `at`.
+
+    Vectorized over evaluation points: each gets the window of the `q`
+    nearest positions.
+    """
+    n = len(y)
+    span = min(q, n)
+    at = np.asarray(at, dtype=float)
+    left = np.clip(np.floor(at).astype(int) - (span - 1) // 2, 0, n - span)
+    left = np.where(at < 0, 0, np.where(at >= n, n - span, left))
+    J = left[:, None] + np.arange(span)[None, :]
+    h = np.maximum(at - left, left + span - 1 - at)
+    if q > n:
+        h = h + (q - n) // 2
+    hh = h[:, None]
+    r = np.abs(J - at[:, None])
+    with np.errstate(divide="ignore", invalid="ignore"):
+        tri = np.where(r <= 0.001 * hh, 1.0, (1 - (r / hh) ** 3) ** 3)
+    w = np.where(hh > 0, np.where(r <= 0.999 * hh, tri, 0.0), 1.0)
+    if rw is not None:
+        w = w * rw[J]
+    total = w.sum(axis=1)
+    safe = np.where(total > 0, total, 1.0)
+    w = w / safe[:, None]
+    a = (w * J).sum(axis=1)
+    c = (w * (J - a[:, None]) ** 2).sum(axis=1)
+    linear = (h > 0) & (np.sqrt(c) > 0.001 * (n - 1))
+    b = np.where(linear, (at - a) / np.where(c > 0, c, 1.0), 0.0)
+    w = w * np.where(linear[:, None], b[:, None] * (J - a[:, None]) + 1.0, 1.0)
+    out = (w * y[J]).sum(axis=1)
+    # A window whose weights are all zero keeps the nearest raw value.
+    nearest = y[np.clip(np.rint(at).astype(int), 0, n - 1)]
+    return np.where(total > 0, out, nearest)
+
+
+def _moving_average(x: np.ndarray, k: int) -> np.ndarray:
+    c = np.cumsum(np.concatenate(([0.0], x)))
+    return (c[k:] - c[:-k]) / k
+
+
+def stl(y: np.ndarray, period: int = 7, seasonal: int = 7, trend: int = 15, low_pass: int = 9,
+        inner: int = 2, outer: int = 15) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Robust STL decomposition: returns (trend, seasonal, residual)."""
+    y = np.asarray(y, dtype=float)
+    n = len(y)
+    T = np.zeros(n)
+    S = np.zeros(n)
+    rw = np.ones(n)
+    for it in range(outer + 1):
+        for _ in range(inner):
+            detr = y - T
+            C = np.zeros(n + 2 * period)
+            for k in range(period):
+                idx = np.arange(k, n, period)
+                m = len(idx)
+                sub = detr[idx]
+                pos = np.arange(-1, m + 1, dtype=float)
+                C[k + period * np.arange(m + 2)] = _loess(sub, seasonal, rw[idx], pos)
+            L = _moving_average(_moving_average(_moving_average(C, period), period), 3)
+            L = _loess(L, low_pass, None, np.arange(n, dtype=float))
+            S = C[period : n + period] - L
+            T = _loess(y - S, trend, rw, np.arange(n, dtype=float))
+        if it == outer:
+            break
+        R = np.abs(y - S - T)
+        h = 6 * np.median(R)
+        if h <= 0:
+            rw = np.ones(n)
+        else:
+            u = R / h
+            rw = np.where(u < 1, (1 - u**2) ** 2, 0.0)
+            rw = np.where(u <= 0.001, 1.0, rw)
+    return T, S, y - S - T

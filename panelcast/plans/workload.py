@@ -17,7 +17,7 @@ from panelcast import spec
 import datetime as dt
 import json
 
-from panelcast.operators import cleaning, drift, evaluation, features, ingest, learners, naive, panel, profile, reports
+from panelcast.operators import cleaning, drift, evaluation, features, ingest, learners, naive, panel, profile, reports, series_models
 from panelcast.session import work_dir
 from panelcast.streaming import feed_jobs
 from panelcast.sources.tables import Inputs
@@ -556,3 +556,37 @@ def stream_accuracy_monitor(spark: SparkSession, root: str) -> DataFrame:
     feed_jobs.run_to_end(feed_jobs.start_feed_ingest(_feed_stream(spark, root), inp.stores, inp.skus, out))
     current = evaluation.current_forecasts(inp.forecasts, inp.model_runs)
     return feed_jobs.weekly_accuracy(current, feed_jobs.streamed_panel_rows(spark, out))
+
+
+def _series(spark: SparkSession, root: str) -> DataFrame:
+    return series_models.series_input(sales_panel(spark, root))
+
+
+def adf_test(spark: SparkSession, root: str) -> DataFrame:
+    """ADF stationarity test of every series' training days."""
+    return series_models.adf_by_series(_series(spark, root)).drop("d")
+
+
+def differencing_order(spark: SparkSession, root: str) -> DataFrame:
+    return series_models.adf_by_series(_series(spark, root)).select("store_id", "sku_id", "d", "p_value", "stationary")
+
+
+def arima_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return series_models.forecast_series(_series(spark, root), (series_models.ARIMA,))
+
+
+def sarima_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return series_models.forecast_series(_series(spark, root), (series_models.SARIMA,))
+
+
+def sarimax_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return series_models.forecast_series(_series(spark, root), (series_models.SARIMAX,))
+
+
+def statistical_forecast_fleet(spark: SparkSession, root: str) -> DataFrame:
+    """All three families for every series, scored on the validation days."""
+    return series_models.fleet_metrics(series_models.forecast_series(_series(spark, root)))
+
+
+def stl_decompose(spark: SparkSession, root: str) -> DataFrame:
+    return series_models.stl_decompose(_series(spark, root))
