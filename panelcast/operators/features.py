@@ -211,12 +211,13 @@ MODEL_INPUTS = (
 )
 
 
-def build_feature_table(panel: DataFrame) -> DataFrame:
-    """The 48-column feature table: cleaned demand plus 39 features.
+def build_feature_table(panel: DataFrame, codes: DataFrame | None = None) -> DataFrame:
+    """The feature table: the panel columns, the raw demand and 39 features.
 
     demand is imputed, then clipped to per-series 1%/99% quantiles of the
     imputed values; the original is kept as `demand_raw`. All window features
-    read the cleaned demand.
+    read the cleaned demand. `codes` fixes the category codes (for example
+    those of an earlier build); by default they come from this panel.
     """
     imputed = cleaning.impute_demand(panel, out="_imp")
     cleaned = cleaning.winsorize(imputed, value="_imp", out="_clean")
@@ -232,7 +233,7 @@ def build_feature_table(panel: DataFrame) -> DataFrame:
         *roll,
         trend_column("demand"),
     )
-    feats = encode_category(feats, category_codes(panel))
+    feats = encode_category(feats, category_codes(panel) if codes is None else codes)
     feats = feats.withColumn("promo_x_lag7", F.col("promotion") * F.col("demand_lag_7")).withColumn(
         "weekend_x_roll7", F.col("is_weekend") * F.col("rolling_mean_7")
     )

@@ -18,7 +18,9 @@ import datetime as dt
 import json
 
 from panelcast.operators import cleaning, drift, evaluation, features, ingest, learners, naive, panel, profile, reports, series_models
-from panelcast.session import work_dir
+from panelcast.plans import jobs
+from panelcast.session import stable, work_dir
+from panelcast.sources import tables
 from panelcast.streaming import feed_jobs
 from panelcast.sources.tables import Inputs
 
@@ -29,6 +31,41 @@ def current_panel_rows(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_demand_feed(inp.feed, inp.stores, inp.skus)
 
 
+def ingest_demand_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Run the ingest job (panel rows and quarantine written as new versions); read the rows back."""
+    out = work_dir(spark, "ingest")
+    jobs.ingest_job(spark, root, out)
+    return jobs.read_panel_rows(spark, out)
+
+
+def quarantine_demand_rows(spark: SparkSession, root: str) -> DataFrame:
+    out = work_dir(spark, "ingest")
+    jobs.ingest_job(spark, root, out)
+    return tables.read_table(spark, f"{out}/quarantine")
+
+
+def build_sales_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Write the ingest outputs and the dense panel; read the panel back."""
+    out = work_dir(spark, "panel")
+    jobs.panel_job(spark, root, out)
+    return tables.read_table(spark, f"{out}/sales_panel")
+
+
+def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write the feature table partitioned by split; read it back."""
+    out = work_dir(spark, "features")
+    jobs.feature_table_job(spark, root, out)
+    return tables.read_table(spark, f"{out}/feature_table")
+
+
+def eda_report(spark: SparkSession, root: str) -> DataFrame:
+    """Write every profile table of the report; list them with their row counts."""
+    out = work_dir(spark, "eda")
+    written = jobs.eda_report_job(spark, root, out)
+    rows = [(w.name, w.path, tables.read_table(spark, f"{out}/eda/{w.name}").count()) for w in written]
+    return spark.createDataFrame(rows, "table_name string, path string, n_rows long")
+
+
 def quarantined_rows(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     return ingest.quarantine_demand_rows(inp.feed, inp.stores, inp.skus)
@@ -336,12 +373,20 @@ def weighted_ensemble(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evaluate_forecast_runs(spark: SparkSession, root: str) -> DataFrame:
-    return evaluation.evaluate_forecast_runs(align_predictions(spark, root))
+    """Score and rank; the leaderboard CSV and one run-log row per model are written too."""
+    aligned = stable(align_predictions(spark, root))
+    board = stable(evaluation.evaluate_forecast_runs(aligned))
+    out = work_dir(spark, "evaluation")
+    tables.write_csv_with_header(evaluation.leaderboard(board, aligned), f"{out}/leaderboard_csv")
+    board.withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(f"{out}/evaluation_log")
+    return board
 
 
 def leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    aligned = align_predictions(spark, root)
-    return evaluation.leaderboard(evaluation.evaluate_forecast_runs(aligned), aligned)
+    """The display leaderboard, written as CSV with a header and read back with a declared schema."""
+    out = work_dir(spark, "evaluation")
+    jobs.evaluation_job(spark, root, out)
+    return jobs.read_leaderboard_csv(spark, out)
 
 
 def best_model(spark: SparkSession, root: str) -> DataFrame:
@@ -372,10 +417,13 @@ def error_drift(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_log(spark: SparkSession, root: str) -> DataFrame:
+    """One record per model run, appended to the run-log table."""
     inp = Inputs(spark, root)
     lo, hi = evaluation.forecast_date_range(inp.forecasts)
     actual = evaluation.actuals(inp.feed, inp.stores, inp.skus, lo, hi)
-    return evaluation.run_log(inp.model_runs, inp.forecasts, actual)
+    log = stable(evaluation.run_log(inp.model_runs, inp.forecasts, actual))
+    log.write.mode("append").parquet(f"{work_dir(spark, 'run_log')}/runs")
+    return log
 
 
 def _window_samples(spark: SparkSession, root: str, group_cols: list[str] | None = None) -> DataFrame:
@@ -391,7 +439,10 @@ def ks_test(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drift_monitoring(spark: SparkSession, root: str) -> DataFrame:
-    return drift.drift_summary(_window_samples(spark, root))
+    """Drift summary, written with its PSI bin detail beside it, and read back."""
+    out = work_dir(spark, "drift")
+    jobs.drift_job(spark, root, out)
+    return tables.read_table(spark, f"{out}/drift/summary")
 
 
 def drift_at_cutoff(spark: SparkSession, root: str) -> DataFrame:
