@@ -522,6 +522,11 @@ def trained_models(spark: SparkSession, root: str) -> learners.TrainedModels:
     return _TRAINED[key]
 
 
+def clear_model_cache() -> None:
+    """Forget fitted global models, so the next learner job fits again."""
+    _TRAINED.clear()
+
+
 def train_global_models(spark: SparkSession, root: str) -> DataFrame:
     """Fit the three global models, save them and log their runs; return validation predictions."""
     trained = trained_models(spark, root)
