@@ -8,15 +8,16 @@ holds at most one value per day. For global or coarse groups (all demand, a
 category, a drift period) one group can hold a large share of all rows, so
 `exact_quantiles` never buffers a group in one task. It counts rows per
 distinct value (combined map-side), splits the distinct values into value
-buckets, derives each bucket's row offset from a table with one row per
-bucket, and locates the needed ranks with a running count inside each
-bucket (`running_totals`).
+buckets (equal width on an asinh scale of the group's exact range), derives
+each bucket's row offset from a table with one row per bucket, and locates
+the needed ranks with a running count inside each bucket (`running_totals`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,20 +36,25 @@ def attach(df: DataFrame, stats: DataFrame, on: Sequence[str] = ()) -> DataFrame
     return lookup_join(df.withColumn("_one", F.lit(1)), one, ["_one"], "left").drop("_one")
 
 
-def value_buckets(df: DataFrame, value: str, n_buckets: int = 64) -> Column:
-    """Bucket number of `value` from sketch boundaries over the rows of `df`.
+def small(df: DataFrame) -> DataFrame:
+    """Keep a small aggregate (value counts, per-group statistics) for reuse within a plan.
 
-    The boundaries (at most n_buckets - 1 numbers) are computed once and
-    applied as literals, so every branch of a plan sees the same buckets,
-    whatever the partitioning or a task retry.
+    Later steps read it several times; persisting it means the upstream
+    pipeline runs once. A lost block is recomputed from lineage.
     """
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    row = df.agg(F.percentile_approx(F.col(value), probs, 1000).alias("b")).first()
-    bounds = sorted({float(b) for b in (row.b or [])}) if row is not None else []
-    if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(b) for b in bounds])
-    return F.size(F.filter(arr, lambda e: e <= F.col(value)))
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def value_bucket(value: Column, lo: Column, hi: Column, n_buckets: int) -> Column:
+    """Equal-width bucket of a value on an asinh scale between the group's `lo` and `hi`.
+
+    asinh spreads long right tails (a few huge values) over many buckets and
+    handles zero and negative values; the bucket depends only on the value
+    and the group's exact range, so every branch of a plan agrees on it.
+    """
+    t, tlo, thi = F.asinh(value), F.asinh(lo), F.asinh(hi)
+    raw = F.floor((t - tlo) / (thi - tlo) * F.lit(n_buckets)).cast("int")
+    return F.when(thi > tlo, F.least(F.greatest(raw, F.lit(0)), F.lit(n_buckets - 1))).otherwise(F.lit(0))
 
 
 def running_totals(
@@ -67,14 +73,17 @@ def running_totals(
     """
     groups = list(group_cols) or ["_g"]
     src = df if group_cols else df.withColumn("_g", F.lit(0))
-    src = src.withColumn("_b", value_buckets(src, order_col, n_buckets))
+    ranges = src.groupBy(*groups).agg(F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"))
+    ranged = attach(src, ranges, groups) if group_cols else src.join(F.broadcast(ranges), groups)
+    src = ranged.withColumn("_b", value_bucket(F.col(order_col), F.col("_lo"), F.col("_hi"), n_buckets)).drop("_lo", "_hi")
     per_bucket = src.groupBy(*groups, "_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
     before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
         *groups, "_b", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sum_cols]
     )
     within = Window.partitionBy(*groups, "_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    out = lookup_join(src, offsets, [*groups, "_b"], "inner")
+    # Without groups the offsets table has at most n_buckets rows.
+    out = lookup_join(src, offsets, [*groups, "_b"], "inner") if group_cols else src.join(F.broadcast(offsets), [*groups, "_b"])
     out = out.select("*", *[(F.col(f"_o_{c}") + F.sum(c).over(within)).alias(f"cum_{c}") for c in sum_cols])
     out = out.drop("_b", *[f"_o_{c}" for c in sum_cols])
     return out if group_cols else out.drop("_g")
@@ -100,7 +109,7 @@ def exact_quantiles(
     groups = list(group_cols) or ["_g"]
     src = df if group_cols else df.withColumn("_g", F.lit(0))
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    counts = (
+    counts = small(
         src.where(F.col(value).isNotNull())
         .groupBy(*groups, F.col(value).alias("_v"))
         .agg(F.sum(w).alias("_c"))

@@ -22,7 +22,7 @@ from panelcast import spec
 from panelcast.functions.dates import week_start
 from panelcast.functions.distributions import ks_p
 from panelcast.functions.joins import lookup_join
-from panelcast.functions.stats import attach, equal_width_bins, exact_quantiles, running_totals
+from panelcast.functions.stats import attach, equal_width_bins, exact_quantiles, running_totals, small
 
 BASELINE = "baseline"
 CURRENT = "current"
@@ -142,9 +142,11 @@ def ks_test(samples: DataFrame, group_cols: list[str] | None = None) -> DataFram
     """
     groups = list(group_cols or []) or ["_g"]
     src = samples if group_cols else samples.withColumn("_g", F.lit(0))
-    counts = src.groupBy(*groups, "value").agg(
-        F.count(F.when(F.col("period") == BASELINE, 1)).alias("_r"),
-        F.count(F.when(F.col("period") == CURRENT, 1)).alias("_c"),
+    counts = small(
+        src.groupBy(*groups, "value").agg(
+            F.count(F.when(F.col("period") == BASELINE, 1)).alias("_r"),
+            F.count(F.when(F.col("period") == CURRENT, 1)).alias("_c"),
+        )
     )
     cum = running_totals(counts, "value", ["_r", "_c"], groups)
     sizes = counts.groupBy(*groups).agg(F.sum("_r").alias("n_ref"), F.sum("_c").alias("n_cur"))
@@ -178,7 +180,7 @@ def drift_density(samples: DataFrame, bins: int = 50, q: float = 0.99) -> DataFr
 
 def drift_cdf(samples: DataFrame) -> DataFrame:
     """Per period and distinct value: copies, and heights i/(n-1) of its first and last positions."""
-    counts = samples.groupBy("period", F.col("value").alias("demand_value")).agg(F.count(F.lit(1)).alias("n_ties"))
+    counts = small(samples.groupBy("period", F.col("value").alias("demand_value")).agg(F.count(F.lit(1)).alias("n_ties")))
     cum = running_totals(counts, "demand_value", ["n_ties"], ["period"])
     sizes = counts.groupBy("period").agg(F.sum("n_ties").alias("_n"))
     out = cum.join(sizes, "period", "inner")
