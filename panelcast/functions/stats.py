@@ -132,7 +132,7 @@ def exact_quantiles(
     ranks = sizes.select(*groups, F.explode(F.array(*rank_rows)).alias("r")).select(*groups, "r.*")
     # A distinct value covers ranks [cum - count, cum); join the few wanted ranks to it.
     spans = ranked.select(*groups, "_v", (F.col("cum__c") - F.col("_c")).alias("_lo"), F.col("cum__c").alias("_hi"))
-    hits = spans.join(F.broadcast(ranks), groups, "inner").where((F.col("_k") >= F.col("_lo")) & (F.col("_k") < F.col("_hi")))
+    hits = lookup_join(spans, ranks, groups, "inner").where((F.col("_k") >= F.col("_lo")) & (F.col("_k") < F.col("_hi")))
     aggs = []
     for i, name in enumerate(names):
         lo = F.max(F.when((F.col("qi") == i) & ~F.col("_is_hi"), F.col("_v")))

@@ -148,14 +148,21 @@ def filter_domains(panel: DataFrame, n_default_stores: int = 3, n_default_skus:
     """Choices of the interactive report with their defaults.
 
     Distinct stores, SKUs and categories are aggregates (partial aggregation
-    before the shuffle); the defaults are a rank over those small results.
+    before the shuffle). The defaults are top-k queries (per-partition heaps
+    and a merge of k rows), flagged by a join with the k chosen ids.
     """
-    stores = panel.select(F.lit("store").alias("kind"), F.col("store_id").alias("_v")).distinct()
-    skus = panel.select(F.lit("sku").alias("kind"), F.col("sku_id").alias("_v")).distinct()
-    ids = stores.unionByName(skus)
-    rank = F.row_number().over(Window.partitionBy("kind").orderBy("_v"))
-    limit = F.when(F.col("kind") == "store", n_default_stores).otherwise(n_default_skus)
-    id_rows = ids.select("kind", F.col("_v").cast("string").alias("item_value"), (rank <= limit).alias("is_default"))
+    parts = []
+    for kind, col, k in (("store", "store_id", n_default_stores), ("sku", "sku_id", n_default_skus)):
+        ids = panel.select(F.col(col).alias("_v")).distinct()
+        chosen = ids.orderBy("_v").limit(k).withColumn("is_default", F.lit(True))
+        flagged = ids.join(F.broadcast(chosen), "_v", "left")
+        parts.append(
+            flagged.select(
+                F.lit(kind).alias("kind"),
+                F.col("_v").cast("string").alias("item_value"),
+                F.coalesce(F.col("is_default"), F.lit(False)).alias("is_default"),
+            )
+        )
     cats = (
         panel.where(F.col("category").isNotNull())
         .select(F.lit("category").alias("kind"), F.col("category").alias("item_value"))
@@ -171,7 +178,7 @@ def filter_domains(panel: DataFrame, n_default_stores: int = 3, n_default_skus:
             )
         ).alias("d")
     ).select("d.kind", "d.item_value", F.lit(True).alias("is_default"))
-    return id_rows.unionByName(cats).unionByName(dates.where(F.col("item_value").isNotNull()))
+    return parts[0].unionByName(parts[1]).unionByName(cats).unionByName(dates.where(F.col("item_value").isNotNull()))
 
 
 def sample_rows(panel: DataFrame, n: int = 5000, seed: int = 42) -> DataFrame:
