@@ -6,10 +6,13 @@ the one of the latest load. A current row is rejected (quarantined) if its
 demand is negative or its store or SKU is unknown; an older valid row of the
 same key does not come back in its place.
 
-Scale: the feed is hash-partitioned once by series (store_id, sku_id). The
-per-key aggregation and every later series window run on that partitioning,
-so ingest, densification and features share one shuffle. A series holds at
-most one row per day and load, so a hot store spreads over its many series.
+Scale: the latest load per key is a hash aggregate with a partial step
+before its shuffle, so repeated rows collapse map-side: a load sent many
+times, even a third of all rows, costs one row per map task in the shuffle,
+not one hot reducer. Every later series step (densification, windows,
+per-series quantiles) then shares one hash partitioning by (store_id,
+sku_id); a series holds at most one row per day, so a hot store spreads over
+its many series.
 """
 
 from __future__ import annotations
@@ -36,15 +39,13 @@ def cluster_by_series(df: DataFrame) -> DataFrame:
 def current_rows(feed: DataFrame) -> DataFrame:
     """The latest load of every (store, SKU, day) key; repeats count once.
 
-    Rows of one key and load are identical, so `max_by` over the load time
-    picks the same values whichever copy it meets.
+    Rows of one key and load are identical, so taking each measure from the
+    latest load (`max_by` per column, a NULL included) yields that one row.
+    Per-column `max_by` on primitive types runs as a hash aggregate with a
+    map-side partial step.
     """
-    latest = (
-        cluster_by_series(feed)
-        .groupBy(*spec.PANEL_KEYS)
-        .agg(F.max_by(F.struct(*MEASURES), F.col("loaded_at")).alias("_cur"))
-    )
-    return latest.select(*spec.PANEL_KEYS, *[F.col(f"_cur.{c}").alias(c) for c in MEASURES])
+    values = [F.max_by(F.col(c), F.col("loaded_at")).alias(c) for c in MEASURES if c != "loaded_at"]
+    return feed.groupBy(*spec.PANEL_KEYS).agg(*values, F.max("loaded_at").alias("loaded_at"))
 
 
 def classify_rows(current: DataFrame, stores: DataFrame, skus: DataFrame) -> DataFrame:

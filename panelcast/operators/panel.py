@@ -7,8 +7,8 @@ missing (NULL demand), stockout (flag 1, demand 0) and a true zero.
 
 Densification needs no spine table or cross join: each row looks at the next
 row of its series (`lead`) and emits itself plus the missing days up to it
-(`explode(sequence(...))`). That runs inside the series partitioning set up by
-ingestion, so the panel costs no extra shuffle.
+(`explode(sequence(...))`). Its window sets up the series partitioning that
+every later per-series step reuses.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from panelcast import spec
 from panelcast.functions.dates import utc_date
-from panelcast.operators.ingest import cluster_by_series
 
 
 def series_window(*, rows: tuple[int, int] | None = None) -> Window:
@@ -63,9 +62,7 @@ def series_health(feed: DataFrame, current: DataFrame) -> DataFrame:
     raw feed: a restated day has more than one distinct load, and a late row
     arrived more than one UTC day after its sale day.
     """
-    distinct_loads = cluster_by_series(feed.select(*spec.PANEL_KEYS, "loaded_at")).dropDuplicates(
-        [*spec.PANEL_KEYS, "loaded_at"]
-    )
+    distinct_loads = feed.select(*spec.PANEL_KEYS, "loaded_at").dropDuplicates([*spec.PANEL_KEYS, "loaded_at"])
     late = (F.datediff(utc_date(F.col("loaded_at")), F.col(spec.DATE)) > 1).cast("long")
     per_day = distinct_loads.groupBy(*spec.PANEL_KEYS).agg(
         F.count(F.lit(1)).alias("_loads"), F.sum(late).alias("_late")

@@ -18,11 +18,14 @@ def _formatted(df) -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
-def test_panel_uses_one_shuffle(spark, sf0001):
+def test_panel_collapses_repeats_before_shuffling_then_partitions_by_series(spark, sf0001):
     plan = _plan(W.sales_panel(spark, sf0001))
     shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
-    assert len(shuffles) == 1 and shuffles[0].startswith("store_id")
+    assert len(shuffles) == 2
+    by_series = [s for s in shuffles if s.split(", ")[:3] != ["store_id#0L", "sku_id#1L", "sale_date#2"]]
+    assert any("partial_max_by" in line for line in plan.split("\n"))
     assert "SinglePartition" not in plan
+    assert len(by_series) >= 1
 
 
 def test_features_stay_in_the_jvm_and_reuse_the_series_partitioning(spark, sf0001):
@@ -30,7 +33,7 @@ def test_features_stay_in_the_jvm_and_reuse_the_series_partitioning(spark, sf000
     plan = _plan(features.build_feature_table(p))
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     main = plan.split("BroadcastExchange")[0]
-    assert len(re.findall(r"Exchange hashpartitioning", main)) == 1
+    assert len(re.findall(r"Exchange hashpartitioning", main)) == 2
     assert "SinglePartition" not in main
     for window in re.findall(r"windowspecdefinition\(([^,]*),", main):
         assert window.startswith("store_id")

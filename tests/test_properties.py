@@ -92,3 +92,17 @@ def test_panel_is_dense_and_keeps_three_states(spark, sf0001):
         F.count_if((F.col("stockout") == 0) & (F.col("demand") == 0)).alias("true_zero"),
     ).first()
     assert states.missing > 0 and states.stockout > 0
+
+
+def test_a_row_repeated_for_a_third_of_the_feed_changes_nothing(spark, sf0001):
+    from panelcast.sources.tables import Inputs
+
+    inp = Inputs(spark, sf0001)
+    feed = inp.feed
+    n = feed.count()
+    one = feed.limit(1)
+    copies = one.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(n // 2)))).select(*feed.columns)
+    heavy = feed.unionByName(copies)
+    base = ingest.ingest_demand_feed(feed, inp.stores, inp.skus)
+    again = ingest.ingest_demand_feed(heavy, inp.stores, inp.skus)
+    assert base.exceptAll(again).count() == 0 and again.exceptAll(base).count() == 0
