@@ -56,6 +56,9 @@ def test_stream_ingest_matches_batch_across_restart(spark, sf0001, chunked_feed,
     _stage(chunked_feed, landing, chunks[:3])
     q = feed_jobs.start_feed_ingest(feed_jobs.read_feed_stream(spark, landing, max_files=1), inp.stores, inp.skus, out)
     feed_jobs.run_to_end(q)
+    # Compact between runs: later reads take the snapshot plus the newer batches only.
+    assert feed_jobs.compact_feed_log(spark, out) is not None
+    assert feed_jobs.compact_feed_log(spark, out) is None
     _stage(chunked_feed, landing, chunks[3:])
     q = feed_jobs.start_feed_ingest(feed_jobs.read_feed_stream(spark, landing, max_files=2), inp.stores, inp.skus, out)
     feed_jobs.run_to_end(q)
