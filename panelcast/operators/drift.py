@@ -159,9 +159,12 @@ def ks_test(samples: DataFrame, group_cols: list[str] | None = None) -> DataFram
     return d.select(*keep, "ks_stat", p.alias("p_value"), (p < 0.05).alias("drift_detected"), "n_ref", "n_cur")
 
 
-def drift_summary(samples: DataFrame, pad: float = 1e-8) -> DataFrame:
-    """One-row report: PSI with status, KS distance and p-value, sample sizes."""
-    score = psi_score(psi_bins(samples, pad=pad))
+def drift_summary(samples: DataFrame, pad: float = 1e-8, bins: DataFrame | None = None) -> DataFrame:
+    """One-row report: PSI with status, KS distance and p-value, sample sizes.
+
+    `bins` may pass PSI bins already computed from the same samples.
+    """
+    score = psi_score(psi_bins(samples, pad=pad) if bins is None else bins)
     ks = ks_test(samples).select("ks_stat", F.col("p_value").alias("ks_p_value"), "drift_detected")
     joined = attach(score, ks)
     return joined.select(

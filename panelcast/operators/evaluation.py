@@ -26,7 +26,7 @@ from panelcast.functions.distributions import t_two_sided_p
 from panelcast.functions.joins import lookup_join
 from panelcast.functions.stats import attach, equal_width_bins
 from panelcast.operators.ingest import ingest_demand_feed
-from panelcast.session import stable
+from panelcast.session import reuse
 
 FKEYS = ["store_id", "sku_id", "target_date"]
 EPS = 1e-8
@@ -284,7 +284,7 @@ def stacking_ensemble(aligned: DataFrame, alpha: float = 1.0, fit_share: float =
     cross products are Spark aggregates (models x models numbers), solved on
     the driver. Returns (scored rows, coefficients).
     """
-    aligned = stable(aligned)
+    aligned = reuse(aligned)
     models = sorted(r.model for r in aligned.select("model").distinct().collect())
     wide = aligned.groupBy(*FKEYS).pivot("model", models).agg(F.first("prediction"))
     pos = _common_row_position(aligned)

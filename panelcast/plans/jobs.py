@@ -3,7 +3,7 @@
 Each job reads the raw tables from `tables_root` and writes under `out_root`
 with `tables.write_table`: a new committed version per run, so a rerun is
 idempotent and readers never see a half-written table. Jobs that derive many
-outputs from one panel cut its lineage once (`session.stable`) and reuse it.
+outputs from one panel keep it for the job (`session.reuse`).
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from panelcast import spec
 from panelcast.operators import drift, evaluation, features, ingest, panel, profile, reports
-from panelcast.session import stable
+from panelcast.session import reuse
 from panelcast.sources import tables
 from panelcast.sources.tables import Inputs
 
@@ -48,7 +48,7 @@ def _index(spark: SparkSession, written: list[Written]) -> DataFrame:
 def ingest_job(spark: SparkSession, tables_root: str, out_root: str) -> list[Written]:
     """Current panel rows (sorted by store, SKU, day) and the quarantine beside them."""
     inp = Inputs(spark, tables_root)
-    classified = stable(ingest.classify_rows(ingest.current_rows(inp.feed), inp.stores, inp.skus))
+    classified = reuse(ingest.classify_rows(ingest.current_rows(inp.feed), inp.stores, inp.skus))
     rows = classified.where(F.col("reason").isNull()).select(*spec.PANEL_COLUMNS, "loaded_at")
     bad = classified.where(F.col("reason").isNotNull()).select(*spec.PANEL_KEYS, "demand", "loaded_at", "reason")
     return [
@@ -65,19 +65,22 @@ def panel_job(spark: SparkSession, tables_root: str, out_root: str) -> list[Writ
     """The dense panel, written after the ingest outputs it is built from."""
     written = ingest_job(spark, tables_root, out_root)
     rows = read_panel_rows(spark, out_root)
-    dense = panel.build_sales_panel(ingest.cluster_by_series(rows))
-    written.append(Written("sales_panel", tables.write_table(dense, f"{out_root}/sales_panel", sort_by=spec.PANEL_KEYS)))
+    dense = panel.build_sales_panel(rows)
+    path = tables.write_table(dense, f"{out_root}/sales_panel", sort_by=spec.PANEL_KEYS, clustered=True)
+    written.append(Written("sales_panel", path))
     return written
 
 
 def feature_table_job(spark: SparkSession, tables_root: str, out_root: str) -> list[Written]:
     """The feature table, partitioned by split so each split is read alone."""
     inp = Inputs(spark, tables_root)
-    p = stable(panel.build_sales_panel(ingest.ingest_demand_feed(inp.feed, inp.stores, inp.skus)))
+    p = reuse(panel.build_sales_panel(ingest.ingest_demand_feed(inp.feed, inp.stores, inp.skus)))
     feats = features.build_feature_table(p).withColumn(
         "split", panel.split_label(spec.VALIDATION_START, spec.TEST_START)
     )
-    path = tables.write_table(feats, f"{out_root}/feature_table", sort_by=spec.PANEL_KEYS, partition_by=["split"])
+    path = tables.write_table(
+        feats, f"{out_root}/feature_table", sort_by=spec.PANEL_KEYS, partition_by=["split"], clustered=True
+    )
     return [Written("feature_table", path)]
 
 
@@ -110,8 +113,8 @@ def eda_tables(p: DataFrame) -> dict[str, DataFrame]:
 def eda_report_job(spark: SparkSession, tables_root: str, out_root: str) -> list[Written]:
     """Profile the panel once and write each report table."""
     inp = Inputs(spark, tables_root)
-    p = stable(panel.build_sales_panel(ingest.ingest_demand_feed(inp.feed, inp.stores, inp.skus)))
-    daily = stable(reports.daily_mean(p))
+    p = reuse(panel.build_sales_panel(ingest.ingest_demand_feed(inp.feed, inp.stores, inp.skus)))
+    daily = reuse(reports.daily_mean(p))
     out = []
     for name, df in eda_tables(p).items():
         if name == "daily_mean":
@@ -127,7 +130,7 @@ def evaluation_job(spark: SparkSession, tables_root: str, out_root: str) -> list
     inp = Inputs(spark, tables_root)
     current = evaluation.current_forecasts(inp.forecasts, inp.model_runs)
     lo, hi = evaluation.forecast_date_range(inp.forecasts)
-    aligned = stable(evaluation.align_predictions(current, evaluation.actuals(inp.feed, inp.stores, inp.skus, lo, hi)))
+    aligned = reuse(evaluation.align_predictions(current, evaluation.actuals(inp.feed, inp.stores, inp.skus, lo, hi)))
     board = evaluation.evaluate_forecast_runs(aligned)
     shown = evaluation.leaderboard(board, aligned)
     csv_path = tables.write_csv_with_header(shown, f"{out_root}/leaderboard_csv")
@@ -147,9 +150,10 @@ def drift_job(spark: SparkSession, tables_root: str, out_root: str) -> list[Writ
     """Drift summary with the PSI bin detail beside it."""
     inp = Inputs(spark, tables_root)
     p = panel.build_sales_panel(ingest.ingest_demand_feed(inp.feed, inp.stores, inp.skus))
-    samples = stable(drift.window_samples(p))
-    summary = drift.drift_summary(samples)
-    detail = drift.psi_detail(drift.psi_bins(samples))
+    samples = reuse(drift.window_samples(p))
+    bins = reuse(drift.psi_bins(samples))
+    summary = drift.drift_summary(samples, bins=bins)
+    detail = drift.psi_detail(bins)
     return [
         Written("drift_summary", tables.write_table(summary.coalesce(1), f"{out_root}/drift/summary")),
         Written("psi_bins", tables.write_table(detail.coalesce(1), f"{out_root}/drift/psi_bins")),

@@ -19,7 +19,7 @@ import json
 
 from panelcast.operators import cleaning, drift, evaluation, features, ingest, learners, naive, panel, profile, reports, series_models
 from panelcast.plans import jobs
-from panelcast.session import stable, work_dir
+from panelcast.session import reuse, work_dir
 from panelcast.sources import tables
 from panelcast.streaming import feed_jobs
 from panelcast.sources.tables import Inputs
@@ -374,8 +374,8 @@ def weighted_ensemble(spark: SparkSession, root: str) -> DataFrame:
 
 def evaluate_forecast_runs(spark: SparkSession, root: str) -> DataFrame:
     """Score and rank; the leaderboard CSV and one run-log row per model are written too."""
-    aligned = stable(align_predictions(spark, root))
-    board = stable(evaluation.evaluate_forecast_runs(aligned))
+    aligned = reuse(align_predictions(spark, root))
+    board = reuse(evaluation.evaluate_forecast_runs(aligned))
     out = work_dir(spark, "evaluation")
     tables.write_csv_with_header(evaluation.leaderboard(board, aligned), f"{out}/leaderboard_csv")
     board.withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(f"{out}/evaluation_log")
@@ -421,7 +421,7 @@ def run_log(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     lo, hi = evaluation.forecast_date_range(inp.forecasts)
     actual = evaluation.actuals(inp.feed, inp.stores, inp.skus, lo, hi)
-    log = stable(evaluation.run_log(inp.model_runs, inp.forecasts, actual))
+    log = reuse(evaluation.run_log(inp.model_runs, inp.forecasts, actual))
     log.write.mode("append").parquet(f"{work_dir(spark, 'run_log')}/runs")
     return log
 

@@ -37,6 +37,18 @@ def stable(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def reuse(df: DataFrame) -> DataFrame:
+    """Keep `df` for a few reads within one job (memory, spilling to disk).
+
+    Cheaper than `stable` when the lineage is short and the reads are few; a
+    lost block is recomputed from lineage. It is filled once up front, so
+    branches of the next plan that read it do not race to compute it.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for the side outputs of one job run, under the checkpoint folder."""
     base = checkpoint_dir(spark)

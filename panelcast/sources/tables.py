@@ -118,19 +118,25 @@ def write_table(
     partition_by: list[str] | None = None,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
+    clustered: bool = False,
 ) -> str:
     """Write `df` as a new committed version of the table at `root`.
 
-    With `sort_by`, rows are clustered by the first sort column (usually the
+    With `sort_by`, rows are clustered by the first two sort columns (the
     series keys) and sorted within each file, so readers get compact row
-    groups and min/max statistics that prune on those keys. Returns the
-    version folder.
+    groups and min/max statistics that prune on those keys. Pass
+    `clustered=True` when `df` is already partitioned that way (for example
+    the output of series windows) to skip the shuffle. Partition columns lead
+    the sort so the writer keeps one open file per task. Returns the version
+    folder.
     """
     stamp = f"{int(time.time() * 1000):015d}"
     target = f"{root.rstrip('/')}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:12]}"
     out = df
     if sort_by:
-        out = out.repartition(*[F.col(c) for c in sort_by[:2]]).sortWithinPartitions(*sort_by)
+        if not clustered:
+            out = out.repartition(*[F.col(c) for c in sort_by[:2]])
+        out = out.sortWithinPartitions(*(partition_by or []), *sort_by)
     writer = out.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
