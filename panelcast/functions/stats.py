@@ -27,13 +27,15 @@ from panelcast.functions.joins import lookup_join
 def attach(df: DataFrame, stats: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """Join per-group statistics (one row per group) onto `df`.
 
-    With no keys, `stats` must hold one row; it is joined on a constant key,
-    so the plan is a broadcast hash join of one row, not a cross product.
+    With no keys, `stats` must be a global aggregate (one row by
+    construction); it is broadcast without a size check and joined on a
+    constant key, so the plan is a broadcast hash join of one row, not a
+    cross product. Per-group statistics go through the checked lookup join.
     """
     if on:
         return lookup_join(df, stats, list(on), "left")
-    one = stats.withColumn("_one", F.lit(1))
-    return lookup_join(df.withColumn("_one", F.lit(1)), one, ["_one"], "left").drop("_one")
+    one = F.broadcast(stats.withColumn("_one", F.lit(1)))
+    return df.withColumn("_one", F.lit(1)).join(one, ["_one"], "left").drop("_one")
 
 
 def small(df: DataFrame) -> DataFrame:
