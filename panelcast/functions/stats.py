@@ -21,7 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.joins import lookup_join
+from panelcast.functions.joins import BROADCAST_MAX_ROWS, lookup_join
 
 
 def attach(df: DataFrame, stats: DataFrame, on: Sequence[str] = ()) -> DataFrame:
@@ -59,12 +59,29 @@ def value_bucket(value: Column, lo: Column, hi: Column, n_buckets: int) -> Colum
     return F.when(thi > tlo, F.least(F.greatest(raw, F.lit(0)), F.lit(n_buckets - 1))).otherwise(F.lit(0))
 
 
+def few_groups(df: DataFrame, group_cols: Sequence[str], rows_per_group: int) -> bool:
+    """True if tables with `rows_per_group` rows per group of `df` stay under the broadcast bound.
+
+    One count of distinct groups (stopped at the bound) proves the size of
+    every per-group table derived from `df`.
+    """
+    if not group_cols:
+        return rows_per_group <= BROADCAST_MAX_ROWS
+    limit = BROADCAST_MAX_ROWS // max(1, rows_per_group)
+    return df.select(*group_cols).distinct().limit(limit + 1).count() <= limit
+
+
+def _small_join(df: DataFrame, small_df: DataFrame, on: list[str], broadcast: bool, how: str = "inner") -> DataFrame:
+    return df.join(F.broadcast(small_df) if broadcast else small_df, on, how)
+
+
 def running_totals(
     df: DataFrame,
     order_col: str,
     sum_cols: Sequence[str],
     group_cols: Sequence[str] = (),
     n_buckets: int = 64,
+    small_groups: bool | None = None,
 ) -> DataFrame:
     """Inclusive running sums of `sum_cols` in `order_col` order, per group.
 
@@ -75,8 +92,10 @@ def running_totals(
     """
     groups = list(group_cols) or ["_g"]
     src = df if group_cols else df.withColumn("_g", F.lit(0))
+    if small_groups is None:
+        small_groups = few_groups(df, list(group_cols), n_buckets)
     ranges = src.groupBy(*groups).agg(F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"))
-    ranged = attach(src, ranges, groups) if group_cols else src.join(F.broadcast(ranges), groups)
+    ranged = _small_join(src, ranges, groups, small_groups)
     src = ranged.withColumn("_b", value_bucket(F.col(order_col), F.col("_lo"), F.col("_hi"), n_buckets)).drop("_lo", "_hi")
     per_bucket = src.groupBy(*groups, "_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
     before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -84,8 +103,8 @@ def running_totals(
         *groups, "_b", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sum_cols]
     )
     within = Window.partitionBy(*groups, "_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    # Without groups the offsets table has at most n_buckets rows.
-    out = lookup_join(src, offsets, [*groups, "_b"], "inner") if group_cols else src.join(F.broadcast(offsets), [*groups, "_b"])
+    # The offsets table has at most n_buckets rows per group.
+    out = _small_join(src, offsets, [*groups, "_b"], small_groups)
     out = out.select("*", *[(F.col(f"_o_{c}") + F.sum(c).over(within)).alias(f"cum_{c}") for c in sum_cols])
     out = out.drop("_b", *[f"_o_{c}" for c in sum_cols])
     return out if group_cols else out.drop("_g")
@@ -116,7 +135,8 @@ def exact_quantiles(
         .groupBy(*groups, F.col(value).alias("_v"))
         .agg(F.sum(w).alias("_c"))
     )
-    ranked = running_totals(counts, "_v", ["_c"], groups)
+    few = few_groups(counts, list(group_cols), max(64, 2 * len(probs)))
+    ranked = running_totals(counts, "_v", ["_c"], groups, small_groups=few)
     sizes = counts.groupBy(*groups).agg(F.sum("_c").alias("_n"))
     # Ranks needed per group: floor and ceil of q(n - 1) for every q.
     rank_rows = []
@@ -134,7 +154,9 @@ def exact_quantiles(
     ranks = sizes.select(*groups, F.explode(F.array(*rank_rows)).alias("r")).select(*groups, "r.*")
     # A distinct value covers ranks [cum - count, cum); join the few wanted ranks to it.
     spans = ranked.select(*groups, "_v", (F.col("cum__c") - F.col("_c")).alias("_lo"), F.col("cum__c").alias("_hi"))
-    hits = lookup_join(spans, ranks, groups, "inner").where((F.col("_k") >= F.col("_lo")) & (F.col("_k") < F.col("_hi")))
+    # The wanted ranks are at most 2 * len(probs) rows per group.
+    joined = _small_join(spans, ranks, groups, few)
+    hits = joined.where((F.col("_k") >= F.col("_lo")) & (F.col("_k") < F.col("_hi")))
     aggs = []
     for i, name in enumerate(names):
         lo = F.max(F.when((F.col("qi") == i) & ~F.col("_is_hi"), F.col("_v")))

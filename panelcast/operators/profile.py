@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from panelcast import spec
 from panelcast.functions.dates import day_name
 from panelcast.functions.distributions import t_two_sided_p
-from panelcast.functions.stats import attach, equal_width_bins, exact_quantiles, pearson
+from panelcast.functions.stats import attach, equal_width_bins, exact_quantiles, pearson, small
 
 N_PANEL_COLUMNS = len(spec.PANEL_COLUMNS)
 
@@ -201,12 +201,18 @@ def kernel_density(panel: DataFrame, points: int = 300, q: float = 0.99) -> Data
 
 
 def category_boxplot(panel: DataFrame, q: float = 0.99) -> DataFrame:
-    """Quartiles, whiskers and notches of globally capped demand per category."""
+    """Quartiles, whiskers and notches of globally capped demand per category.
+
+    Everything is computed from the capped values counted per (category,
+    value): quartiles by weighted exact quantiles, whiskers as the extreme
+    distinct values inside the fences.
+    """
     vals = capped_values(panel, q)
-    qs = exact_quantiles(vals, "capped", [0.25, 0.5, 0.75], ["q1", "median", "q3"], ["category"], n_name="n")
+    counts = small(vals.groupBy("category", "capped").agg(F.count(F.lit(1)).alias("_c")))
+    qs = exact_quantiles(counts, "capped", [0.25, 0.5, 0.75], ["q1", "median", "q3"], ["category"], n_name="n", weight="_c")
     iqr = F.col("q3") - F.col("q1")
-    qs = qs.withColumn("_lo", F.col("q1") - 1.5 * iqr).withColumn("_hi", F.col("q3") + 1.5 * iqr)
-    joined = attach(vals.select("category", "capped"), qs.select("category", "_lo", "_hi"), ["category"])
+    fences = qs.select("category", (F.col("q1") - 1.5 * iqr).alias("_lo"), (F.col("q3") + 1.5 * iqr).alias("_hi"))
+    joined = attach(counts, fences, ["category"])
     whiskers = joined.groupBy("category").agg(
         F.min(F.when(F.col("capped") >= F.col("_lo"), F.col("capped"))).alias("whisker_low"),
         F.max(F.when(F.col("capped") <= F.col("_hi"), F.col("capped"))).alias("whisker_high"),
