@@ -117,28 +117,40 @@ def late_arrival_profile(feed: DataFrame) -> DataFrame:
     )
 
 
+# Longer id lists are applied as a broadcast semi-join instead of an IN-list.
+IN_LIST_MAX = 1000
+
+
+def _keep(df: DataFrame, col: str, values: list | None) -> DataFrame:
+    if values is None:
+        return df
+    if not values:
+        return df.where(F.lit(False))
+    if len(values) <= IN_LIST_MAX:
+        return df.where(F.col(col).isin(list(values)))
+    dtype = df.schema[col].dataType.simpleString()
+    ids = df.sparkSession.createDataFrame([(v,) for v in values], f"{col} {dtype}")
+    return df.join(F.broadcast(ids), col, "left_semi")
+
+
 def filter_panel(
     panel: DataFrame,
-    stores: list[int],
-    skus: list[int],
-    categories: list[str],
+    stores: list[int] | None,
+    skus: list[int] | None,
+    categories: list[str] | None,
     date_range: tuple[dt.date | None, dt.date | None] | None = None,
 ) -> DataFrame:
     """Rows whose store, SKU and category are each in their list.
 
-    An empty list matches nothing. The date range (inclusive) applies only
-    when both ends are given. Filters on key columns reach the Parquet scan.
+    None selects everything on that dimension; an empty list matches
+    nothing. The date range (inclusive) applies only when both ends are
+    given. Short lists and the range are plain predicates that reach the
+    Parquet scan.
     """
-    cond: Column = (
-        F.col("store_id").isin(list(stores))
-        & F.col("sku_id").isin(list(skus))
-        & F.col("category").isin(list(categories))
-    )
-    if not stores or not skus or not categories:
-        cond = F.lit(False)
+    out = _keep(_keep(_keep(panel, "store_id", stores), "sku_id", skus), "category", categories)
     if date_range is not None and date_range[0] is not None and date_range[1] is not None:
-        cond = cond & F.col(spec.DATE).between(F.lit(date_range[0]), F.lit(date_range[1]))
-    return panel.where(cond)
+        out = out.where(F.col(spec.DATE).between(F.lit(date_range[0]), F.lit(date_range[1])))
+    return out
 
 
 def filter_domains(panel: DataFrame, n_default_stores: int = 3, n_default_skus: int = 5) -> DataFrame:

@@ -304,18 +304,11 @@ UNION ALL SELECT 'max_date', strftime(max(sale_date), '%Y-%m-%d'), true FROM p
 """
 
 DASHBOARD_KPIS_SQL = """
-, sel AS (
-  SELECT * FROM p
-  WHERE store_id IN (SELECT store_id FROM (SELECT DISTINCT store_id FROM p) ORDER BY store_id LIMIT 3)
-    AND sku_id IN (SELECT sku_id FROM (SELECT DISTINCT sku_id FROM p) ORDER BY sku_id LIMIT 5)
-    AND category IN (SELECT DISTINCT category FROM p)
-    AND sale_date BETWEEN (SELECT min(sale_date) FROM p) AND (SELECT max(sale_date) FROM p)
-),
-dd AS (SELECT sale_date, coalesce(sum(demand), 0.0) AS t FROM sel GROUP BY 1)
+, dd AS (SELECT sale_date, coalesce(sum(demand), 0.0) AS t FROM p GROUP BY 1)
 SELECT CAST(trunc(coalesce(sum(demand), 0.0)) AS BIGINT) AS total_demand,
   (SELECT round_even(avg(t), 1) FROM dd) AS avg_daily_demand,
   round_even(avg(CASE WHEN demand IS NULL THEN 1.0 ELSE 0.0 END) * 100, 2) AS missing_pct,
   round_even(avg(CASE WHEN stockout = 1 THEN 1.0 ELSE 0.0 END) * 100, 2) AS stockout_pct,
   round_even(avg(demand) FILTER (WHERE promotion = 1) / (avg(demand) FILTER (WHERE promotion = 0) + 1e-8) - 1, 3) * 100 AS promo_lift_pct
-FROM sel HAVING count(*) > 0
+FROM p HAVING count(*) > 0
 """

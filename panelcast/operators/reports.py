@@ -67,12 +67,12 @@ def promo_lift(panel: DataFrame) -> DataFrame:
 
 def dashboard_kpis(
     panel: DataFrame,
-    stores: list[int],
-    skus: list[int],
-    categories: list[str],
+    stores: list[int] | None = None,
+    skus: list[int] | None = None,
+    categories: list[str] | None = None,
     date_range: tuple[dt.date | None, dt.date | None] | None = None,
 ) -> DataFrame:
-    """Headline figures for a selection; no row if nothing is selected.
+    """Headline figures for a selection (None selects all); no row if nothing is selected.
 
     Daily totals are summed first (a day with only missing demand counts 0),
     then averaged; missing and stockout shares are over all selected rows.

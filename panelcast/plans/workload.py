@@ -327,7 +327,12 @@ def default_selection(panel_df: DataFrame) -> tuple[list[int], list[int], list[s
 
 
 def dashboard_kpis(spark: SparkSession, root: str) -> DataFrame:
-    """Report headline figures for the default selection."""
+    """Report headline figures over every store, SKU, category and day."""
+    return reports.dashboard_kpis(sales_panel(spark, root))
+
+
+def dashboard_kpis_for_defaults(spark: SparkSession, root: str) -> DataFrame:
+    """Report headline figures for the report's default choices."""
     p = sales_panel(spark, root)
     stores, skus, cats, rng = default_selection(p)
     return reports.dashboard_kpis(p, stores, skus, cats, rng)

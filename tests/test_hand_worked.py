@@ -94,3 +94,19 @@ def test_fourier_terms_are_exact_sines(spark):
         assert r.sin_week_2 == pytest.approx(np.sin(2 * np.pi * 2 * dow / 7), abs=1e-12)
         doy = r.sale_date.timetuple().tm_yday
         assert r.cos_year_3 == pytest.approx(np.cos(2 * np.pi * 3 * doy / 365.25), abs=1e-12)
+
+
+def test_dashboard_selection_rules(spark):
+    rows = [
+        (1, 1, dt.date(2023, 1, 2), 4.0, 1.0, 1, 0, "A", "R"),
+        (1, 2, dt.date(2023, 1, 2), None, 1.0, 0, 0, "B", "R"),
+        (2, 1, dt.date(2023, 1, 3), 2.0, 1.0, 0, 1, "A", "R"),
+    ]
+    p = spark.createDataFrame(rows, SCHEMA)
+    everything = reports.dashboard_kpis(p).first()
+    assert everything.total_demand == 6 and everything.missing_pct == 33.33
+    assert reports.dashboard_kpis(p, stores=[]).count() == 0
+    one = reports.dashboard_kpis(p, stores=[1], categories=["A"]).first()
+    assert one.total_demand == 4 and one.missing_pct == 0
+    many = reports.dashboard_kpis(p, skus=list(range(0, 5000))).first()
+    assert many.total_demand == 6
