@@ -30,6 +30,8 @@ from panelcast.session import reuse
 
 FKEYS = ["store_id", "sku_id", "target_date"]
 EPS = 1e-8
+# The stacked system has one row and column per model and is solved on the driver.
+MAX_STACKED_MODELS = 200
 
 
 def current_forecasts(forecasts: DataFrame, runs: DataFrame) -> DataFrame:
@@ -112,8 +114,7 @@ def ensemble_weights(aligned: DataFrame) -> DataFrame:
 
 def weighted_ensemble(aligned: DataFrame, weights: DataFrame) -> DataFrame:
     """max(0, sum of weight x prediction) per common row; weights are model-sized."""
-    w = F.broadcast(weights.select("model", "weight"))
-    combined = aligned.join(w, "model", "inner").groupBy(*FKEYS).agg(
+    combined = lookup_join(aligned, weights.select("model", "weight"), ["model"], "inner").groupBy(*FKEYS).agg(
         F.first("actual").alias("actual"), F.sum(F.col("weight") * F.col("prediction")).alias("_s")
     )
     return combined.select(*FKEYS, "actual", F.greatest(F.col("_s"), F.lit(0.0)).alias("prediction"))
@@ -285,7 +286,9 @@ def stacking_ensemble(aligned: DataFrame, alpha: float = 1.0, fit_share: float =
     the driver. Returns (scored rows, coefficients).
     """
     aligned = reuse(aligned)
-    models = sorted(r.model for r in aligned.select("model").distinct().collect())
+    models = sorted(r.model for r in aligned.select("model").distinct().limit(MAX_STACKED_MODELS + 1).collect())
+    if len(models) > MAX_STACKED_MODELS:
+        raise ValueError(f"stacking solves a models x models system on the driver; more than {MAX_STACKED_MODELS} models")
     wide = aligned.groupBy(*FKEYS).pivot("model", models).agg(F.first("prediction"))
     pos = _common_row_position(aligned)
     rows = wide.join(pos, FKEYS, "inner")

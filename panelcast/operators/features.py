@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from panelcast import spec
 from panelcast.functions.dates import day_name, dow, month_abbr
+from panelcast.functions.joins import lookup_join
 from panelcast.operators import cleaning
 
 
@@ -93,7 +94,7 @@ def category_codes(panel: DataFrame) -> DataFrame:
 
 def encode_category(df: DataFrame, codes: DataFrame) -> DataFrame:
     """Attach `category_enc`; a category without a code is an error, not a new code."""
-    joined = df.join(F.broadcast(codes), "category", "left")
+    joined = lookup_join(df, codes, ["category"], "left")
     guard = F.when(
         F.col("category_enc").isNull() & F.col("category").isNotNull(),
         F.raise_error(F.concat(F.lit("unseen category: "), F.col("category"))),
