@@ -66,3 +66,15 @@ def test_psi_two_bins_hand_worked(spark, monkeypatch):
 def test_unknown_scenario_is_an_error(spark, sf0001):
     with pytest.raises(ValueError):
         drift.scenario(W.sales_panel(spark, sf0001), "sideways")
+
+
+def test_psi_with_tied_edges_and_out_of_range_values(spark):
+    # Baseline with heavy ties: most deciles coincide, so most bins are empty.
+    ref = [0.0] * 50 + [1.0] * 30 + [5.0] * 20
+    cur = [0.0] * 10 + [1.0] * 10 + [5.0] * 10 + [-3.0, 9.0]
+    bins = drift.psi_detail(drift.psi_bins(_samples(spark, ref, cur))).orderBy("bin").collect()
+    assert len(bins) == 10
+    assert sum(1 for b in bins if b.ref_pct == 0.0001) >= 5
+    score = drift.psi_score(drift.psi_bins(_samples(spark, ref, cur))).first()
+    assert score.n_out_of_range == 2 and score.n_cur == 32 and score.n_ref == 100
+    assert score.status in ("OK", "WARN", "ALERT")
