@@ -75,6 +75,11 @@ def _small_join(df: DataFrame, small_df: DataFrame, on: list[str], broadcast: bo
     return df.join(F.broadcast(small_df) if broadcast else small_df, on, how)
 
 
+# Value-count tables up to this many rows get their running sums from one
+# window per group; larger ones go through value buckets.
+SINGLE_WINDOW_MAX_ROWS = 2_000_000
+
+
 def running_totals(
     df: DataFrame,
     order_col: str,
@@ -82,16 +87,23 @@ def running_totals(
     group_cols: Sequence[str] = (),
     n_buckets: int = 64,
     small_groups: bool | None = None,
+    single_window_max_rows: int = SINGLE_WINDOW_MAX_ROWS,
 ) -> DataFrame:
     """Inclusive running sums of `sum_cols` in `order_col` order, per group.
 
-    `df` should hold one row per (group, order value), such as value counts.
-    Rows are split into value buckets; a table with one row per (group,
+    `df` should hold one row per (group, order value), such as value counts
+    (keep it cached: it is counted first). A table proven to hold at most
+    `single_window_max_rows` rows gets one window per group. Beyond that,
+    rows are split into value buckets; a table with one row per (group,
     bucket) gives each bucket's offset, and a window inside each bucket adds
-    the rest. No window spans a whole group. Adds `cum_<col>` columns.
+    the rest, so no window spans a whole group. Adds `cum_<col>` columns.
     """
     groups = list(group_cols) or ["_g"]
     src = df if group_cols else df.withColumn("_g", F.lit(0))
+    if df.limit(single_window_max_rows + 1).count() <= single_window_max_rows:
+        whole = Window.partitionBy(*groups).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+        out = src.select("*", *[F.sum(c).over(whole).alias(f"cum_{c}") for c in sum_cols])
+        return out if group_cols else out.drop("_g")
     if small_groups is None:
         small_groups = few_groups(df, list(group_cols), n_buckets)
     ranges = src.groupBy(*groups).agg(F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"))

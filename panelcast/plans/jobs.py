@@ -51,10 +51,12 @@ def ingest_job(spark: SparkSession, tables_root: str, out_root: str) -> list[Wri
     classified = reuse(ingest.classify_rows(ingest.current_rows(inp.feed), inp.stores, inp.skus))
     rows = classified.where(F.col("reason").isNull()).select(*spec.PANEL_COLUMNS, "loaded_at")
     bad = classified.where(F.col("reason").isNotNull()).select(*spec.PANEL_KEYS, "demand", "loaded_at", "reason")
-    return [
+    written = [
         Written("panel_rows", tables.write_table(rows, f"{out_root}/panel_rows", sort_by=spec.PANEL_KEYS)),
         Written("quarantine", tables.write_table(bad, f"{out_root}/quarantine", sort_by=spec.PANEL_KEYS)),
     ]
+    classified.unpersist()
+    return written
 
 
 def read_panel_rows(spark: SparkSession, out_root: str) -> DataFrame | None:
@@ -81,6 +83,7 @@ def feature_table_job(spark: SparkSession, tables_root: str, out_root: str) -> l
     path = tables.write_table(
         feats, f"{out_root}/feature_table", sort_by=spec.PANEL_KEYS, partition_by=["split"], clustered=True
     )
+    p.unpersist()
     return [Written("feature_table", path)]
 
 
@@ -122,6 +125,8 @@ def eda_report_job(spark: SparkSession, tables_root: str, out_root: str) -> list
         elif name.startswith("season_"):
             df = getattr(reports, name)(daily)
         out.append(Written(name, tables.write_table(df.coalesce(1), f"{out_root}/eda/{name}")))
+    daily.unpersist()
+    p.unpersist()
     return out
 
 
@@ -139,6 +144,7 @@ def evaluation_job(spark: SparkSession, tables_root: str, out_root: str) -> list
     )
     log_root = f"{out_root}/evaluation_log"
     log.write.mode("append").parquet(log_root)
+    aligned.unpersist()
     return [Written("leaderboard_csv", csv_path), Written("evaluation_log", log_root)]
 
 
@@ -154,10 +160,13 @@ def drift_job(spark: SparkSession, tables_root: str, out_root: str) -> list[Writ
     bins = reuse(drift.psi_bins(samples))
     summary = drift.drift_summary(samples, bins=bins)
     detail = drift.psi_detail(bins)
-    return [
+    written = [
         Written("drift_summary", tables.write_table(summary.coalesce(1), f"{out_root}/drift/summary")),
         Written("psi_bins", tables.write_table(detail.coalesce(1), f"{out_root}/drift/psi_bins")),
     ]
+    bins.unpersist()
+    samples.unpersist()
+    return written
 
 
 def written_index(spark: SparkSession, written: list[Written]) -> DataFrame:
