@@ -19,7 +19,7 @@ import json
 
 from panelcast.operators import cleaning, drift, evaluation, features, ingest, learners, naive, panel, profile, reports, series_models
 from panelcast.plans import jobs
-from panelcast.session import reuse, work_dir
+from panelcast.session import optional_work_dir, reuse, work_dir
 from panelcast.sources import tables
 from panelcast.streaming import feed_jobs
 from panelcast.sources.tables import Inputs
@@ -31,36 +31,52 @@ def current_panel_rows(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_demand_feed(inp.feed, inp.stores, inp.skus)
 
 
+# The jobs below write their tables under the session's shared folder and read
+# them back. In a session without one they return the same rows unwritten.
+
+
 def ingest_demand_feed(spark: SparkSession, root: str) -> DataFrame:
     """Run the ingest job (panel rows and quarantine written as new versions); read the rows back."""
-    out = work_dir(spark, "ingest")
+    out = optional_work_dir(spark, "ingest")
+    if out is None:
+        return current_panel_rows(spark, root)
     jobs.ingest_job(spark, root, out)
     return jobs.read_panel_rows(spark, out)
 
 
 def quarantine_demand_rows(spark: SparkSession, root: str) -> DataFrame:
-    out = work_dir(spark, "ingest")
+    out = optional_work_dir(spark, "ingest")
+    if out is None:
+        return quarantined_rows(spark, root)
     jobs.ingest_job(spark, root, out)
     return tables.read_table(spark, f"{out}/quarantine")
 
 
 def build_sales_panel(spark: SparkSession, root: str) -> DataFrame:
     """Write the ingest outputs and the dense panel; read the panel back."""
-    out = work_dir(spark, "panel")
+    out = optional_work_dir(spark, "panel")
+    if out is None:
+        return sales_panel(spark, root)
     jobs.panel_job(spark, root, out)
     return tables.read_table(spark, f"{out}/sales_panel")
 
 
 def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """Write the feature table partitioned by split; read it back."""
-    out = work_dir(spark, "features")
+    out = optional_work_dir(spark, "features")
+    if out is None:
+        return feature_table(spark, root)
     jobs.feature_table_job(spark, root, out)
     return tables.read_table(spark, f"{out}/feature_table")
 
 
 def eda_report(spark: SparkSession, root: str) -> DataFrame:
     """Write every profile table of the report; list them with their row counts."""
-    out = work_dir(spark, "eda")
+    out = optional_work_dir(spark, "eda")
+    if out is None:
+        tables_ = jobs.eda_tables(sales_panel(spark, root))
+        rows = [(name, None, df.count()) for name, df in tables_.items()]
+        return spark.createDataFrame(rows, "table_name string, path string, n_rows long")
     written = jobs.eda_report_job(spark, root, out)
     rows = [(w.name, w.path, tables.read_table(spark, f"{out}/eda/{w.name}").count()) for w in written]
     return spark.createDataFrame(rows, "table_name string, path string, n_rows long")
@@ -381,15 +397,19 @@ def evaluate_forecast_runs(spark: SparkSession, root: str) -> DataFrame:
     """Score and rank; the leaderboard CSV and one run-log row per model are written too."""
     aligned = reuse(align_predictions(spark, root))
     board = reuse(evaluation.evaluate_forecast_runs(aligned))
-    out = work_dir(spark, "evaluation")
-    tables.write_csv_with_header(evaluation.leaderboard(board, aligned), f"{out}/leaderboard_csv")
-    board.withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(f"{out}/evaluation_log")
+    out = optional_work_dir(spark, "evaluation")
+    if out is not None:
+        tables.write_csv_with_header(evaluation.leaderboard(board, aligned), f"{out}/leaderboard_csv")
+        board.withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(f"{out}/evaluation_log")
     return board
 
 
 def leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """The display leaderboard, written as CSV with a header and read back with a declared schema."""
-    out = work_dir(spark, "evaluation")
+    out = optional_work_dir(spark, "evaluation")
+    if out is None:
+        aligned = align_predictions(spark, root)
+        return evaluation.leaderboard(evaluation.evaluate_forecast_runs(aligned), aligned)
     jobs.evaluation_job(spark, root, out)
     return jobs.read_leaderboard_csv(spark, out)
 
@@ -427,7 +447,9 @@ def run_log(spark: SparkSession, root: str) -> DataFrame:
     lo, hi = evaluation.forecast_date_range(inp.forecasts)
     actual = evaluation.actuals(inp.feed, inp.stores, inp.skus, lo, hi)
     log = reuse(evaluation.run_log(inp.model_runs, inp.forecasts, actual))
-    log.write.mode("append").parquet(f"{work_dir(spark, 'run_log')}/runs")
+    out = optional_work_dir(spark, "run_log")
+    if out is not None:
+        log.write.mode("append").parquet(f"{out}/runs")
     return log
 
 
@@ -445,7 +467,9 @@ def ks_test(spark: SparkSession, root: str) -> DataFrame:
 
 def drift_monitoring(spark: SparkSession, root: str) -> DataFrame:
     """Drift summary, written with its PSI bin detail beside it, and read back."""
-    out = work_dir(spark, "drift")
+    out = optional_work_dir(spark, "drift")
+    if out is None:
+        return drift.drift_summary(_window_samples(spark, root))
     jobs.drift_job(spark, root, out)
     return tables.read_table(spark, f"{out}/drift/summary")
 
@@ -535,7 +559,9 @@ def clear_model_cache() -> None:
 def train_global_models(spark: SparkSession, root: str) -> DataFrame:
     """Fit the three global models, save them and log their runs; return validation predictions."""
     trained = trained_models(spark, root)
-    out = work_dir(spark, "global_models")
+    out = optional_work_dir(spark, "global_models")
+    if out is None:
+        return trained.predictions
     learners.save_models(trained.models, f"{out}/models")
     runs = learners.model_metrics(trained.predictions).join(
         spark.createDataFrame([(k, json.dumps(v, sort_keys=True)) for k, v in trained.params.items()], "model string, params string"),

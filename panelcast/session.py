@@ -49,6 +49,11 @@ def reuse(df: DataFrame) -> DataFrame:
     return kept
 
 
+def optional_work_dir(spark: SparkSession, name: str) -> str | None:
+    """Like `work_dir`, or None when the session has no shared folder."""
+    return work_dir(spark, name) if checkpoint_dir(spark) else None
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for the side outputs of one job run, under the checkpoint folder."""
     base = checkpoint_dir(spark)
