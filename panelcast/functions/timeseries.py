@@ -156,22 +156,22 @@ class Order:
 
 def _expand(params: np.ndarray, o: Order):
     """Lag coefficients of the multiplicative AR and MA polynomials."""
-    i = 0
-    phi = params[i : i + o.p]; i += o.p
-    Phi = params[i : i + o.P]; i += o.P
-    theta = params[i : i + o.q]; i += o.q
-    Theta = params[i : i + o.Q]; i += o.Q
+    ends = np.cumsum([o.p, o.P, o.q, o.Q])
+    phi, Phi, theta, Theta = params[: ends[0]], params[ends[0] : ends[1]], params[ends[1] : ends[2]], params[ends[2] : ends[3]]
     ar = np.concatenate(([1.0], -phi))
-    sar = np.zeros(o.s * o.P + 1); sar[0] = 1.0
+    sar = np.zeros(o.s * o.P + 1)
+    sar[0] = 1.0
     for k, v in enumerate(Phi, 1):
         sar[o.s * k] = -v
     ma = np.concatenate(([1.0], theta))
-    sma = np.zeros(o.s * o.Q + 1); sma[0] = 1.0
+    sma = np.zeros(o.s * o.Q + 1)
+    sma[0] = 1.0
     for k, v in enumerate(Theta, 1):
         sma[o.s * k] = v
-    a = -_poly_mul(ar, sar)[1:]  # w_t = sum a_l w_{t-l} + ...
+    # In w_t = sum a_l w_(t-l) + sum m_l e_(t-l) + e_t.
+    a = -_poly_mul(ar, sar)[1:]
     m = _poly_mul(ma, sma)[1:]
-    return a, m, params[i:]
+    return a, m, params[ends[3] :]
 
 
 @dataclass

@@ -41,10 +41,6 @@ class Written:
     path: str
 
 
-def _index(spark: SparkSession, written: list[Written]) -> DataFrame:
-    return spark.createDataFrame([(w.name, w.path) for w in written], "table_name string, path string")
-
-
 def ingest_job(spark: SparkSession, tables_root: str, out_root: str) -> list[Written]:
     """Current panel rows (sorted by store, SKU, day) and the quarantine beside them."""
     inp = Inputs(spark, tables_root)
@@ -168,7 +164,3 @@ def drift_job(spark: SparkSession, tables_root: str, out_root: str) -> list[Writ
     samples.unpersist()
     return written
 
-
-def written_index(spark: SparkSession, written: list[Written]) -> DataFrame:
-    """A table of what a job wrote: name and committed version folder."""
-    return _index(spark, written)
