@@ -677,3 +677,24 @@ def statistical_forecast_fleet(spark: SparkSession, root: str) -> DataFrame:
 
 def stl_decompose(spark: SparkSession, root: str) -> DataFrame:
     return series_models.stl_decompose(_series(spark, root))
+
+
+def compare_fitted_models(spark: SparkSession, root: str) -> DataFrame:
+    """Leaderboard of every model fitted here, on the validation days all of them cover.
+
+    The naive trailing mean, the three global learners and the three
+    per-series families are scored against one actual (the panel's demand)
+    on common (series, day) rows, with their inverse-RMSE ensemble.
+    """
+    inp = Inputs(spark, root)
+    p = sales_panel(spark, root)
+    start, end = spec.VALIDATION_START, spec.TEST_START - dt.timedelta(days=1)
+    naive_rows = naive.naive_predictions(p, train_end=start).where(F.col(spec.DATE).between(F.lit(start), F.lit(end)))
+    parts = [
+        naive_rows.select(F.lit("naive_7d").alias("model"), *spec.PANEL_KEYS, "prediction"),
+        trained_models(spark, root).predictions.select("model", *spec.PANEL_KEYS, "prediction"),
+        series_models.forecast_series(series_models.series_input(p)).select("model", *spec.PANEL_KEYS, "prediction"),
+    ]
+    current = parts[0].unionByName(parts[1]).unionByName(parts[2]).withColumnRenamed(spec.DATE, "target_date")
+    actual = evaluation.actuals(inp.feed, inp.stores, inp.skus, start, end)
+    return evaluation.evaluate_forecast_runs(evaluation.align_predictions(current, actual))

@@ -70,3 +70,11 @@ def test_sequence_windows_stay_within_their_split(spark, sf0001):
     rows = learners.sequence_rows(W.sales_panel(spark, sf0001)).where(F.col("split") == "validation")
     first = rows.agg(F.min("sale_date")).first()[0]
     assert first >= dt.date(2023, 1, 29)
+
+
+def test_compare_fitted_models_ranks_every_family_on_common_rows(spark, sf0001):
+    board = W.compare_fitted_models(spark, sf0001).orderBy("rank_pos").collect()
+    names = {r.model for r in board}
+    assert {"naive_7d", "ridge", "random_forest", "gbt", "arima", "sarima", "sarimax", "weighted_ensemble"} <= names
+    assert len({r.n_rows for r in board}) == 1 and board[0].n_rows > 0
+    assert [r.rank_pos for r in board] == list(range(1, len(board) + 1))
