@@ -83,6 +83,7 @@ def eda_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantined_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Current feed rows that ingestion rejects, with the first reason that applies."""
     inp = Inputs(spark, root)
     return ingest.quarantine_demand_rows(inp.feed, inp.stores, inp.skus)
 
@@ -93,15 +94,18 @@ def sales_panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def observed_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Panel rows with observed demand: not missing and not a stockout."""
     return panel.observed_rows(sales_panel(spark, root))
 
 
 def series_health(spark: SparkSession, root: str) -> DataFrame:
+    """One quality record per series: life, gaps, missing values, stockouts, restatements, late rows."""
     inp = Inputs(spark, root)
     return panel.series_health(inp.feed, current_panel_rows(spark, root))
 
 
 def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Distribution of arrival lag per store, to choose watermarks and restatement windows."""
     return panel.late_arrival_profile(Inputs(spark, root).feed)
 
 
@@ -110,102 +114,127 @@ def _keyed(df: DataFrame, *cols: str) -> DataFrame:
 
 
 def interpolate_linear(spark: SparkSession, root: str) -> DataFrame:
+    """Demand filled linearly by position within each series."""
     return _keyed(cleaning.interpolate_linear(sales_panel(spark, root)), "demand_interp")
 
 
 def fill_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Demand filled from the previous, else next, non-null value of the series, else 0."""
     return _keyed(cleaning.fill_edges(sales_panel(spark, root)), "demand_filled")
 
 
 def impute_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Stockout-aware imputation of missing demand, the feature table's first step."""
     return _keyed(cleaning.impute_demand(sales_panel(spark, root)), "demand_imputed")
 
 
 def winsor_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Per-series 1% and 99% quantile bounds of demand."""
     return cleaning.winsor_bounds(sales_panel(spark, root))
 
 
 def approx_winsor_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Per-series 1% and 99% bounds from a mergeable quantile sketch."""
     return cleaning.approx_winsor_bounds(sales_panel(spark, root))
 
 
 def winsorize(spark: SparkSession, root: str) -> DataFrame:
+    """Demand clipped to its series' quantile bounds."""
     return _keyed(cleaning.winsorize(sales_panel(spark, root)), "demand_clipped")
 
 
 def cap_quantile(spark: SparkSession, root: str) -> DataFrame:
+    """Demand capped at the global 99% quantile, with the cap."""
     return _keyed(cleaning.cap_quantile(sales_panel(spark, root)), "demand_capped", "cap")
 
 
 def calendar_features(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar features of each panel day."""
     return features.calendar_features(sales_panel(spark, root))
 
 
 def calendar_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Weekday and month names of each panel day."""
     return features.calendar_labels(sales_panel(spark, root))
 
 
 def holiday_flag(spark: SparkSession, root: str) -> DataFrame:
+    """Seasonal peak-day flag of each panel day."""
     return features.holiday_flag(sales_panel(spark, root))
 
 
 def fourier_features(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly and yearly sine and cosine terms of each panel day."""
     return features.fourier_features(sales_panel(spark, root))
 
 
 def encode_category(spark: SparkSession, root: str) -> DataFrame:
+    """Code of each category present, in sorted order."""
     return features.category_codes(sales_panel(spark, root))
 
 
 def lag_features(spark: SparkSession, root: str) -> DataFrame:
+    """Demand 1, 7, 14, 28 and 56 days earlier in the same series."""
     return features.lag_features(sales_panel(spark, root))
 
 
 def rolling_mean(spark: SparkSession, root: str) -> DataFrame:
+    """Mean demand of the previous 7, 14 and 28 days."""
     return features.rolling_features(sales_panel(spark, root), "mean")
 
 
 def rolling_std(spark: SparkSession, root: str) -> DataFrame:
+    """Sample standard deviation of demand over the previous 7, 14 and 28 days."""
     return features.rolling_features(sales_panel(spark, root), "std")
 
 
 def rolling_max(spark: SparkSession, root: str) -> DataFrame:
+    """Maximum demand over the previous 7, 14 and 28 days."""
     return features.rolling_features(sales_panel(spark, root), "max")
 
 
 def demand_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Mean of the last four weeks minus the mean of the four before."""
     return features.demand_trend(sales_panel(spark, root))
 
 
 def interaction_features(spark: SparkSession, root: str) -> DataFrame:
+    """Promotion x weekly lag and weekend x weekly mean."""
     return features.interaction_features(sales_panel(spark, root))
 
 
 def difference(spark: SparkSession, root: str) -> DataFrame:
+    """First and weekly differences of demand."""
     return features.difference(sales_panel(spark, root))
 
 
 def standardize(spark: SparkSession, root: str) -> DataFrame:
+    """Per-series z-scores from training-day statistics."""
     return features.standardize(sales_panel(spark, root))
 
 
 def sequence_windows(spark: SparkSession, root: str) -> DataFrame:
+    """28-day histories of imputed demand with the next day as label."""
     return features.sequence_windows(cleaning.impute_demand(sales_panel(spark, root)))
 
 
 def temporal_split(spark: SparkSession, root: str) -> DataFrame:
+    """Train, validation or test label of every panel row by date."""
     return panel.temporal_split(sales_panel(spark, root))
 
 
 def fraction_split(spark: SparkSession, root: str) -> DataFrame:
+    """Train, validation or test label by position within each series."""
     return panel.fraction_split(sales_panel(spark, root))
 
 
 def sample_rows(spark: SparkSession, root: str) -> DataFrame:
+    """A reproducible sample of panel rows with known demand."""
     return panel.sample_rows(sales_panel(spark, root))
 
 
 def filter_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Choices and defaults of the interactive report."""
     return panel.filter_domains(sales_panel(spark, root))
 
 
@@ -216,114 +245,142 @@ def feature_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dataset_overview(spark: SparkSession, root: str) -> DataFrame:
+    """One-row overview of the panel."""
     return profile.dataset_overview(sales_panel(spark, root))
 
 
 def missing_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Percent of missing values per panel column."""
     return profile.missing_profile(sales_panel(spark, root))
 
 
 def describe_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, std, min, quartiles and max of demand."""
     return profile.describe_demand(sales_panel(spark, root))
 
 
 def iqr_outlier_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of demand outside the 1.5 IQR fences."""
     return profile.iqr_outlier_rate(sales_panel(spark, root))
 
 
 def iqr_outlier_split(spark: SparkSession, root: str) -> DataFrame:
+    """Density histograms of normal and outlying demand."""
     return profile.iqr_outlier_split(sales_panel(spark, root))
 
 
 def row_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Stockout, promotion, normal and overlap row counts."""
     return profile.row_classes(sales_panel(spark, root))
 
 
 def target_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of each numeric column with demand."""
     return profile.target_correlation(sales_panel(spark, root))
 
 
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation matrix of demand, price, promotion and stockout."""
     return profile.correlation_matrix(sales_panel(spark, root))
 
 
 def demand_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """60-bin histogram of demand."""
     return profile.demand_histogram(sales_panel(spark, root))
 
 
 def kernel_density(spark: SparkSession, root: str) -> DataFrame:
+    """Gaussian density curve of capped demand on 300 points."""
     return profile.kernel_density(sales_panel(spark, root))
 
 
 def category_boxplot(spark: SparkSession, root: str) -> DataFrame:
+    """Box-plot statistics of capped demand per category."""
     return profile.category_boxplot(sales_panel(spark, root))
 
 
 def price_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Straight-line fit of demand on price with its p-value."""
     return profile.price_regression(sales_panel(spark, root))
 
 
 def promo_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Demand density and median with and without promotion."""
     return profile.promo_distribution(sales_panel(spark, root))
 
 
 def store_sku_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Mean demand of every store and SKU pair."""
     return profile.store_sku_matrix(sales_panel(spark, root))
 
 
 def stockout_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive stockout days with the demand before them."""
     return profile.stockout_runs(sales_panel(spark, root))
 
 
 def approx_daily_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based daily median, 90th and 99th percentile of demand."""
     return profile.approx_daily_quantiles(sales_panel(spark, root))
 
 
 def approx_active_series(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated number of series selling each month."""
     return profile.approx_active_series(sales_panel(spark, root))
 
 
 def month_weekday_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Mean demand per month and weekday."""
     return profile.month_weekday_matrix(sales_panel(spark, root))
 
 
 def daily_mean(spark: SparkSession, root: str) -> DataFrame:
+    """Mean observed demand per day."""
     return reports.daily_mean(sales_panel(spark, root))
 
 
 def season_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Mean of daily means per weekday."""
     return reports.season_weekday(daily_mean(spark, root))
 
 
 def season_month(spark: SparkSession, root: str) -> DataFrame:
+    """Mean of daily means per month."""
     return reports.season_month(daily_mean(spark, root))
 
 
 def season_week(spark: SparkSession, root: str) -> DataFrame:
+    """Mean of daily means per ISO week."""
     return reports.season_week(daily_mean(spark, root))
 
 
 def season_year_week(spark: SparkSession, root: str) -> DataFrame:
+    """Mean of daily means per year and ISO week."""
     return reports.season_year_week(daily_mean(spark, root))
 
 
 def promo_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Percent by which promotion days beat other days."""
     return reports.promo_lift(sales_panel(spark, root))
 
 
 def resample_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Daily, weekly and monthly demand totals with empty periods as 0."""
     return reports.resample_demand(sales_panel(spark, root))
 
 
 def category_share(spark: SparkSession, root: str) -> DataFrame:
+    """Demand total and share per category."""
     return reports.category_share(sales_panel(spark, root))
 
 
 def store_average(spark: SparkSession, root: str) -> DataFrame:
+    """Mean demand per SKU-day row of each store."""
     return reports.store_average(sales_panel(spark, root))
 
 
 def weekly_category_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly demand per category with week-over-week change."""
     return reports.weekly_category_totals(sales_panel(spark, root))
 
 
@@ -367,28 +424,34 @@ def _forecast_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFra
 
 
 def current_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """The forecast each model currently stands by per series and day."""
     inp = Inputs(spark, root)
     return evaluation.current_forecasts(inp.forecasts, inp.model_runs)
 
 
 def align_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Every model's current forecast beside actual demand on rows all models cover."""
     return evaluation.align_predictions(*_forecast_inputs(spark, root))
 
 
 def forecast_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """RMSE, MAE and MAPE of each model on every pair it can be scored on."""
     return evaluation.forecast_metrics(evaluation.scored_pairs(*_forecast_inputs(spark, root)))
 
 
 def series_forecast_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The same accuracy figures per model, store and SKU."""
     pairs = evaluation.scored_pairs(*_forecast_inputs(spark, root))
     return evaluation.forecast_metrics(pairs, by=["store_id", "sku_id"])
 
 
 def ensemble_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Inverse-RMSE weights of the models."""
     return evaluation.ensemble_weights(align_predictions(spark, root))
 
 
 def weighted_ensemble(spark: SparkSession, root: str) -> DataFrame:
+    """The inverse-RMSE weighted forecast per series and day."""
     aligned = align_predictions(spark, root)
     return evaluation.weighted_ensemble(aligned, evaluation.ensemble_weights(aligned))
 
@@ -415,29 +478,35 @@ def leaderboard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def best_model(spark: SparkSession, root: str) -> DataFrame:
+    """The best model per accuracy metric."""
     return evaluation.best_model(evaluate_forecast_runs(spark, root))
 
 
 def stacking_ensemble(spark: SparkSession, root: str) -> DataFrame:
+    """Non-negative ridge stack fitted on the earlier 70% of common rows, scored on the rest."""
     scored, _ = evaluation.stacking_ensemble(align_predictions(spark, root))
     return scored
 
 
 def stacking_coefficients(spark: SparkSession, root: str) -> DataFrame:
+    """Intercept and per-model coefficients of the stack."""
     _, coefs = evaluation.stacking_ensemble(align_predictions(spark, root))
     return coefs
 
 
 def forecast_overlay(spark: SparkSession, root: str) -> DataFrame:
+    """Actual demand beside each model's forecast, for comparison charts."""
     current, actual = _forecast_inputs(spark, root)
     return evaluation.forecast_overlay(current, actual, OVERLAY_MODELS)
 
 
 def residual_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per model: residual mean, spread and histogram."""
     return evaluation.residual_profile(align_predictions(spark, root))
 
 
 def error_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each model's absolute errors grew between two periods."""
     return evaluation.error_drift(evaluation.scored_pairs(*_forecast_inputs(spark, root)))
 
 
@@ -458,10 +527,12 @@ def _window_samples(spark: SparkSession, root: str, group_cols: list[str] | None
 
 
 def psi_bins(spark: SparkSession, root: str) -> DataFrame:
+    """PSI bin detail of the baseline and current demand windows."""
     return drift.psi_detail(drift.psi_bins(_window_samples(spark, root)))
 
 
 def ks_test(spark: SparkSession, root: str) -> DataFrame:
+    """Two-sample KS test of the baseline and current demand windows."""
     return drift.ks_test(_window_samples(spark, root))
 
 
@@ -475,33 +546,40 @@ def drift_monitoring(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drift_at_cutoff(spark: SparkSession, root: str) -> DataFrame:
+    """PSI and KS of all demand before a date against all demand from it."""
     samples = drift.cutoff_samples(sales_panel(spark, root), spec.TEST_START)
     return drift.drift_summary(samples, pad=1.0).select("psi", "status", "ks_stat", "ks_p_value", "drift_detected")
 
 
 def drift_density(spark: SparkSession, root: str) -> DataFrame:
+    """Density histograms of the two drift windows, each capped at its own 99%."""
     return drift.drift_density(_window_samples(spark, root))
 
 
 def drift_cdf(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative distribution curves of the two drift windows."""
     return drift.drift_cdf(_window_samples(spark, root))
 
 
 def drift_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """PSI and status per category between the drift windows."""
     bins = drift.psi_bins(_window_samples(spark, root, ["category"]), ["category"])
     score = drift.psi_score(bins, ["category"]).where((F.col("n_ref") > 0) & (F.col("n_cur") > 0))
     return score.select("category", "psi", "status", "n_ref", "n_cur")
 
 
 def scenario_step(spark: SparkSession, root: str) -> DataFrame:
+    """What-if: demand up 40% from the start date."""
     return drift.scenario(sales_panel(spark, root), "sudden")
 
 
 def scenario_ramp(spark: SparkSession, root: str) -> DataFrame:
+    """What-if: demand fading linearly to 60% from the start date to the last day."""
     return drift.scenario(sales_panel(spark, root), "gradual")
 
 
 def scenario_weekend(spark: SparkSession, root: str) -> DataFrame:
+    """What-if: weekend demand down 30% from the start date."""
     return drift.scenario(sales_panel(spark, root), "seasonal_shift")
 
 
@@ -513,6 +591,7 @@ def monitor_planted_drift(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_psi_trend(spark: SparkSession, root: str) -> DataFrame:
+    """PSI of each week against the 13 weeks before it."""
     samples = drift.weekly_samples(sales_panel(spark, root))
     bins = drift.psi_bins(samples, ["week_start"], weight="weight")
     score = drift.psi_score(bins, ["week_start"]).where((F.col("n_ref") > 0) & (F.col("n_cur") > 0))
@@ -577,14 +656,17 @@ def _single(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def ridge_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Validation predictions of the global ridge model."""
     return _single(spark, root, learners.RIDGE)
 
 
 def forest_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Validation predictions of the tuned random forest."""
     return _single(spark, root, learners.FOREST)
 
 
 def boosted_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Validation predictions of the tuned boosted trees."""
     return _single(spark, root, learners.BOOSTED)
 
 
@@ -594,6 +676,7 @@ def tune_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Top features of the tree models."""
     return learners.feature_importance(spark, trained_models(spark, root).models, features.MODEL_INPUTS)
 
 
@@ -611,6 +694,7 @@ def model_store(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sequence_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next-day predictions from one regressor over 28-day histories."""
     return learners.sequence_forecast(sales_panel(spark, root))
 
 
@@ -631,6 +715,7 @@ def stream_ingest_demand(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_daily_store_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Run the streaming store totals over everything available; read the totals."""
     out = work_dir(spark, "stream_store_totals")
     feed_jobs.run_to_end(feed_jobs.start_store_totals(_feed_stream(spark, root), out))
     return feed_jobs.store_totals(spark, out)
@@ -659,14 +744,17 @@ def differencing_order(spark: SparkSession, root: str) -> DataFrame:
 
 
 def arima_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """ARIMA forecasts of the validation days for every series."""
     return series_models.forecast_series(_series(spark, root), (series_models.ARIMA,))
 
 
 def sarima_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Seasonal ARIMA forecasts of the validation days for every series."""
     return series_models.forecast_series(_series(spark, root), (series_models.SARIMA,))
 
 
 def sarimax_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Seasonal ARIMA with promotion and weekend regressors for every series."""
     return series_models.forecast_series(_series(spark, root), (series_models.SARIMAX,))
 
 
@@ -676,6 +764,7 @@ def statistical_forecast_fleet(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stl_decompose(spark: SparkSession, root: str) -> DataFrame:
+    """Robust STL parts of every series."""
     return series_models.stl_decompose(_series(spark, root))
 
 
