@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import bpe, packing, token_counts, token_files
+from panelcast.llm import bpe, fingerprints, near_duplicates, packing, quality, secrets, token_counts, token_files, toxicity
 from panelcast.session import work_dir
 
 
@@ -51,3 +51,51 @@ def stored_documents(spark: SparkSession, folder: str) -> DataFrame:
     path = work_dir(spark, "token-files")
     token_files.write_token_files(documents(spark, folder), path, vocabulary("byte_bpe_50k.json"))
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def fingerprints_of_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every text and of its edited version, and how alike text, edit and next text are by them."""
+    compared = fingerprints.fingerprint_edits(documents(spark, folder))
+    return compared.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.as_string(F.col("anchors")).alias("fingerprint"),
+        fingerprints.as_string(F.col("edited_anchors")).alias("edited_fingerprint"),
+        "near_edited",
+        "near_next",
+    )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every text: counts of the strong patterns, a digest of their spans, and all spans reported."""
+    scanned = secrets.scan(documents(spark, folder).select("doc_id", "text"))
+
+    def count(kind: str):
+        return F.size(F.filter("base", lambda s: s["kind"] == secrets.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    return scanned.select(
+        "document.doc_id",
+        *map(count, secrets.STRONG),
+        F.sha2(secrets.span_string(F.col("base")), 256).alias("base_sha256"),
+        secrets.span_string(F.col("found")).alias("spans"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of every text, and whether it is kept once its failing lines are gone."""
+    return quality.clean(documents(spark, folder).select("doc_id", "text")).select("document.doc_id", *quality.MEASURES, "base_failed", "kept")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every text, by a classifier that never saw the fifth of the documents that is held out."""
+    docs = documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    classifier = toxicity.train(docs.where(~held_out), labels)
+    return toxicity.score(docs, classifier).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to, and whether it is the one that stays."""
+    return near_duplicates.near_duplicates(documents(spark, folder)).select("doc_id", "class_id", "kept")
