@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import bpe, fingerprints, near_duplicates, packing, quality, secrets, token_counts, token_files, toxicity
+from panelcast.llm import bpe, fingerprints, line_dedup, near_duplicates, packing, quality, secrets, token_counts, token_files, toxicity
 from panelcast.session import work_dir
 
 
@@ -99,3 +99,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates that every document belongs to, and whether it is the one that stays."""
     return near_duplicates.near_duplicates(documents(spark, folder)).select("doc_id", "class_id", "kept")
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text without the lines that repeat earlier ones, and where each removed line stood first."""
+    cleaned = line_dedup.without_repeated_lines(documents(spark, folder).select("doc_id", "text"))
+    lines = F.size(F.split(F.coalesce("document.text", F.lit("")), "\n"))
+    return cleaned.select("document.doc_id", lines.alias("n_lines"), F.size("repeated").alias("n_repeated"), "repeated", "text")
