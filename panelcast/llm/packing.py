@@ -9,7 +9,10 @@ keeps the others waiting.
 
 from __future__ import annotations
 
+import json
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,12 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
+from panelcast.llm.bpe import byte_letters
 from panelcast.llm.workers import Remembered, arrow_batch, file_bytes, per_worker
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
 MODEL_WIDTH = 4096
 GROUP_TOKENS = 4_000_000
+# Words of composed Latin letters, digits and common signs, and how the vocabulary splits them.
+LATIN = re.compile(r"[\n!-;=?-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]*")
+LATIN_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u00ff]+|[0-9]|[^\na-z0-9\u00df-\u00f6\u00f8-\u00ff]+")
 
 
 def attention_cost(tokens, width: int = MODEL_WIDTH):
@@ -37,13 +44,32 @@ def attention_cost(tokens, width: int = MODEL_WIDTH):
 
 
 def word_encoder(vocabulary: bytes) -> Remembered:
-    """Ids (little-endian unsigned 32-bit) of a text without spaces, under a vocabulary that drops white space."""
+    """Ids (little-endian unsigned 32-bit) of a text without spaces, under a vocabulary that drops white space.
+
+    Latin words take a short way: the vocabulary marks word ends, and with a
+    space as that mark it is an ordinary byte-pair vocabulary in which letters
+    join the mark first. Everything else goes through the full tokenizer.
+    """
+    from tiktoken import Encoding
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(vocabulary.decode())
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return Remembered(lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes())
+    described, letters = json.loads(vocabulary), byte_letters()
+    ranks = {}
+    for token, i in described["model"]["vocab"].items():
+        word = token.removesuffix("</w>")
+        ranks[bytes(letters[c] for c in word) + b" " * (word != token)] = i
+    marked = Encoding(f"words-{zlib.crc32(vocabulary)}", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(word: str) -> bytes:
+        if LATIN.fullmatch(word):
+            parts = LATIN_PARTS.findall(word.lower())
+            return array("I", marked.encode_ordinary(" ".join(parts) + " ")).tobytes() if parts else b""
+        return np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    return Remembered(encode)
 
 
 def deal_out(lengths: list[int], capacity: int = SEQUENCE_TOKENS, width: int = MODEL_WIDTH) -> list[tuple[int, int, int, int, int]]:
