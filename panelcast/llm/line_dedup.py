@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.joins import small_enough
 from panelcast.llm.near_duplicates import MIX, components, mixed, numbered
+from panelcast.llm.workers import per_worker
 from panelcast.session import stable
 
 RUN_WORDS = 5
 SIMILARITY = 0.8
 SMALL_GROUP = 16
-CHUNK = 2_000_000
+CHUNK = 1_000_000
 # Tokens that each task reports as frequent at most, and how many of all are put last in the order.
 TASK_FREQUENT = 4_096
 FREQUENT = 50_000
@@ -35,10 +36,9 @@ TOKEN_BITS = 42
 # Documents with repeated lines whose line numbers may be sent to every executor.
 BROADCAST_TEXTS = 200_000
 
-SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-LETTERS = np.where(SPACES, 0, np.random.default_rng(7).integers(1, 2**63, 256, np.uint64) | np.uint64(1)).astype(np.uint64)
-with np.errstate(over="ignore"):
-    POWERS = np.cumprod(np.full(4096, MIX), dtype=np.uint64)
+LETTERS = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64) | np.uint64(1)
+LETTERS[[9, 10, 11, 12, 13, 32]] = 0  # white space, which separates words
+UNMIX = np.uint64(pow(int(MIX), -1, 1 << 64))
 
 
 def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, bytes]]:
@@ -64,23 +64,34 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.n
         yield np.concatenate(documents), np.concatenate(numbers), "\n".join(texts).encode()
 
 
+def _powers(base: np.uint64, count: int) -> np.ndarray:
+    """The first powers of an odd number, kept by the worker for the next lines."""
+    kept = per_worker(f"powers-{base}", dict)
+    if len(kept.get("powers", ())) < count:
+        kept["powers"] = np.cumprod(np.full(max(count, 2 * CHUNK), base))
+    return kept["powers"][:count]
+
+
 def line_tokens(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The runs of five words within lines: the place of each one's line, ascending, and its hash."""
     letters = np.frombuffer(data, np.uint8)
-    space = SPACES[letters]
+    space = (letters == 32) | (letters - np.uint8(9) < 5)
     begins = ~space
     begins[1:] &= space[:-1]
     starts = np.flatnonzero(begins)
     if len(starts) < RUN_WORDS:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
-    lengths = np.diff(starts, append=len(letters))
-    inside = np.arange(starts[0], len(letters)) - np.repeat(starts, lengths)
-    words = mixed(np.add.reduceat(LETTERS[letters[starts[0] :]] * POWERS[inside & 4095], starts - starts[0]))
-    line = np.searchsorted(np.flatnonzero(letters == 10), starts)
+    # A letter counts times a power of its place; a word's sum, divided by the power of its start, no longer depends on it.
+    sums = np.zeros(len(letters) + 1, np.uint64)
+    np.cumsum(LETTERS[letters] * _powers(MIX, len(letters)), out=sums[1:])
+    words = mixed(np.diff(sums[starts], append=sums[-1]) * _powers(UNMIX, len(letters))[starts])
+    ends = np.searchsorted(starts, np.append(np.flatnonzero(letters == 10), len(letters)))
+    line = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
     count = len(words) - RUN_WORDS + 1
     runs = np.zeros(count, np.uint64)
     for i in range(RUN_WORDS):
-        runs = mixed(runs + words[i : i + count])
+        runs = runs * MIX + words[i : i + count]
+    runs = mixed(runs)
     whole = line[:count] == line[RUN_WORDS - 1 :]
     return line[:count][whole], runs[whole]
 
@@ -91,11 +102,29 @@ def line_keys(line: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return line[first], (np.add.reduceat(mixed(runs ^ MIX), first) if len(first) else runs).view(np.int64)
 
 
-def ordered_tokens(line: np.ndarray, runs: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+class TokenSet:
+    """A few tokens, looked up for many at once: by their last bits first, and then exactly."""
+
+    def __init__(self, tokens: np.ndarray):
+        self.tokens = np.sort(tokens)
+        self.possible = np.zeros(1 << 20, bool)
+        self.possible[self.tokens & np.uint64(0xFFFFF)] = True
+
+    def among(self, tokens: np.ndarray) -> np.ndarray:
+        found = self.possible[tokens & np.uint64(0xFFFFF)]
+        at = np.flatnonzero(found)
+        if len(at):
+            place = np.minimum(np.searchsorted(self.tokens, tokens[at]), len(self.tokens) - 1)
+            found[at] = self.tokens[place] == tokens[at]
+        return found
+
+
+def ordered_tokens(line: np.ndarray, runs: np.ndarray, frequent: TokenSet) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Each line's distinct tokens with the frequent ones last: line, token, position and the line's number of tokens."""
     tokens = runs >> np.uint64(64 - TOKEN_BITS)
-    late = np.isin(tokens, frequent).astype(np.uint64)
-    order = np.unique((line.astype(np.uint64) << np.uint64(TOKEN_BITS + 1)) | (late << np.uint64(TOKEN_BITS)) | tokens)
+    late = frequent.among(tokens).astype(np.uint64)
+    order = np.sort((line.astype(np.uint64) << np.uint64(TOKEN_BITS + 1)) | (late << np.uint64(TOKEN_BITS)) | tokens)
+    order = order[np.append(True, order[1:] != order[:-1])] if len(order) else order
     line = (order >> np.uint64(TOKEN_BITS + 1)).astype(np.int64)
     first = np.flatnonzero(np.append(True, line[1:] != line[:-1])) if len(line) else np.empty(0, np.int64)
     sizes = np.diff(first, append=len(line))
@@ -117,7 +146,7 @@ def _mapped(rows: DataFrame, schema: str, columns) -> DataFrame:
     return rows.select("row", "text").mapInArrow(mapped, schema)
 
 
-def frequent_tokens(rows: DataFrame) -> np.ndarray:
+def frequent_tokens(rows: DataFrame) -> TokenSet:
     """The most frequent tokens of the corpus, from a bounded summary of each task's lines.
 
     A summary that grows too long loses its rarest tokens, and the others as
@@ -138,7 +167,7 @@ def frequent_tokens(rows: DataFrame) -> np.ndarray:
 
     found = rows.select("row", "text").mapInArrow(summarised, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
     top = found.where(F.col("n") > SMALL_GROUP).orderBy(F.desc("n"), "token").limit(FREQUENT).select("token").toArrow()
-    return np.sort(top["token"].to_numpy().astype(np.uint64))
+    return TokenSet(top["token"].to_numpy().astype(np.uint64))
 
 
 def _may_match(a: Column, b: Column, least: float) -> Column:
