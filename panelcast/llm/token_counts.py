@@ -36,7 +36,8 @@ def frequent_words(docs: DataFrame, count: int = FREQUENT_WORDS, tracked: int =
     words = docs.select(F.explode(F.split("text", " ")).alias("word"), (F.spark_partition_id() % MERGE_GROUPS).alias("part"))
     words = words.where(F.length("word").between(1, 32))
     sketches = words.groupBy("part").agg(F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"))
-    top = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    # Grouped by a value that is always 0: without a group, tasks without rows send a sketch that can't be combined.
+    top = sketches.groupBy((F.col("part") * 0).alias("all")).agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
     found = top.select(F.expr(f"approx_top_k_estimate(sketch, {count})").alias("top")).first()
     return [x["item"] for x in (found["top"] or [])] if found else []
 

@@ -25,8 +25,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from panelcast.llm.workers import Remembered, arrow_batch
 
 WORD = re.compile(r"\w+")
-TOXIC_EXAMPLES = 5_000
-UNLABELLED_EXAMPLES = 10_000
+TOXIC_EXAMPLES = 4_000
+UNLABELLED_EXAMPLES = 8_000
 # Inflected insults share their first letters, so these count as features too.
 STEM_LENGTHS = (4, 5)
 # A feature has weight if its frequency in toxic and in unlabelled texts differs by so many standard errors.
@@ -38,7 +38,7 @@ PENALTY = 1e-5
 
 def features(word: str) -> list[int]:
     """Keys of a word and of its stems."""
-    return [zlib.crc32(x.encode()) for x in (word, *(word[:n] + "-" for n in STEM_LENGTHS if len(word) >= n))]
+    return [zlib.crc32(x.encode()) - 2**31 for x in (word, *(word[:n] + "-" for n in STEM_LENGTHS if len(word) >= n))]
 
 
 def words_of(text: str | None) -> set[str]:
@@ -84,10 +84,9 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) ->
     prior = min(prior, 0.99)
     keys = informative(toxic, unlabelled)
     texts = [*toxic, *unlabelled]
-    row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    flat = np.concatenate(texts)
-    known = np.isin(flat, keys)
-    row, column = row[known], np.searchsorted(keys, flat[known])
+    used = [t[np.isin(t, keys)] for t in texts]
+    row = np.repeat(np.arange(len(texts)), [len(t) for t in used])
+    column = np.searchsorted(keys, np.concatenate(used))
     positive = np.arange(len(texts)) < len(toxic)
     share = np.where(positive, prior / len(toxic), 1 / len(unlabelled))
 
@@ -123,10 +122,10 @@ def _features_of(docs: DataFrame, ids: DataFrame) -> list[np.ndarray]:
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array([text_features(t.as_py()) for t in batch.column(0)], pa.list_(pa.int64()))], ["keys"])
+            yield pa.RecordBatch.from_arrays([pa.array([text_features(t.as_py()) for t in batch.column(0)], pa.list_(pa.int32()))], ["keys"])
 
-    found = docs.join(F.broadcast(ids), "doc_id", "left_semi").select("text").mapInArrow(keys, "keys array<bigint>").toArrow()["keys"]
-    return [np.asarray(x.values, np.int64) for x in found]
+    found = docs.join(F.broadcast(ids), "doc_id", "left_semi").select("text").mapInArrow(keys, "keys array<int>").toArrow()["keys"]
+    return [np.asarray(x.values, np.int32) for x in found]
 
 
 def train(docs: DataFrame, labels: DataFrame, *, toxic_examples: int = TOXIC_EXAMPLES, unlabelled_examples: int = UNLABELLED_EXAMPLES) -> Classifier:
