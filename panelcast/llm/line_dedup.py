@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.joins import small_enough
-from panelcast.llm.near_duplicates import MIX, components, mixed, numbered
-from panelcast.llm.workers import per_worker
+from panelcast.llm.hashing import MIX, mixed, word_hashes
+from panelcast.llm.near_duplicates import components, numbered
 from panelcast.session import stable
 
 RUN_WORDS = 5
@@ -36,10 +36,6 @@ TOKEN_BITS = 42
 # Documents with repeated lines whose line numbers may be sent to every executor.
 BROADCAST_TEXTS = 200_000
 
-LETTERS = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64) | np.uint64(1)
-LETTERS[[9, 10, 11, 12, 13, 32]] = 0  # white space, which separates words
-UNMIX = np.uint64(pow(int(MIX), -1, 1 << 64))
-
 
 def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, bytes]]:
     """Lines of about `CHUNK` characters at a time: the document and number of each line, and all of them as bytes."""
@@ -64,27 +60,12 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.n
         yield np.concatenate(documents), np.concatenate(numbers), "\n".join(texts).encode()
 
 
-def _powers(base: np.uint64, count: int) -> np.ndarray:
-    """The first powers of an odd number, kept by the worker for the next lines."""
-    kept = per_worker(f"powers-{base}", dict)
-    if len(kept.get("powers", ())) < count:
-        kept["powers"] = np.cumprod(np.full(max(count, 2 * CHUNK), base))
-    return kept["powers"][:count]
-
-
 def line_tokens(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The runs of five words within lines: the place of each one's line, ascending, and its hash."""
     letters = np.frombuffer(data, np.uint8)
-    space = (letters == 32) | (letters - np.uint8(9) < 5)
-    begins = ~space
-    begins[1:] &= space[:-1]
-    starts = np.flatnonzero(begins)
+    starts, words = word_hashes(letters)
     if len(starts) < RUN_WORDS:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
-    # A letter counts times a power of its place; a word's sum, divided by the power of its start, no longer depends on it.
-    sums = np.zeros(len(letters) + 1, np.uint64)
-    np.cumsum(LETTERS[letters] * _powers(MIX, len(letters)), out=sums[1:])
-    words = mixed(np.diff(sums[starts], append=sums[-1]) * _powers(UNMIX, len(letters))[starts])
     ends = np.searchsorted(starts, np.append(np.flatnonzero(letters == 10), len(letters)))
     line = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
     count = len(words) - RUN_WORDS + 1

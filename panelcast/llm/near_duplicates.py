@@ -15,7 +15,6 @@ original if there is one. Copies of a copy share its edits in small groups.
 from __future__ import annotations
 
 import hashlib
-import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
 
@@ -27,7 +26,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from panelcast.functions.joins import BROADCAST_MAX_ROWS
-from panelcast.llm.workers import Remembered, arrow_batch, per_worker
+from panelcast.llm.hashing import MIX, mixed, word_hashes
+from panelcast.llm.workers import arrow_batch
 from panelcast.session import stable
 
 RUN_WORDS = 5
@@ -35,13 +35,8 @@ SIMILARITY = 0.8
 SKETCHES = 20
 RUNS_A_SKETCH = 4
 SMALL_GROUP = 16
+RANKED_AT_ONCE = 200_000
 SEEDS = np.random.default_rng(5).integers(1, 2**63, SKETCHES, np.uint64) | np.uint64(1)
-MIX = np.uint64(0x9E3779B97F4A7C15)
-
-
-def mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * MIX
-    return x ^ (x >> np.uint64(29))
 
 
 def labelled_runs(text: str) -> np.ndarray:
@@ -49,12 +44,12 @@ def labelled_runs(text: str) -> np.ndarray:
 
     A repeated run also hashes its occurrence. A shorter text is one run.
     """
-    word = per_worker("word-hashes", lambda: Remembered(lambda w: zlib.crc32(w.encode("utf-8", "surrogatepass"))))
-    words = np.array([word[w] for w in text.split()], np.uint64)
+    _, words = word_hashes(np.frombuffer(text.encode(), np.uint8))
     count = max(1, len(words) - RUN_WORDS + 1)
     runs = np.full(count, len(words) if len(words) < RUN_WORDS else 0, np.uint64)
     for i in range(min(RUN_WORDS, len(words))):
-        runs = mixed(runs + words[i : i + count] + np.uint64(1))
+        runs = runs * MIX + words[i : i + count]
+    runs = mixed(runs)
     order = np.argsort(runs, kind="stable")
     ordered = runs[order]
     fresh = np.append(True, ordered[1:] != ordered[:-1])
@@ -69,15 +64,15 @@ def labelled_runs(text: str) -> np.ndarray:
 def sketch(runs: np.ndarray) -> list[int]:
     """For each seed, a hash of the runs that are smallest under it, in text order."""
     few = min(RUNS_A_SKETCH, len(runs))
-    out = []
-    for i, seed in enumerate(SEEDS):
-        ranked = mixed(runs * seed)
-        at = np.sort(np.argpartition(ranked, few - 1)[:few])
-        value = np.uint64(i)
-        for run in runs[at]:
-            value = mixed(np.array([value * MIX + run]))[0]
-        out.append(int(value.astype(np.int64)))
-    return out
+    chosen = np.empty((len(SEEDS), few), np.uint64)
+    together = max(1, RANKED_AT_ONCE // len(runs))
+    for i in range(0, len(SEEDS), together):
+        ranked = mixed(runs * SEEDS[i : i + together, None])
+        chosen[i : i + together] = runs[np.sort(np.argpartition(ranked, few - 1, axis=1)[:, :few], axis=1)]
+    values = np.arange(len(SEEDS), dtype=np.uint64)
+    for k in range(few):
+        values = mixed(values * MIX + chosen[:, k])
+    return values.view(np.int64).tolist()
 
 
 def alignment(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:

@@ -8,7 +8,7 @@ from types import ModuleType
 
 import pyarrow as pa
 
-KEPT_KEYS = 1_000_000
+KEPT_KEYS = 600_000
 LONGEST_KEY = 64
 
 
