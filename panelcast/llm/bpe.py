@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-from panelcast.llm.workers import Remembered, arrow_batch, file_bytes, per_worker
+from panelcast.llm.workers import Remembered, arrow_batch, file_bytes, per_worker, slices
 
 # How byte-level vocabularies split a text into words before they merge bytes.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -147,7 +147,7 @@ def encode_and_decode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = per_worker(name, lambda: PrefixEncoder(vocabulary))
         arrow = to_arrow_schema(schema)
-        for batch in batches:
+        for batch in slices(batches):
             ids = [encoder.encode(text.as_py() or "") for text in batch.column(1)]
             yield arrow_batch(arrow, batch.column(0), ids, [encoder.decode(x) for x in ids])
 

@@ -8,7 +8,7 @@ from panelcast.llm.workers import per_worker
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 UNMIX = np.uint64(pow(int(MIX), -1, 1 << 64))
-LEAST_POWERS = 1 << 20
+LEAST_POWERS = 1 << 19
 LETTERS = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64) | np.uint64(1)
 LETTERS[[9, 10, 11, 12, 13, 32]] = 0  # white space, which separates words
 

@@ -28,7 +28,7 @@ from panelcast.session import stable
 RUN_WORDS = 5
 SIMILARITY = 0.8
 SMALL_GROUP = 16
-CHUNK = 1_000_000
+CHUNK = 400_000
 # Tokens that each task reports as frequent at most, and how many of all are put last in the order.
 TASK_FREQUENT = 4_096
 FREQUENT = 50_000

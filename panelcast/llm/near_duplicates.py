@@ -27,7 +27,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, Stru
 
 from panelcast.functions.joins import BROADCAST_MAX_ROWS
 from panelcast.llm.hashing import MIX, mixed, word_hashes
-from panelcast.llm.workers import arrow_batch
+from panelcast.llm.workers import arrow_batch, slices
 from panelcast.session import stable
 
 RUN_WORDS = 5
@@ -104,7 +104,7 @@ def _sketched(rows: DataFrame) -> DataFrame:
 
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrow = to_arrow_schema(schema)
-        for batch in batches:
+        for batch in slices(batches):
             texts = [t.as_py() or "" for t in batch.column(2)]
             with np.errstate(over="ignore"):
                 yield arrow_batch(arrow, batch.column(0), batch.column(1), [hashlib.md5(t.encode()).digest() for t in texts], [sketch(labelled_runs(t)) if t.strip() else [] for t in texts])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from panelcast.llm.workers import arrow_batch
+from panelcast.llm.workers import arrow_batch, slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SYMBOL = re.compile(r"[#*$%&|<>]")
@@ -105,7 +105,7 @@ def clean(docs: DataFrame) -> DataFrame:
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrow = to_arrow_schema(schema)
-        for batch in batches:
+        for batch in slices(batches):
             columns = zip(*[judge(text.as_py() or "") for text in batch.column(1)]) if batch.num_rows else [()] * 8
             yield arrow_batch(arrow, batch.column(0), *map(list, columns))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
-from panelcast.llm.workers import Remembered, arrow_batch, file_bytes, per_worker
+from panelcast.llm.workers import Remembered, arrow_batch, file_bytes, per_worker, slices
 
 FREQUENT_WORDS = 10_000
 TRACKED_WORDS = 32_768
@@ -71,7 +71,7 @@ def count_tokens(docs: DataFrame, model_path: str, *, limit: int = 4096, frequen
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rare = per_worker(name, lambda: word_counter(model))
         arrow = to_arrow_schema(schema)
-        for batch in batches:
+        for batch in slices(batches):
             sizes, counts = [], []
             for text in batch.column(1):
                 text = text.as_py() or ""

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from panelcast.llm.workers import Remembered, arrow_batch
+from panelcast.llm.workers import Remembered, arrow_batch, slices
 
 WORD = re.compile(r"\w+")
 TOXIC_EXAMPLES = 4_000
@@ -121,7 +121,7 @@ def _features_of(docs: DataFrame, ids: DataFrame) -> list[np.ndarray]:
     """The features of the chosen texts; `ids` is a bounded sample, so it is broadcast and the result fits the caller."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.RecordBatch.from_arrays([pa.array([text_features(t.as_py()) for t in batch.column(0)], pa.list_(pa.int32()))], ["keys"])
 
     found = docs.join(F.broadcast(ids), "doc_id", "left_semi").select("text").mapInArrow(keys, "keys array<int>").toArrow()["keys"]
@@ -151,7 +151,7 @@ def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer, arrow = classifier.scorer(), to_arrow_schema(schema)
-        for batch in batches:
+        for batch in slices(batches):
             yield arrow_batch(arrow, batch.column(0), [scorer(text.as_py()) for text in batch.column(1)])
 
     return docs.select("doc_id", "text").mapInArrow(scored, schema)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from types import ModuleType
 
 import pyarrow as pa
 
-KEPT_KEYS = 600_000
+KEPT_KEYS = 400_000
 LONGEST_KEY = 64
+SLICE_ROWS = 500
 
 
 def per_worker(key: str, build: Callable[[], object]):
@@ -52,3 +53,10 @@ def file_bytes(path: str) -> bytes:
 
 def arrow_batch(schema: pa.Schema, *columns: list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches, few at a time, so that a worker holds the results of few texts at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
