@@ -43,9 +43,9 @@ def current_forecasts(forecasts: DataFrame, runs: DataFrame) -> DataFrame:
     ok = runs.where(F.col("status") == "ok").select("run_id", "created_at")
     rows = lookup_join(forecasts, ok, ["run_id"], "inner")
     latest = rows.groupBy("model", *FKEYS).agg(
-        F.max_by(F.struct("run_id", "prediction"), F.col("created_at")).alias("_r")
+        F.max_by("run_id", "created_at").alias("run_id"), F.max_by("prediction", "created_at").alias("prediction")
     )
-    return latest.select("model", F.col("_r.run_id").alias("run_id"), *FKEYS, F.col("_r.prediction").alias("prediction"))
+    return latest.select("model", "run_id", *FKEYS, "prediction")
 
 
 def forecast_date_range(forecasts: DataFrame) -> tuple[dt.date | None, dt.date | None]:

@@ -290,9 +290,14 @@ def stockout_runs(panel: DataFrame, lookback: int = 28) -> DataFrame:
     return runs.select(*spec.SERIES_KEYS, "start_date", "end_date", "n_days", "preceding_mean")
 
 
-def approx_daily_quantiles(panel: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per day: exact count and sketch-based 0.5, 0.9 and 0.99 quantiles of demand."""
-    q = F.percentile_approx("demand", [0.5, 0.9, 0.99], accuracy)
+def approx_daily_quantiles(panel: DataFrame) -> DataFrame:
+    """Per day: count and the 0.5, 0.9 and 0.99 quantiles of demand, interpolated between neighbouring ranks.
+
+    Demand is counted in units, so a day has few distinct values however many
+    series sell. Their counts are combined before the shuffle and take the
+    place of a sketch, which can't interpolate on days with few series.
+    """
+    q = F.percentile("demand", [0.5, 0.9, 0.99])
     out = _non_null(panel).groupBy(spec.DATE).agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return out.select(spec.DATE, "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
 

@@ -19,7 +19,7 @@ import json
 
 from panelcast.operators import cleaning, drift, evaluation, features, ingest, learners, naive, panel, profile, reports, series_models
 from panelcast.plans import jobs
-from panelcast.session import optional_work_dir, reuse, work_dir
+from panelcast.session import reuse, table_dir, work_dir
 from panelcast.sources import tables
 from panelcast.streaming import feed_jobs
 from panelcast.sources.tables import Inputs
@@ -37,46 +37,34 @@ def current_panel_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_demand_feed(spark: SparkSession, root: str) -> DataFrame:
     """Run the ingest job (panel rows and quarantine written as new versions); read the rows back."""
-    out = optional_work_dir(spark, "ingest")
-    if out is None:
-        return current_panel_rows(spark, root)
+    out = work_dir(spark, "ingest")
     jobs.ingest_job(spark, root, out)
     return jobs.read_panel_rows(spark, out)
 
 
 def quarantine_demand_rows(spark: SparkSession, root: str) -> DataFrame:
-    out = optional_work_dir(spark, "ingest")
-    if out is None:
-        return quarantined_rows(spark, root)
+    out = work_dir(spark, "ingest")
     jobs.ingest_job(spark, root, out)
     return tables.read_table(spark, f"{out}/quarantine")
 
 
 def build_sales_panel(spark: SparkSession, root: str) -> DataFrame:
     """Write the ingest outputs and the dense panel; read the panel back."""
-    out = optional_work_dir(spark, "panel")
-    if out is None:
-        return sales_panel(spark, root)
+    out = work_dir(spark, "panel")
     jobs.panel_job(spark, root, out)
     return tables.read_table(spark, f"{out}/sales_panel")
 
 
 def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """Write the feature table partitioned by split; read it back."""
-    out = optional_work_dir(spark, "features")
-    if out is None:
-        return feature_table(spark, root)
+    out = work_dir(spark, "features")
     jobs.feature_table_job(spark, root, out)
     return tables.read_table(spark, f"{out}/feature_table")
 
 
 def eda_report(spark: SparkSession, root: str) -> DataFrame:
     """Write every profile table of the report; list them with their row counts."""
-    out = optional_work_dir(spark, "eda")
-    if out is None:
-        tables_ = jobs.eda_tables(sales_panel(spark, root))
-        rows = [(name, None, df.count()) for name, df in tables_.items()]
-        return spark.createDataFrame(rows, "table_name string, path string, n_rows long")
+    out = work_dir(spark, "eda")
     written = jobs.eda_report_job(spark, root, out)
     rows = [(w.name, w.path, tables.read_table(spark, f"{out}/eda/{w.name}").count()) for w in written]
     return spark.createDataFrame(rows, "table_name string, path string, n_rows long")
@@ -460,19 +448,15 @@ def evaluate_forecast_runs(spark: SparkSession, root: str) -> DataFrame:
     """Score and rank; the leaderboard CSV and one run-log row per model are written too."""
     aligned = reuse(align_predictions(spark, root))
     board = reuse(evaluation.evaluate_forecast_runs(aligned))
-    out = optional_work_dir(spark, "evaluation")
-    if out is not None:
-        tables.write_csv_with_header(evaluation.leaderboard(board, aligned), f"{out}/leaderboard_csv")
-        board.withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(f"{out}/evaluation_log")
+    out = work_dir(spark, "evaluation")
+    tables.write_csv_with_header(evaluation.leaderboard(board, aligned), f"{out}/leaderboard_csv")
+    board.withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(table_dir(spark, "evaluation_log"))
     return board
 
 
 def leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """The display leaderboard, written as CSV with a header and read back with a declared schema."""
-    out = optional_work_dir(spark, "evaluation")
-    if out is None:
-        aligned = align_predictions(spark, root)
-        return evaluation.leaderboard(evaluation.evaluate_forecast_runs(aligned), aligned)
+    out = work_dir(spark, "evaluation")
     jobs.evaluation_job(spark, root, out)
     return jobs.read_leaderboard_csv(spark, out)
 
@@ -516,9 +500,7 @@ def run_log(spark: SparkSession, root: str) -> DataFrame:
     lo, hi = evaluation.forecast_date_range(inp.forecasts)
     actual = evaluation.actuals(inp.feed, inp.stores, inp.skus, lo, hi)
     log = reuse(evaluation.run_log(inp.model_runs, inp.forecasts, actual))
-    out = optional_work_dir(spark, "run_log")
-    if out is not None:
-        log.write.mode("append").parquet(f"{out}/runs")
+    log.write.mode("append").parquet(table_dir(spark, "run_log"))
     return log
 
 
@@ -538,9 +520,7 @@ def ks_test(spark: SparkSession, root: str) -> DataFrame:
 
 def drift_monitoring(spark: SparkSession, root: str) -> DataFrame:
     """Drift summary, written with its PSI bin detail beside it, and read back."""
-    out = optional_work_dir(spark, "drift")
-    if out is None:
-        return drift.drift_summary(_window_samples(spark, root))
+    out = work_dir(spark, "drift")
     jobs.drift_job(spark, root, out)
     return tables.read_table(spark, f"{out}/drift/summary")
 
@@ -585,8 +565,7 @@ def scenario_weekend(spark: SparkSession, root: str) -> DataFrame:
 
 def monitor_planted_drift(spark: SparkSession, root: str) -> DataFrame:
     """Gradual what-if from the current window's start, then the drift report against the baseline."""
-    p = sales_panel(spark, root)
-    adjusted = p.join(drift.scenario(p, "gradual", spec.CURRENT_START), spec.PANEL_KEYS, "inner")
+    adjusted = drift.scenario(sales_panel(spark, root), "gradual", spec.CURRENT_START)
     return drift.drift_summary(drift.window_samples(adjusted, value="demand_adj"))
 
 
@@ -603,19 +582,6 @@ def naive_baseline_metrics(spark: SparkSession, root: str) -> DataFrame:
     return naive.naive_baseline_metrics(sales_panel(spark, root))
 
 
-# Search ranges of the ready-made learner jobs: the same parameters as the
-# library defaults, with fewer and smaller trees so a job fits on one machine.
-FOREST_SEARCH = learners.SearchSpace(
-    ints={"numTrees": (20, 40), "maxDepth": (4, 8), "minInstancesPerNode": (1, 10)},
-    choices={"featureSubsetStrategy": ("sqrt", "log2", "0.5")},
-)
-BOOSTED_SEARCH = learners.SearchSpace(
-    ints={"maxDepth": (3, 5), "maxIter": (20, 50), "minInstancesPerNode": (1, 10)},
-    floats={"subsamplingRate": (0.6, 1.0), "_colsample": (0.5, 1.0)},
-    log_floats={"stepSize": (0.05, 0.3)},
-)
-SEARCH_TRIALS = 3
-
 _TRAINED: dict[tuple[str, str], learners.TrainedModels] = {}
 
 
@@ -624,9 +590,7 @@ def trained_models(spark: SparkSession, root: str) -> learners.TrainedModels:
     key = (spark.sparkContext.applicationId, root)
     if key not in _TRAINED:
         rows = learners.feature_rows(sales_panel(spark, root))
-        _TRAINED[key] = learners.train_global_models(
-            rows, forest_space=FOREST_SEARCH, boosted_space=BOOSTED_SEARCH, n_trials=SEARCH_TRIALS
-        )
+        _TRAINED[key] = learners.train_global_models(rows)
     return _TRAINED[key]
 
 
@@ -638,9 +602,7 @@ def clear_model_cache() -> None:
 def train_global_models(spark: SparkSession, root: str) -> DataFrame:
     """Fit the three global models, save them and log their runs; return validation predictions."""
     trained = trained_models(spark, root)
-    out = optional_work_dir(spark, "global_models")
-    if out is None:
-        return trained.predictions
+    out = work_dir(spark, "global_models")
     learners.save_models(trained.models, f"{out}/models")
     runs = learners.model_metrics(trained.predictions).join(
         spark.createDataFrame([(k, json.dumps(v, sort_keys=True)) for k, v in trained.params.items()], "model string, params string"),

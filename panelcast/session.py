@@ -2,7 +2,7 @@
 
 Jobs that iterate over the same data (model fits, searches) or write side
 outputs need a folder every executor can reach. It is the cluster's
-`spark.checkpoint.dir`; this module only reads that setting.
+`spark.checkpoint.dir` or, where that is unset, the session's warehouse.
 """
 
 from __future__ import annotations
@@ -13,28 +13,21 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder of the session, if one is configured."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return spark.sparkContext.getCheckpointDir()
-    return None
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that the session shares with every executor."""
+    return (spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def stable(df: DataFrame) -> DataFrame:
     """Cut the lineage of `df` before it is read many times.
 
-    With a checkpoint folder the rows are written there (reliable against
-    executor loss); without one they are persisted to memory and disk, and a
-    lost block is recomputed from lineage.
+    The rows are written to the shared folder, so losing an executor costs
+    nothing.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
 
 
 def reuse(df: DataFrame) -> DataFrame:
@@ -49,14 +42,11 @@ def reuse(df: DataFrame) -> DataFrame:
     return kept
 
 
-def optional_work_dir(spark: SparkSession, name: str) -> str | None:
-    """Like `work_dir`, or None when the session has no shared folder."""
-    return work_dir(spark, name) if checkpoint_dir(spark) else None
+def table_dir(spark: SparkSession, name: str) -> str:
+    """The lasting folder of a table that jobs append to."""
+    return f"{shared_dir(spark)}/panelcast/{name}"
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for the side outputs of one job run, under the checkpoint folder."""
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write outputs need a shared folder")
-    return f"{base.rstrip('/')}/panelcast/{name}/{uuid.uuid4().hex}"
+    """A fresh folder for the side outputs of one job run."""
+    return f"{table_dir(spark, name)}/{uuid.uuid4().hex}"

@@ -78,3 +78,18 @@ def test_compare_fitted_models_ranks_every_family_on_common_rows(spark, sf0001):
     assert {"naive_7d", "ridge", "random_forest", "gbt", "arima", "sarima", "sarimax", "weighted_ensemble"} <= names
     assert len({r.n_rows for r in board}) == 1 and board[0].n_rows > 0
     assert [r.rank_pos for r in board] == list(range(1, len(board) + 1))
+
+
+def test_final_boosted_model_learns_from_the_last_training_days(spark, sf0001):
+    """With one round and one trial, only the refit on all training days can tell the two tables apart."""
+    rows = _rows(spark, sf0001)
+    day = F.col("sale_date")
+    late = (day >= dt.date(2022, 11, 1)) & (day < dt.date(2023, 1, 1))
+    raised = rows.withColumn("demand", F.when(late, F.col("demand") + 500).otherwise(F.col("demand")))
+    forest = learners.SearchSpace(ints={"numTrees": (1, 1), "maxDepth": (2, 2)})
+    boosted = learners.SearchSpace(ints={"maxIter": (1, 1), "maxDepth": (2, 2)})
+    means = []
+    for table in (rows, raised):
+        trained = learners.train_global_models(table, forest_space=forest, boosted_space=boosted, n_trials=1)
+        means.append(trained.predictions.where("model = 'gbt'").agg(F.avg("prediction")).first()[0])
+    assert abs(means[0] - means[1]) > 0.1
