@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast import spec
 from panelcast.operators import evaluation, ingest
 from panelcast.sources.tables import Inputs
 from panelcast.streaming import feed_jobs
@@ -93,6 +95,43 @@ def test_store_totals_match_batch(spark, sf0001, chunked_feed, scratch_dir):
     assert dropped == feed.where(~feed_jobs.on_time(F.col("loaded_at"), F.col("sale_date"))).count()
 
 
+def _load(spark, landing, number, sale_day, demand, loaded):
+    row = [(1, number, dt.date(2023, 1, sale_day), demand, 1.0, 0, 0, "A", "R", loaded)]
+    spark.createDataFrame(row, spec.FEED_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+
+
+def test_every_day_becomes_final_once(spark, scratch_dir, monkeypatch):
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+
+    def run():
+        feed_jobs.run_to_end(feed_jobs.start_store_totals(feed_jobs.read_feed_stream(spark, landing, max_files=1), out))
+
+    _load(spark, landing, 1, 1, 5.0, dt.datetime(2023, 1, 2))
+    run()
+    _load(spark, landing, 2, 1, 6.0, dt.datetime(2023, 1, 3))
+    # The batch stops after its rows are logged, before its totals are; a restart writes them.
+    append = UpsertLog.append
+
+    def stopping(log, df, batch_id):
+        if log.root.endswith("totals_updates"):
+            raise RuntimeError("stopped")
+        return append(log, df, batch_id)
+
+    monkeypatch.setattr(UpsertLog, "append", stopping)
+    with pytest.raises(Exception):
+        run()
+    monkeypatch.setattr(UpsertLog, "append", append)
+    run()
+    # A much later load of another day closes the first one, which it does not touch.
+    _load(spark, landing, 3, 25, 7.0, dt.datetime(2023, 1, 26))
+    run()
+    _load(spark, landing, 4, 26, 8.0, dt.datetime(2023, 3, 1))
+    run()
+    rows = feed_jobs.store_total_updates(spark, out).orderBy("batch_id", "sale_date").collect()
+    got = [(r.batch_id, r.sale_date.day, r.total_demand, r.is_final) for r in rows]
+    assert got == [(0, 1, 5.0, False), (1, 1, 11.0, False), (2, 1, 11.0, True), (2, 25, 7.0, False), (3, 25, 7.0, True)]
+
+
 def test_accuracy_monitor_matches_batch(spark, sf0001, chunked_feed, scratch_dir):
     inp = Inputs(spark, sf0001)
     landing = os.path.join(scratch_dir, "landing")
