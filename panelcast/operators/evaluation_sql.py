@@ -47,7 +47,7 @@ FORECAST_METRICS_SQL = f" SELECT model, {_METRICS} FROM pairs GROUP BY model"
 
 SERIES_FORECAST_METRICS_SQL = f" SELECT model, store_id, sku_id, {_METRICS} FROM pairs GROUP BY ALL"
 
-_BOARD = f"""
+BOARD_CTES = f"""
 , pm AS (SELECT model, {_METRICS} FROM al GROUP BY model),
 w AS (
   SELECT model, round_even(rmse, 4) AS rmse,
@@ -66,20 +66,20 @@ board AS (
 )
 """
 
-ENSEMBLE_WEIGHTS_SQL = _BOARD + " SELECT model, rmse, weight FROM w"
+ENSEMBLE_WEIGHTS_SQL = BOARD_CTES + " SELECT model, rmse, weight FROM w"
 
-WEIGHTED_ENSEMBLE_SQL = _BOARD + " SELECT * FROM ens"
+WEIGHTED_ENSEMBLE_SQL = BOARD_CTES + " SELECT * FROM ens"
 
-EVALUATE_FORECAST_RUNS_SQL = _BOARD + " SELECT * FROM board"
+EVALUATE_FORECAST_RUNS_SQL = BOARD_CTES + " SELECT * FROM board"
 
 LEADERBOARD_SQL = (
-    _BOARD
+    BOARD_CTES
     + """ SELECT rank_pos, model, round_even(rmse, 3) AS rmse, round_even(mae, 3) AS mae, round_even(mape, 3) AS mape, n_rows,
   (SELECT CAST(count(DISTINCT target_date) AS INTEGER) FROM al) AS horizon_days FROM board"""
 )
 
 BEST_MODEL_SQL = (
-    _BOARD
+    BOARD_CTES
     + """, lv AS (
   SELECT model, 'rmse' AS metric, rmse AS v FROM board UNION ALL SELECT model, 'mae', mae FROM board
   UNION ALL SELECT model, 'mape', mape FROM board

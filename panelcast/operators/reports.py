@@ -10,6 +10,7 @@ calendar span, never on the row count.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from panelcast import spec
 from panelcast.functions.dates import WEEKDAY_NAMES, day_name, dow, week_end
 from panelcast.functions.stats import attach
 from panelcast.operators.panel import filter_panel, observed_rows
+from panelcast.operators.profile import month_weekday_matrix
 
 
 def daily_mean(panel: DataFrame) -> DataFrame:
@@ -158,3 +160,26 @@ def weekly_category_totals(panel: DataFrame) -> DataFrame:
     prev = F.lag("total_demand").over(Window.partitionBy("category").orderBy("week_end"))
     change = F.when(prev.isNotNull() & (prev != 0), (F.col("total_demand") - prev) * 100.0 / prev)
     return filled.select("category", "week_end", "total_demand", change.alias("change_pct"))
+
+
+def selection_report(
+    panel: DataFrame,
+    stores: list[int] | None = None,
+    skus: list[int] | None = None,
+    categories: list[str] | None = None,
+    date_range: tuple[dt.date | None, dt.date | None] | None = None,
+) -> DataFrame:
+    """Every figure of the interactive report for one selection (None selects all), as section, item and value."""
+    rows = filter_panel(panel, stores, skus, categories, date_range)
+    kpis = dashboard_kpis(rows)
+    figures = F.explode(F.array(*[F.struct(F.lit(c).alias("item"), F.col(c).cast("double").alias("value")) for c in kpis.columns]))
+    periods = F.element_at(F.create_map(*[F.lit(x) for x in ("D", "day", "W", "week", "M", "month")]), F.col("freq"))
+    month_day = F.concat_ws(" ", "month", "day_name")
+    parts = [
+        kpis.select(F.lit("kpi").alias("section"), figures.alias("f")).select("section", "f.item", "f.value"),
+        resample_demand(rows).select(periods.alias("section"), F.date_format("period_end", "yyyy-MM-dd").alias("item"), F.col("demand").alias("value")),
+        category_share(rows).select(F.lit("category").alias("section"), F.col("category").alias("item"), F.col("total_demand").alias("value")),
+        store_average(rows).select(F.lit("store").alias("section"), F.col("store_id").cast("string").alias("item"), F.col("avg_demand").alias("value")),
+        month_weekday_matrix(rows).select(F.lit("season").alias("section"), month_day.alias("item"), F.col("avg_demand").alias("value")),
+    ]
+    return reduce(DataFrame.unionByName, parts)

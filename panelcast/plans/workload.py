@@ -9,17 +9,16 @@ the operators directly.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
 from panelcast import spec
-import datetime as dt
-import json
-
-from panelcast.operators import cleaning, drift, evaluation, features, ingest, learners, naive, panel, profile, reports, series_models
+from panelcast.operators import cleaning, drift, evaluation, features, ingest, learners, naive, panel, planning, profile, reports, series_models
 from panelcast.plans import jobs
-from panelcast.session import reuse, table_dir, work_dir
+from panelcast.session import reuse, stable, table_dir, work_dir
 from panelcast.sources import tables
 from panelcast.streaming import feed_jobs
 from panelcast.sources.tables import Inputs
@@ -392,11 +391,10 @@ def dashboard_kpis(spark: SparkSession, root: str) -> DataFrame:
     return reports.dashboard_kpis(sales_panel(spark, root))
 
 
-def dashboard_kpis_for_defaults(spark: SparkSession, root: str) -> DataFrame:
-    """Report headline figures for the report's default choices."""
+def selection_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every figure of the interactive report for its default choices."""
     p = sales_panel(spark, root)
-    stores, skus, cats, rng = default_selection(p)
-    return reports.dashboard_kpis(p, stores, skus, cats, rng)
+    return reports.selection_report(p, *default_selection(p))
 
 
 # Model columns of the forecast comparison chart.
@@ -582,12 +580,12 @@ def naive_baseline_metrics(spark: SparkSession, root: str) -> DataFrame:
     return naive.naive_baseline_metrics(sales_panel(spark, root))
 
 
-_TRAINED: dict[tuple[str, str], learners.TrainedModels] = {}
+_TRAINED: dict[tuple, learners.TrainedModels] = {}
 
 
 def trained_models(spark: SparkSession, root: str) -> learners.TrainedModels:
-    """Ridge, forest and boosted models over all series, fitted once per application and folder."""
-    key = (spark.sparkContext.applicationId, root)
+    """Ridge, forest and boosted models over all series, fitted once per application and state of the tables."""
+    key = (spark.sparkContext.applicationId, tables.table_state(spark, root, ("demand_daily", "store_master", "sku_catalog")))
     if key not in _TRAINED:
         rows = learners.feature_rows(sales_panel(spark, root))
         _TRAINED[key] = learners.train_global_models(rows)
@@ -655,6 +653,43 @@ def model_store(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def accuracy_by_model_age(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly accuracy of each global model after its training, to decide when to fit anew."""
+    return learners.accuracy_by_age(trained_models(spark, root).models, learners.feature_rows(sales_panel(spark, root)))
+
+
+def forecast_next_28_days(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast the 28 days after the data ends for every selling series; the forecasts are written and the run is logged."""
+    p = stable(sales_panel(spark, root))
+    forecast, model = planning.forecast_next_days(p)
+    out = work_dir(spark, "next_28_days")
+    tables.write_table(forecast.drop("naive"), out, sort_by=["store_id", "sku_id", "target_date"])
+    run = p.agg(F.min(spec.DATE).alias("train_start"), F.max(spec.DATE).alias("train_end"))
+    params = {"alpha": 1.0, "horizon": planning.HORIZON, "weights": dict(zip(planning.HORIZON_INPUTS, model.stages[-1].coefficients.tolist())) if model else None}
+    run = run.select(F.lit("ridge_28_days").alias("model"), F.lit(json.dumps(params)).alias("params"), "*", F.lit(out).alias("path"), F.current_timestamp().alias("logged_at"))
+    run.write.mode("append").parquet(table_dir(spark, "forecast_log"))
+    return tables.read_table(spark, out)
+
+
+def rolling_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of the 28-day forecast from five past origins, beside a seasonal naive forecast."""
+    return planning.rolling_backtest(sales_panel(spark, root))
+
+
+def forecast_accuracy_by_level(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy and bias of every model at the levels where budgets and deliveries are planned."""
+    inp = Inputs(spark, root)
+    return planning.accuracy_by_level(align_predictions(spark, root), inp.stores, inp.skus)
+
+
+def safety_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Units to hold above a week's forecast, per store and SKU, to cover demand 95% of the time."""
+    inp = Inputs(spark, root)
+    lo, hi = evaluation.forecast_date_range(inp.forecasts)
+    days = inp.feed.where(F.col(spec.DATE).between(F.lit(lo), F.lit(hi)))
+    return planning.safety_stock(weighted_ensemble(spark, root), ingest.ingest_demand_feed(days, inp.stores, inp.skus))
+
+
 def sequence_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Next-day predictions from one regressor over 28-day histories."""
     return learners.sequence_forecast(sales_panel(spark, root))

@@ -95,6 +95,15 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
+def table_state(spark: SparkSession, root: str, names: tuple[str, ...]) -> tuple:
+    """Size and time of change of each table's files; it differs once their data was replaced."""
+    state = []
+    for name in names:
+        fs, path = _fs(spark, _table_path(root, name))
+        state += [(f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(path)]
+    return tuple(sorted(state))
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
     """Committed version folders of a table, oldest first."""
     fs, jroot = _fs(spark, root)
