@@ -761,8 +761,8 @@ def statistical_forecast_fleet(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stl_decompose(spark: SparkSession, root: str) -> DataFrame:
-    """Robust STL parts of every series."""
-    return series_models.stl_decompose(_series(spark, root))
+    """Trend, weekly seasonal part and rest of every series, by moving medians."""
+    return series_models.decompose(sales_panel(spark, root))
 
 
 def compare_fitted_models(spark: SparkSession, root: str) -> DataFrame:
