@@ -3,7 +3,8 @@
 Each job reads the raw tables from `tables_root` and writes under `out_root`
 with `tables.write_table`: a new committed version per run, so a rerun is
 idempotent and readers never see a half-written table. Jobs that derive many
-outputs from one panel keep it for the job (`session.reuse`).
+outputs from the feed or the panel write it to shared storage once
+(`session.stable`) instead of holding it in the executors' memory.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 
 from panelcast import spec
 from panelcast.operators import drift, evaluation, features, ingest, panel, profile, reports
-from panelcast.session import reuse
+from panelcast.session import reuse, stable
 from panelcast.sources import tables
 from panelcast.sources.tables import Inputs
 
@@ -44,14 +45,13 @@ class Written:
 def ingest_job(spark: SparkSession, tables_root: str, out_root: str) -> list[Written]:
     """Current panel rows (sorted by store, SKU, day) and the quarantine beside them."""
     inp = Inputs(spark, tables_root)
-    classified = reuse(ingest.classify_rows(ingest.current_rows(inp.feed), inp.stores, inp.skus))
+    classified = stable(ingest.classify_rows(ingest.current_rows(inp.feed), inp.stores, inp.skus))
     rows = classified.where(F.col("reason").isNull()).select(*spec.PANEL_COLUMNS, "loaded_at")
     bad = classified.where(F.col("reason").isNotNull()).select(*spec.PANEL_KEYS, "demand", "loaded_at", "reason")
     written = [
         Written("panel_rows", tables.write_table(rows, f"{out_root}/panel_rows", sort_by=spec.PANEL_KEYS)),
         Written("quarantine", tables.write_table(bad, f"{out_root}/quarantine", sort_by=spec.PANEL_KEYS)),
     ]
-    classified.unpersist()
     return written
 
 
@@ -72,14 +72,13 @@ def panel_job(spark: SparkSession, tables_root: str, out_root: str) -> list[Writ
 def feature_table_job(spark: SparkSession, tables_root: str, out_root: str) -> list[Written]:
     """The feature table, partitioned by split so each split is read alone."""
     inp = Inputs(spark, tables_root)
-    p = reuse(panel.build_sales_panel(ingest.ingest_demand_feed(inp.feed, inp.stores, inp.skus)))
+    p = stable(panel.build_sales_panel(ingest.ingest_demand_feed(inp.feed, inp.stores, inp.skus)))
     feats = features.build_feature_table(p).withColumn(
         "split", panel.split_label(spec.VALIDATION_START, spec.TEST_START)
     )
     path = tables.write_table(
         feats, f"{out_root}/feature_table", sort_by=spec.PANEL_KEYS, partition_by=["split"], clustered=True
     )
-    p.unpersist()
     return [Written("feature_table", path)]
 
 
@@ -112,7 +111,7 @@ def eda_tables(p: DataFrame) -> dict[str, DataFrame]:
 def eda_report_job(spark: SparkSession, tables_root: str, out_root: str) -> list[Written]:
     """Profile the panel once and write each report table."""
     inp = Inputs(spark, tables_root)
-    p = reuse(panel.build_sales_panel(ingest.ingest_demand_feed(inp.feed, inp.stores, inp.skus)))
+    p = stable(panel.build_sales_panel(ingest.ingest_demand_feed(inp.feed, inp.stores, inp.skus)))
     daily = reuse(reports.daily_mean(p))
     out = []
     for name, df in eda_tables(p).items():
@@ -122,7 +121,6 @@ def eda_report_job(spark: SparkSession, tables_root: str, out_root: str) -> list
             df = getattr(reports, name)(daily)
         out.append(Written(name, tables.write_table(df.coalesce(1), f"{out_root}/eda/{name}")))
     daily.unpersist()
-    p.unpersist()
     return out
 
 

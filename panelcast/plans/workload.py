@@ -445,10 +445,11 @@ def weighted_ensemble(spark: SparkSession, root: str) -> DataFrame:
 def evaluate_forecast_runs(spark: SparkSession, root: str) -> DataFrame:
     """Score and rank; the leaderboard CSV and one run-log row per model are written too."""
     aligned = reuse(align_predictions(spark, root))
-    board = reuse(evaluation.evaluate_forecast_runs(aligned))
+    board = stable(evaluation.evaluate_forecast_runs(aligned))
     out = work_dir(spark, "evaluation")
     tables.write_csv_with_header(evaluation.leaderboard(board, aligned), f"{out}/leaderboard_csv")
     board.withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(table_dir(spark, "evaluation_log"))
+    aligned.unpersist()
     return board
 
 
@@ -497,7 +498,7 @@ def run_log(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     lo, hi = evaluation.forecast_date_range(inp.forecasts)
     actual = evaluation.actuals(inp.feed, inp.stores, inp.skus, lo, hi)
-    log = reuse(evaluation.run_log(inp.model_runs, inp.forecasts, actual))
+    log = stable(evaluation.run_log(inp.model_runs, inp.forecasts, actual))
     log.write.mode("append").parquet(table_dir(spark, "run_log"))
     return log
 
