@@ -35,6 +35,23 @@ def test_ridge_matches_closed_form(spark, sf0001):
     assert got["prediction"].notna().all() and (got["prediction"] >= 0).all()
 
 
+def test_accuracy_by_age_scores_every_later_month(spark, sf0001):
+    rows = _rows(spark, sf0001)
+    train, validation, test = learners.date_split(rows)
+    models = {alpha: learners.ridge_pipeline(train, features.MODEL_INPUTS, float(alpha)).fit(train) for alpha in ("1", "100")}
+    got = learners.accuracy_by_age(models, rows).toPandas().set_index(["model", "month_start"]).sort_index()
+    later = validation.union(test).toPandas()
+    month = later["sale_date"].map(lambda d: d.replace(day=1))
+    for name, model in models.items():
+        scored = learners.predict(model, validation.union(test), name).toPandas()
+        error = (scored["actual"] - scored["prediction"]) ** 2
+        want = error.groupby(scored["sale_date"].map(lambda d: d.replace(day=1))).mean() ** 0.5
+        assert list(got.loc[name].index) == list(want.index) and np.allclose(got.loc[name, "rmse"], want)
+        baseline = ((later["demand"] - later["rolling_mean_7"]) ** 2).groupby(month).mean() ** 0.5
+        assert np.allclose(got.loc[name, "baseline_rmse"], baseline)
+        assert (got.loc[name, "n_rows"] == month.value_counts().sort_index()).all()
+
+
 def test_validation_rows_never_change_the_fit(spark, sf0001):
     rows = _rows(spark, sf0001)
     train, validation, _ = learners.date_split(rows)
