@@ -8,15 +8,16 @@ that share a sketch are verified by aligning their runs within a diagonal band.
 
 Large groups never become all pairs. Documents that share a sketch with few
 others are compared with each of them; where many share one, they are compared
-with the document that shares most sketches overall, which is the common
-original if there is one. Copies of a copy share its edits in small groups.
+first with the document that shares most sketches overall, which is the common
+original if there is one. Only groups that this leaves in several parts, such
+as pages built on one template, are compared in full; see `large_groups`.
 """
 
 from __future__ import annotations
 
 import hashlib
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from panelcast.functions.joins import BROADCAST_MAX_ROWS
+from panelcast.functions.joins import BROADCAST_MAX_ROWS, small_enough
 from panelcast.llm.hashing import MIX, mixed, word_hashes
+from panelcast.llm.large_groups import missing_links
 from panelcast.llm.workers import arrow_batch, slices
 from panelcast.session import stable
 
@@ -112,8 +114,11 @@ def _sketched(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(sketches, schema)
 
 
-def candidates(texts: DataFrame, small: int = SMALL_GROUP) -> DataFrame:
-    """Pairs (`a`, `b`) to verify among rows of `row` and `sketch`: at most `small` for each sketch of a text."""
+def candidates(texts: DataFrame, small: int = SMALL_GROUP) -> tuple[DataFrame, DataFrame]:
+    """Pairs (`a`, `b`) to verify first among rows of `row` and `sketch`, and the large groups: `value` and `node`.
+
+    There are at most `small` pairs for each sketch of a text.
+    """
     entries = texts.select("row", F.explode("sketch").alias("value"))
     sizes = entries.groupBy("value").agg(F.count("*").alias("size")).where("size > 1")
     shared = stable(entries.join(sizes, "value"))
@@ -124,7 +129,7 @@ def candidates(texts: DataFrame, small: int = SMALL_GROUP) -> DataFrame:
     ranked = large.join(known, "row")
     hubs = ranked.groupBy("value").agg(F.max(F.struct("known", "row")).alias("hub")).select("value", F.col("hub.row").alias("hub"))
     stars = large.join(hubs, "value").where("row <> hub").select(F.least("row", "hub").alias("a"), F.greatest("row", "hub").alias("b"))
-    return pairs.union(stars).distinct()
+    return pairs.union(stars).distinct(), large.select("value", F.col("row").alias("node"))
 
 
 def _verified(rows: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
@@ -151,6 +156,20 @@ def _verified(rows: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(aligned, schema)
 
 
+def _runs(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The labelled runs of the rows in `nodes`, as bytes."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            with np.errstate(over="ignore"):
+                runs = [labelled_runs(t.as_py()).tobytes() for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(runs, pa.binary())], ["node", "runs"])
+
+    nodes = F.broadcast(nodes) if small_enough(nodes) else nodes
+    texts = rows.select(F.col("row").alias("node"), "text").join(nodes, "node", "left_semi")
+    return texts.mapInArrow(hashed, "node bigint, runs binary")
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest `root` that each linked `node` is connected to, from links (`a`, `b`).
 
@@ -173,6 +192,13 @@ def components(links: DataFrame) -> DataFrame:
         edges = stable(inward.where("node <> root").distinct())
 
 
+def connected(links: DataFrame, groups: DataFrame, runs_of: Callable[[DataFrame], DataFrame], least: float, similar: Callable) -> DataFrame:
+    """`components` of the links and of those that they lack within `groups`; see `missing_links`."""
+    roots = components(links)
+    missing = missing_links(groups, roots, runs_of, least, similar)
+    return roots if missing is None else components(roots.toDF("a", "b").union(missing))
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """`docs` with a number for each `row`, the same at every reading of a stored table."""
     return docs.withColumn("row", F.monotonically_increasing_id())
@@ -192,8 +218,10 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     found = stable(_sketched(rows.select("row", "doc_id", "text")))
     copies = found.groupBy("text_key").agg(F.min(F.struct("doc_id", "row")).alias("first"), F.first("sketch").alias("sketch"))
     texts = stable(copies.select("text_key", "first", F.col("first.row").alias("row"), "sketch"))
-    links = _verified(rows, stable(candidates(texts)), least)
-    roots = components(links).withColumnRenamed("node", "row")
+    pairs, large = candidates(texts)
+    links = _verified(rows, stable(pairs), least)
+    roots = connected(links, large, lambda nodes: _runs(rows, nodes), least, lambda a, b: alignment(a, b, least) > 0)
+    roots = roots.withColumnRenamed("node", "row")
     rooted = texts.join(roots, "row", "left").select("text_key", "first", F.coalesce("root", "row").alias("root"))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("class"))
     classes = rooted.join(firsts, "root").select("text_key", "class")

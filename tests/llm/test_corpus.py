@@ -235,6 +235,18 @@ def test_edits_of_one_original_stay_together(spark, tmp_path):
     assert len(alike) > 30 and {classes[i] for i in alike} == {0}
 
 
+def test_near_copies_are_found_among_pages_of_one_template(spark, tmp_path):
+    """Of 300 invented pages that share 170 of 200 words, only each page and its own edited copy are alike."""
+    template = prose(9, 170).split()
+    texts = []
+    for i in range(150):
+        own = [f"page{i}word{k}" for k in range(30)]
+        texts += [" ".join(template + own), " ".join(template + own[:12] + [f"edit{i}n{k}" for k in range(18)])]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(str(tmp_path / "d"))
+    classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(spark.read.parquet(str(tmp_path / "d"))).collect()}
+    assert classes == {i: i - i % 2 for i in range(300)}
+
+
 def test_later_lines_are_removed(docs, empty):
     rows = {r["document"]["doc_id"]: r for r in line_dedup.without_repeated_lines(docs).collect()}
     assert rows[1].text == prose(1, 200) and rows[2].text == ""
