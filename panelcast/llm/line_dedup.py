@@ -3,8 +3,10 @@
 An exact set-similarity join over lines. A line's tokens are its runs of five
 words. In order of rarity, two sets of similarity T must share a token among
 the first (1 - T) of each, so only these prefixes are joined, and the common
-phrases at the end never bring lines together. Length and position in the
-prefix rule out most pairs that meet; the rest is verified on all tokens.
+phrases at the end rarely bring lines together. Length and position in the
+prefix rule out most pairs that meet; the rest is verified on all tokens. Where
+many lines share a prefix token, they meet their common original first, and each
+other if that leaves them in several parts; see `large_groups`.
 
 Every line is hashed where it lies, with array operations over the bytes of
 many lines at once. Only prefixes that two different lines share go further.
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.joins import small_enough
 from panelcast.llm.hashing import MIX, mixed, word_hashes
-from panelcast.llm.near_duplicates import components, numbered
+from panelcast.llm.near_duplicates import connected, numbered
 from panelcast.session import stable
 
 RUN_WORDS = 5
@@ -157,12 +159,13 @@ def _may_match(a: Column, b: Column, least: float) -> Column:
     return together * (1 + least) >= (a["size"] + b["size"]) * least - 1e-6
 
 
-def candidates(rows: DataFrame, least: float, small: int = SMALL_GROUP) -> DataFrame:
-    """Pairs (`a`, `b`) of different lines, by their keys, that share a prefix token and pass the filters.
+def candidates(rows: DataFrame, least: float, small: int = SMALL_GROUP) -> tuple[DataFrame, DataFrame]:
+    """Pairs (`a`, `b`) of different lines to verify first, by their keys, and the large groups: `value` and `node`.
 
-    Where a token is in few lines, each of them meets the others; where it is
-    in many, they meet the one with most copies, the common original of edited
-    lines.
+    The lines of a pair share a prefix token and pass the filters. Where a
+    token is in few lines, each of them meets the others; where it is in many,
+    a large group, they meet the one with most copies, the common original of
+    edited lines.
     """
     frequent = frequent_tokens(rows)
 
@@ -184,11 +187,12 @@ def candidates(rows: DataFrame, least: float, small: int = SMALL_GROUP) -> DataF
     each = few.select(F.explode("spots").alias("x"), "spots").select("x", F.explode("spots").alias("y")).where("x.line < y.line")
     stars = counted.where(F.col("lines") > small).select(spot.alias("x"), F.col("hub").alias("y")).where("x.line <> y.line")
     found = each.select("x", F.struct("y.line", "y.position", "y.size").alias("y")).union(stars.select("x", F.struct("y.line", "y.position", "y.size").alias("y")))
-    return found.where(_may_match(F.col("x"), F.col("y"), least)).select(F.least("x.line", "y.line").alias("a"), F.greatest("x.line", "y.line").alias("b")).distinct()
+    pairs = found.where(_may_match(F.col("x"), F.col("y"), least)).select(F.least("x.line", "y.line").alias("a"), F.greatest("x.line", "y.line").alias("b")).distinct()
+    return pairs, stable(counted.where(F.col("lines") > small).select(F.col("token").alias("value"), F.col("line").alias("node")))
 
 
-def _verified(rows: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
-    """The pairs whose whole token sets are similar enough."""
+def _tokens(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """All tokens of the given lines, as bytes."""
 
     def bodies(documents, numbers, line, runs):
         lines, keys = line_keys(line, runs)
@@ -196,18 +200,23 @@ def _verified(rows: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
         tokens = runs.tobytes()
         return keys, [tokens[8 * i : 8 * j] for i, j in zip(ends[:-1].tolist(), ends[1:].tolist())]
 
-    involved = stable(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct())
-    involved = F.broadcast(involved) if small_enough(involved) else involved
-    tokens = _mapped(rows, "line bigint, tokens binary", bodies).join(involved, "line", "left_semi").dropDuplicates(["line"])
-    tokens = stable(tokens)
+    lines = stable(lines.distinct())
+    lines = F.broadcast(lines) if small_enough(lines) else lines
+    return _mapped(rows, "line bigint, tokens binary", bodies).join(lines, "line", "left_semi").dropDuplicates(["line"])
+
+
+def _similar(a: np.ndarray, b: np.ndarray, least: float) -> bool:
+    a, b = set(a.tolist()), set(b.tolist())
+    return len(a & b) >= ceil(least * len(a | b) - 1e-9)
+
+
+def _verified(tokens: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
+    """The pairs whose whole token sets are similar enough."""
     both = pairs.join(tokens.toDF("a", "tokens_a"), "a").join(tokens.toDF("b", "tokens_b"), "b")
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (set(np.frombuffer(side.as_py(), np.uint64).tolist()) for side in (x, y))
-                keep.append(len(x & y) >= ceil(least * len(x | y) - 1e-9))
+            keep = [_similar(*(np.frombuffer(side.as_py(), np.uint64) for side in sides), least) for sides in zip(batch.column(2), batch.column(3))]
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     return both.select("a", "b", "tokens_a", "tokens_b").mapInArrow(similar, "a bigint, b bigint")
@@ -222,8 +231,11 @@ def repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     words have no run and never repeat anything.
     """
     rows = numbered(docs.select("doc_id", "text"))
-    links = _verified(rows, stable(candidates(rows, least)), least)
-    roots = components(links)
+    pairs, large = candidates(rows, least)
+    pairs = stable(pairs)
+    tokens = stable(_tokens(rows, pairs.select(F.explode(F.array("a", "b")).alias("line")).union(large.select("node"))))
+    links = _verified(tokens, pairs, least)
+    roots = connected(links, large, lambda nodes: tokens.toDF("node", "runs").join(nodes, "node", "left_semi"), least, lambda a, b: _similar(a, b, least))
 
     def places(documents, numbers, line, runs):
         lines, keys = line_keys(line, runs)

@@ -255,6 +255,20 @@ def test_later_lines_are_removed(docs, empty):
     assert line_dedup.without_repeated_lines(empty).count() == 0
 
 
+def test_near_copies_are_found_among_lines_of_one_template(spark, tmp_path, monkeypatch):
+    """Of 120 invented lines that share 44 of 54 words, only each line and its own edited copy are alike.
+
+    No two of them are in one chunk, so the shared words are not known to be frequent.
+    """
+    monkeypatch.setattr(line_dedup, "CHUNK", 1)
+    template = " ".join(f"shared{k}" for k in range(44))
+    own = [[f"line{i}word{k}" for k in range(10)] for i in range(60)]
+    texts = [f"{template} {' '.join(words)}" for words in own] + [f"{template} {' '.join(words[:6])} {' '.join(w + 'x' for w in words[6:])}" for words in own]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(str(tmp_path / "d"))
+    found = line_dedup.without_repeated_lines(spark.read.parquet(str(tmp_path / "d"))).collect()
+    assert {r["document"]["doc_id"]: [x.first_doc_id for x in r.repeated] for r in found} == {i: [i - 60] if i >= 60 else [] for i in range(120)}
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs, empty):
     for source in (docs, empty):
         frame = source
