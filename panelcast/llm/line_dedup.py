@@ -1,11 +1,11 @@
 """Remove lines that repeat an earlier line of the corpus, word for word or nearly so.
 
 An exact set-similarity join over lines. A line's tokens are its runs of five
-words. In order of rarity, two sets of similarity T must share a token among
-the first (1 - T) of each, so only these prefixes are joined, and the common
-phrases at the end rarely bring lines together. Length and position in the
-prefix rule out most pairs that meet; the rest is verified on all tokens. Where
-many lines share a prefix token, they meet their common original first, and each
+words, or all words of a shorter line. In order of rarity, two sets of
+similarity T must share a token among the first (1 - T) of each, so only these
+prefixes are joined, and the common phrases at the end rarely bring lines
+together. Length and position in the prefix rule out most pairs that meet; the
+rest is verified on all tokens. Where many lines share a prefix token, they meet their common original first, and each
 other if that leaves them in several parts; see `large_groups`.
 
 Every line is hashed where it lies, with array operations over the bytes of
@@ -63,20 +63,30 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.n
 
 
 def line_tokens(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The runs of five words within lines: the place of each one's line, ascending, and its hash."""
+    """The runs of five words within lines: the place of each one's line, ascending, and its hash.
+
+    A line of fewer words is one run.
+    """
     letters = np.frombuffer(data, np.uint8)
     starts, words = word_hashes(letters)
-    if len(starts) < RUN_WORDS:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
     ends = np.searchsorted(starts, np.append(np.flatnonzero(letters == 10), len(letters)))
-    line = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
-    count = len(words) - RUN_WORDS + 1
+    lengths = np.diff(ends, prepend=0)
+    line = np.repeat(np.arange(len(ends)), lengths)
+    count = max(0, len(words) - RUN_WORDS + 1)
     runs = np.zeros(count, np.uint64)
     for i in range(RUN_WORDS):
         runs = runs * MIX + words[i : i + count]
     runs = mixed(runs)
     whole = line[:count] == line[RUN_WORDS - 1 :]
-    return line[:count][whole], runs[whole]
+    line, runs = line[:count][whole], runs[whole]
+    short = np.flatnonzero((lengths > 0) & (lengths < RUN_WORDS))
+    lengths, first = lengths[short], (ends - lengths)[short]
+    alone = lengths.astype(np.uint64)
+    for i in range(RUN_WORDS - 1):
+        longer = lengths > i
+        alone[longer] = alone[longer] * MIX + words[first[longer] + i]
+    place = np.searchsorted(line, short)
+    return np.insert(line, place, short), np.insert(runs, place, mixed(alone))
 
 
 def line_keys(line: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -228,7 +238,7 @@ def repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     Lines are linked if their sets of five-word runs have a Jaccard similarity
     of `least`; what links connect is a class, and all but its first line, in
     order of `doc_id`, row and line number, are repeated. Lines under five
-    words have no run and never repeat anything.
+    words repeat only lines of the same words; those without a word, nothing.
     """
     rows = numbered(docs.select("doc_id", "text"))
     pairs, large = candidates(rows, least)

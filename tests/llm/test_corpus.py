@@ -255,6 +255,13 @@ def test_later_lines_are_removed(docs, empty):
     assert line_dedup.without_repeated_lines(empty).count() == 0
 
 
+def test_short_lines_repeat_only_equal_lines(spark, tmp_path):
+    texts = [(1, "Read more\n\nsee\none two three four\nRead more"), (2, "Read  more\n\nmore Read\nRead\none two three four five\none two three four")]
+    spark.createDataFrame(texts, "doc_id bigint, text string").coalesce(1).write.parquet(str(tmp_path / "d"))
+    found = {r["document"]["doc_id"]: r.text for r in line_dedup.without_repeated_lines(spark.read.parquet(str(tmp_path / "d"))).collect()}
+    assert found == {1: "Read more\n\nsee\none two three four", 2: "\nmore Read\nRead\none two three four five"}
+
+
 def test_near_copies_are_found_among_lines_of_one_template(spark, tmp_path, monkeypatch):
     """Of 120 invented lines that share 44 of 54 words, only each line and its own edited copy are alike.
 
