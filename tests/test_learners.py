@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -110,3 +111,12 @@ def test_final_boosted_model_learns_from_the_last_training_days(spark, sf0001):
         trained = learners.train_global_models(table, forest_space=forest, boosted_space=boosted, n_trials=1)
         means.append(trained.predictions.where("model = 'gbt'").agg(F.avg("prediction")).first()[0])
     assert abs(means[0] - means[1]) > 0.1
+
+
+def test_search_reaches_deep_trees_and_many_rounds():
+    """Larger feeds can need them, so the default ranges must offer both."""
+    pick = random.Random(1)
+    forests = [learners.FOREST_SPACE.sample(pick) for _ in range(200)]
+    boosted = [learners.BOOSTED_SPACE.sample(pick) for _ in range(200)]
+    assert max(p["maxDepth"] for p in forests) > 15 and max(p["numTrees"] for p in forests) > 200
+    assert max(p["maxDepth"] for p in boosted) > 8 and max(p["maxIter"] for p in boosted) > 400 and min(p["stepSize"] for p in boosted) < 0.02
