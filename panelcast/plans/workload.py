@@ -582,15 +582,17 @@ def naive_baseline_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 _TRAINED: dict[tuple, learners.TrainedModels] = {}
+ALL_LEARNERS = (learners.RIDGE, learners.FOREST, learners.BOOSTED)
 
 
-def trained_models(spark: SparkSession, root: str) -> learners.TrainedModels:
-    """Ridge, forest and boosted models over all series, fitted once per application and state of the tables."""
-    key = (spark.sparkContext.applicationId, tables.table_state(spark, root, ("demand_daily", "store_master", "sku_catalog")))
-    if key not in _TRAINED:
+def trained_models(spark: SparkSession, root: str, names: tuple[str, ...] = ALL_LEARNERS) -> learners.TrainedModels:
+    """The named global models over all series, fitted once per application and state of the tables."""
+    state = (spark.sparkContext.applicationId, tables.table_state(spark, root, ("demand_daily", "store_master", "sku_catalog")))
+    done = next((t for (s, fitted), t in _TRAINED.items() if s == state and set(names) <= set(fitted)), None)
+    if done is None:
         rows = learners.feature_rows(sales_panel(spark, root))
-        _TRAINED[key] = learners.train_global_models(rows)
-    return _TRAINED[key]
+        done = _TRAINED[state, names] = learners.train_global_models(rows, learners=names)
+    return done
 
 
 def clear_model_cache() -> None:
@@ -612,7 +614,7 @@ def train_global_models(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _single(spark: SparkSession, root: str, name: str) -> DataFrame:
-    preds = trained_models(spark, root).predictions.where(F.col("model") == name)
+    preds = trained_models(spark, root, (name,)).predictions.where(F.col("model") == name)
     return preds.select(*spec.PANEL_KEYS, "actual", "prediction")
 
 
@@ -633,12 +635,12 @@ def boosted_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def tune_model(spark: SparkSession, root: str) -> DataFrame:
     """Trials of both tree searches with their holdout RMSE and the chosen setting."""
-    return trained_models(spark, root).trials
+    return trained_models(spark, root, ALL_LEARNERS[1:]).trials
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Top features of the tree models."""
-    return learners.feature_importance(spark, trained_models(spark, root).models, features.MODEL_INPUTS)
+    return learners.feature_importance(spark, trained_models(spark, root, ALL_LEARNERS[1:]).models)
 
 
 def model_store(spark: SparkSession, root: str) -> DataFrame:

@@ -73,7 +73,7 @@ def test_reloaded_models_predict_the_same(spark, sf0001, scratch_dir):
     cols = features.MODEL_INPUTS
     models = {
         "ridge": learners.ridge_pipeline(train, cols).fit(train),
-        "random_forest": learners.forest_pipeline(cols, numTrees=5, maxDepth=4).fit(train),
+        "random_forest": learners.fit_forest(learners.TrainingBlocks.of(train, cols), {"numTrees": 5, "maxDepth": 4}),
     }
     paths = learners.save_models(models, os.path.join(scratch_dir, "models"))
     assert sorted(os.listdir(os.path.join(scratch_dir, "models"))) == ["random_forest", "ridge"]
