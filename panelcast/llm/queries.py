@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import bpe, fingerprints, line_dedup, near_duplicates, packing, quality, secrets, token_counts, token_files, toxicity
+from panelcast.llm import alignment, bpe, fingerprints, line_dedup, near_duplicates, packing, quality, secrets, token_counts, token_files, toxicity, whitening
 from panelcast.session import work_dir
 
 
@@ -106,3 +106,13 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = line_dedup.without_repeated_lines(documents(spark, folder).select("doc_id", "text"))
     lines = F.size(F.split(F.coalesce("document.text", F.lit("")), "\n"))
     return cleaned.select("document.doc_id", lines.alias("n_lines"), F.size("repeated").alias("n_repeated"), "repeated", "text")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its eight leading components, each scaled to variance 1."""
+    return whitening.whiten(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary align in every text."""
+    return alignment.align_tokenizers(documents(spark, folder), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))[0]
