@@ -1,9 +1,8 @@
 """Align the tokens of two tokenizers over a corpus and count which ids stand for the same text.
 
-Both vocabularies split at the start of white space, so texts are aligned word
-by word, and workers remember the words they have met. Where one token of
-each tokenizer covers the same bytes, and the second id is the one known in
-advance for the bytes of the first, the pair is counted in a vector with a
+The byte offsets at which tokens of both end cut a text into groups. Where one
+token of each tokenizer makes up a group, and the second id is the one known
+in advance for the bytes of the first, the pair is counted in a vector with a
 place for each id of the first vocabulary. Only the remaining pairs are
 shuffled. The corpus-wide counts then return to the documents: frequent pairs
 travel to the tasks in a table of bounded size, rare ones are joined.
@@ -13,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -24,85 +22,78 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
-from panelcast.llm.workers import Remembered, arrow_batch, file_bytes, per_worker, slices
+from panelcast.llm.bpe import byte_letters
+from panelcast.llm.token_files import byte_pair_encoder
+from panelcast.llm.workers import arrow_batch, file_bytes, per_worker, slices
 from panelcast.session import work_dir
 
-WHITE = "\t-\r \x85\xa0  -     　"  # Unicode's white space
-# White space and what follows it, up to the next white space. Some pieces end in a carriage return, which therefore starts no word.
-WORD = re.compile(f"[{WHITE}]*[^{WHITE}]+(?:\r[{WHITE}]*[^{WHITE}]*)*|[{WHITE}]+")
 SPACE_MARK = "\u2581"
-KEPT_WORDS = 150_000
 BROADCAST_PAIRS = 1_000_000
+NOTHING = np.zeros(0, np.int64)
 SECOND_BITS = 24  # of a pair's number; the first id stands above them
 
 
-def letter_bytes() -> dict[str, int]:
-    """The byte that each letter of a byte-level vocabulary stands for: itself if printable, else the next free letter from 256 on."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class Aligner:
     """Both tokenizers, the bytes of their tokens, and for each id of the first the id with the same bytes in the second."""
 
     def __init__(self, first: bytes, second: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self.first = Tokenizer.from_str(first.decode())
-        self.first.encode_special_tokens = True
-        self.first.no_truncation()
-        self.first.no_padding()
-        self.second = SentencePieceProcessor(model_proto=second)
-        letters = letter_bytes()
-        self.bytes_a = {i: bytes(letters[c] for c in token) for token, i in json.loads(first)["model"]["vocab"].items()}
-        ids = range(self.second.get_piece_size())
-        self.bytes_b = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace(SPACE_MARK, " ").encode() for i, p in ((i, self.second.id_to_piece(i)) for i in ids)]
+
+        self.vocabulary = first
+        self.first, self.second = byte_pair_encoder(first), SentencePieceProcessor(model_proto=second)
+        letters = byte_letters()
+        named = {i: bytes(letters[c] for c in token) if set(token) <= letters.keys() else token.encode() for token, i in json.loads(first)["model"]["vocab"].items()}
+        self.bytes_a = [named.get(i, b"") for i in range(max(named) + 1)]
+        pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
+        self.bytes_b = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace(SPACE_MARK, " ").encode() for i, p in enumerate(pieces)]
+        self.sizes_a, self.sizes_b = (np.array([len(x) for x in side]) for side in (self.bytes_a, self.bytes_b))
+        # A byte has a token of its own besides the letter's; the letter's is the one in use.
         same = {b: i for i, b in sorted(enumerate(self.bytes_b), key=lambda x: not self.second.is_byte(x[0]))}
-        self.identity = np.full(max(self.bytes_a) + 1, -1, np.int64)
-        for i, b in self.bytes_a.items():
-            self.identity[i] = same.get(b, -1)
-        self.words = Remembered(self.align_word, KEPT_WORDS)
-
-    def align_word(self, word: str) -> tuple | None:
-        """Groups of a word as text, its tokens of both kinds, groups, exact ids, and numbers of other linked pairs; None if bytes differ.
-
-        The second tokenizer encodes it behind another word, since it puts a space before what it encodes.
-        """
-        raw = word.encode()
-        a, b = self.first.encode(word, add_special_tokens=False).ids, self.second.encode("a" + word)[1:]
-        if SPACE_MARK in word or b"".join([self.bytes_a[i] for i in a]) != raw or b"".join([self.bytes_b[i] for i in b]) != raw:
+        self.identity = np.array([same.get(b, -1) for b in self.bytes_a], np.int64)
+        # Ids as text, each with what follows it within its group and at the group's end.
+        self.written = [f"{i}{mark}" for side, marks in ((self.bytes_a, ",|"), (self.bytes_b, ",;")) for i in range(len(side)) for mark in marks]
+
+    def encode_first(self, text: str) -> np.ndarray:
+        try:
+            return self.first.encode_to_numpy(text, disallowed_special=()).astype(np.int64)
+        except ValueError:  # runs of millions of spaces exceed the stack of its pattern matcher
+            from tokenizers import Tokenizer
+
+            slower = Tokenizer.from_str(self.vocabulary.decode())
+            slower.encode_special_tokens = True
+            return np.array(slower.encode(text, add_special_tokens=False).ids, np.int64)
+
+    def align(self, text: str) -> tuple[int, int, int, str, np.ndarray, np.ndarray] | None:
+        """Tokens of both kinds, groups, the groups as text, exact ids, and numbers of other linked pairs; None if bytes differ."""
+        raw = (" " + text).encode()
+        found = self.second.encode(text)
+        if not text or b"".join([self.bytes_b[i] for i in found]) != raw:
+            return None
+        a, b = self.encode_first(" " + text), np.array(found, np.int64)
+        ends_a, ends_b = self.sizes_a[a].cumsum(), self.sizes_b[b].cumsum()
+        if ends_a[-1] != len(raw):
             return None
-        groups, exact, others = [], [], []
-        i = j = from_i = from_j = end_a = end_b = 0
-        links = []
-        while i < len(a):
-            # Tokens i and j overlap; the one that ends first gives way to the next.
-            stop_a, stop_b = end_a + len(self.bytes_a[a[i]]), end_b + len(self.bytes_b[b[j]])
-            links.append((a[i] << SECOND_BITS) + b[j])
-            if stop_a <= stop_b:
-                i, end_a = i + 1, stop_a
-            if stop_b <= stop_a:
-                j, end_b = j + 1, stop_b
-            if end_a == end_b:
-                groups.append(",".join(map(str, a[from_i:i])) + "|" + ",".join(map(str, b[from_j:j])))
-                if len(links) == 1 and self.identity[a[from_i]] == b[from_j]:
-                    exact.append(a[from_i])
-                else:
-                    others += links
-                links, from_i, from_j = [], i, j
-        return ";".join(groups), len(a), len(b), len(groups), np.array(exact, "<i8").tobytes(), np.array(others, "<i8").tobytes()
-
-    def align(self, text: str) -> list[tuple] | None:
-        """The aligned words of a text; none if it is empty or its bytes can't be restored."""
-        words = self.words
-        found = [words[w] for w in WORD.findall(" " + text)] if text else []
-        return found if None not in found else []
-
-
-def _counted(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(ids, return_counts=True)
+        # Between two neighbouring ends lies what one pair of tokens shares, and no pair shares two such parts.
+        marks = np.zeros(len(raw) + 1, np.uint8)
+        marks[ends_a] = 1
+        marks[ends_b] += 2
+        marks = marks[marks > 0]
+        both, is_a, is_b = marks == 3, marks & 1, marks >> 1
+        at_a, at_b = is_a.cumsum(dtype=np.int64) - is_a, is_b.cumsum(dtype=np.int64) - is_b
+        alone = both & np.append(True, both[:-1])
+        linked_a, linked_b = a[at_a], b[at_b]
+        exact = alone & (self.identity[linked_a] == linked_b)
+        others = (linked_a[~exact] << SECOND_BITS) + linked_b[~exact]
+        return len(a), len(b), int(both.sum()), self.groups(a, b, at_a[both], at_b[both]), linked_a[exact], others
+
+    def groups(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> str:
+        """Both kinds of ids, group by group; `last_a` and `last_b` are the places of each group's last tokens."""
+        ends_a, ends_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        ends_a[last_a] = ends_b[last_b] = 1
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + np.append(0, last_b + 1)[ends_a.cumsum() - ends_a]] = 2 * a + ends_a
+        order[np.arange(len(b)) + (last_a + 1)[ends_b.cumsum() - ends_b]] = 2 * (len(self.bytes_a) + b) + ends_b
+        return "".join([self.written[i] for i in order.tolist()])[:-1]
 
 
 def _aligner(first: bytes, second: bytes) -> Aligner:
@@ -125,13 +116,12 @@ def align_documents(docs: DataFrame, first: bytes, second: bytes) -> DataFrame:
         for batch in slices(batches):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words = aligner.align(text.as_py() or "")
-                groups, a, b, n, exact, others = zip(*words) if words else ((), (), (), (), (), ())
-                exact, exact_times = _counted(np.frombuffer(b"".join(exact), "<i8"))
-                pairs, pair_times = _counted(np.frombuffer(b"".join(others), "<i8"))
+                n_a, n_b, n, groups, exact, others = aligner.align(text.as_py() or "") or (0, 0, 0, "", NOTHING, NOTHING)
+                exact, exact_times = np.unique(exact, return_counts=True)
+                pairs, pair_times = np.unique(others, return_counts=True)
                 totals[exact] += exact_times
-                digest = hashlib.sha256(";".join(groups).encode()).hexdigest() if words else ""
-                rows.append((doc_id, sum(a), sum(b), sum(n), int(exact_times.sum() + pair_times.sum()), digest, exact, exact_times, pairs, pair_times, 1))
+                digest = hashlib.sha256(groups.encode()).hexdigest() if groups else ""
+                rows.append((doc_id, n_a, n_b, n, int(exact_times.sum() + pair_times.sum()), digest, exact, exact_times, pairs, pair_times, 1))
             if rows:
                 yield arrow_batch(arrow, *map(list, zip(*rows)))
         seen = np.flatnonzero(totals)

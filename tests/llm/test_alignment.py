@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from panelcast.llm import alignment
 
@@ -34,11 +35,13 @@ TEXTS = [
 def expected(texts):
     """The same results from whole texts, comparing every token with every other."""
     tools = alignment.Aligner(open(FIRST, "rb").read(), open(SECOND, "rb").read())
+    whole = Tokenizer.from_file(FIRST)
+    whole.encode_special_tokens = True
     rows, counts = [], Counter()
     for doc_id, text in texts:
         raw = (" " + (text or "")).encode()
         sides = []
-        for ids, size in ((tools.first.encode(" " + (text or ""), add_special_tokens=False).ids, tools.bytes_a), (tools.second.encode(text or ""), tools.bytes_b)):
+        for ids, size in ((whole.encode(" " + (text or ""), add_special_tokens=False).ids, tools.bytes_a), (tools.second.encode(text or ""), tools.bytes_b)):
             ends, at = [], 0
             for i in ids:
                 ends.append((at, at + len(size[i]), i))
