@@ -39,3 +39,13 @@ def word_hashes(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     sums = np.zeros(len(letters) + 1, np.uint64)
     np.cumsum(LETTERS[letters] * _powers(MIX, len(letters)), out=sums[1:])
     return starts, mixed(np.diff(sums[starts], append=sums[-1]) * _powers(UNMIX, len(letters))[starts])
+
+
+def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each run of `length` consecutive word hashes, whichever place it has."""
+    count = len(words) - length + 1
+    if count < 1:
+        return np.zeros(0, np.uint64)
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * _powers(MIX, len(words)), out=sums[1:])
+    return mixed((sums[length:] - sums[:count]) * _powers(UNMIX, count))

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import alignment, bpe, fingerprints, line_dedup, near_duplicates, packing, quality, secrets, token_counts, token_files, toxicity, whitening
+from panelcast.llm import alignment, bpe, fingerprints, line_dedup, near_duplicates, packing, passages, quality, secrets, token_counts, token_files, toxicity, whitening
 from panelcast.session import work_dir
 
 
@@ -116,3 +116,9 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of a byte-level and a piece vocabulary align in every text."""
     return alignment.align_tokenizers(documents(spark, folder), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))[0]
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every text repeat a passage of an earlier document, and a digest of the others."""
+    kept = passages.without_repeated_passages(documents(spark, folder))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
