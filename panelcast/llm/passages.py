@@ -9,8 +9,9 @@
    are dealt into shards of bounded size, and each shard's seeds, runs of ten
    words so close together that every window holds one, are compiled into an
    Aho-Corasick automaton.
-4. All documents stream past each automaton. A seed that is met is followed to
-   both sides as far as passage and document agree.
+4. All documents stream past each automaton, except for windows that step 1
+   rules out. A seed that is met is followed to both sides as far as passage
+   and document agree.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ from panelcast.session import stable, work_dir
 WINDOW = 50
 SEED = 10
 FILTER_BITS = 28  # the filter of recurring runs has two to this power places
-SHARD_WORDS = 4_000_000
+SHARD_WORDS = 12_000_000  # about 300 MB for a worker's automaton
 SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
 
@@ -67,18 +69,21 @@ def recurring_runs(docs: DataFrame) -> np.ndarray:
     return whole
 
 
-def first_windows(docs: DataFrame) -> DataFrame:
+def may_recur(words: np.ndarray, recurring: np.ndarray) -> np.ndarray:
+    """For each window, whether another document may have it."""
+    place = representatives(words) & np.uint64((1 << FILTER_BITS) - 1)
+    return (recurring[place >> np.uint64(5)] >> (place & np.uint64(31)).astype(np.uint32)) & 1 > 0
+
+
+def first_windows(docs: DataFrame, recurring: Broadcast) -> DataFrame:
     """Windows (`window`) that stand in several documents, and the first of these (`doc_id`)."""
-    recurring = docs.sparkSession.sparkContext.broadcast(recurring_runs(docs))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = []
             for text in batch.column(1):
                 words = words_of(text.as_py())
-                place = representatives(words) & np.uint64((1 << FILTER_BITS) - 1)
-                known = (recurring.value[place >> np.uint64(5)] >> (place & np.uint64(31)).astype(np.uint32)) & 1
-                found.append(np.unique(run_hashes(words, WINDOW)[known > 0]).view(np.int64))
+                found.append(np.unique(run_hashes(words, WINDOW)[may_recur(words, recurring.value)]).view(np.int64))
             ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found])))
             yield pa.RecordBatch.from_arrays([ids, pa.array(np.concatenate([*found, np.zeros(0, np.int64)]))], ["doc_id", "window"])
 
@@ -115,10 +120,9 @@ class Finder:
 
         self.words, self.starts, self.owners = words, starts, owners
         places: dict[tuple, list[int]] = {}
-        listed = words.tolist()
         for start, end in zip(starts[:-1].tolist(), starts[1:].tolist()):
             for at in range(start, end - SEED + 1, WINDOW - SEED + 1):
-                places.setdefault(tuple(listed[at : at + SEED]), []).append(at)
+                places.setdefault(tuple(words[at : at + SEED].tolist()), []).append(at)
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
         for seed, at in places.items():
             self.automaton.add_word(seed, np.array(at))
@@ -126,14 +130,19 @@ class Finder:
             self.automaton.make_automaton()
         self.empty = not places
 
-    def covered(self, doc_id: int, words: np.ndarray) -> list[tuple[int, int]]:
+    def seeds(self, words: np.ndarray, possible: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Where seeds start within the `possible` windows, and their places in passages."""
+        windows = np.flatnonzero(possible) if not self.empty else possible[:0]
+        for run in np.split(windows, np.flatnonzero(np.diff(windows) > WINDOW) + 1):
+            if len(run):
+                for end, places in self.automaton.iter(tuple(words[run[0] : run[-1] + WINDOW].tolist())):
+                    yield int(run[0]) + end - SEED + 1, places
+
+    def covered(self, doc_id: int, words: np.ndarray, possible: np.ndarray) -> list[tuple[int, int]]:
         """Stretches of at least `WINDOW` words that agree with a passage of an earlier document."""
         found: list[tuple[int, int]] = []
-        if self.empty or len(words) < WINDOW:
-            return found
         done: dict[int, int] = {}
-        for end, places in self.automaton.iter(tuple(words.tolist())):
-            at = end - SEED + 1
+        for at, places in self.seeds(words, possible):
             for place in self.promising(words, at, places).tolist():
                 if done.get(place - at, -1) > at:
                     continue
@@ -169,7 +178,7 @@ def agreeing(a: np.ndarray, b: np.ndarray) -> int:
     return size
 
 
-def locate(rows: DataFrame, shard: tuple[np.ndarray, np.ndarray, np.ndarray], name: str) -> DataFrame:
+def locate(rows: DataFrame, shard: tuple[np.ndarray, np.ndarray, np.ndarray], name: str, recurring: Broadcast) -> DataFrame:
     """`rows` with what the shard's passages cover added to `covered`: starts and ends, one after another."""
     shared = rows.sparkSession.sparkContext.broadcast(shard)
 
@@ -178,7 +187,8 @@ def locate(rows: DataFrame, shard: tuple[np.ndarray, np.ndarray, np.ndarray], na
         for batch in slices(batches):
             covered = []
             for doc_id, text, before in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-                more = finder.covered(doc_id, words_of(text.as_py()).astype(np.uint32)) if doc_id is not None else []
+                words = words_of(text.as_py()) if doc_id is not None else np.zeros(0, np.uint64)
+                more = finder.covered(doc_id, words.astype(np.uint32), may_recur(words, recurring.value))
                 covered.append(before + [x for pair in more for x in pair])
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(covered, pa.list_(pa.int64()))], ["doc_id", "text", "covered"])
 
@@ -197,14 +207,15 @@ def without_repeated_passages(docs: DataFrame, *, shard_words: int = SHARD_WORDS
     """
     spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "passages")
     known = docs.where("doc_id is not null")
-    by_document = first_windows(known).groupBy("doc_id").agg(F.collect_list("window").alias("windows"))
+    recurring = spark.sparkContext.broadcast(recurring_runs(known))
+    by_document = first_windows(known, recurring).groupBy("doc_id").agg(F.collect_list("window").alias("windows"))
     firsts = stable(by_document)
     count = int(firsts.agg(F.coalesce(F.sum(F.size("windows")), F.lit(0))).first()[0])
     shards = -(-count // shard_words)
     rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.array().cast("array<bigint>").alias("covered"))
     for i in range(shards):
         shard = passages(known, firsts.where(F.pmod(F.xxhash64("doc_id"), F.lit(shards)) == i))
-        rows = locate(rows, shard, f"{folder}-{i}")
+        rows = locate(rows, shard, f"{folder}-{i}", recurring)
         if i < shards - 1:
             rows.write.parquet(f"{folder}/{i}")
             rows = spark.read.parquet(f"{folder}/{i}")
