@@ -41,15 +41,15 @@ def dataset_overview(panel: DataFrame) -> DataFrame:
 
 
 def missing_profile(panel: DataFrame) -> DataFrame:
-    """Percent of NULLs per panel column; `reported` marks those above zero."""
+    """Percent of NULLs per panel column (NULL for an empty panel); `reported` marks those above zero."""
     cols = spec.PANEL_COLUMNS
     row = panel.agg(
         F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col(c).isNull()).alias(c) for c in cols]
     )
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("_m")) for c in cols])
     long = row.select("_n", F.explode(pairs).alias("p")).select("_n", "p.*")
-    pct = F.col("_m") * 100.0 / F.col("_n")
-    return long.select("column_name", pct.alias("missing_pct"), (pct > 0).alias("reported"))
+    pct = F.try_divide(F.col("_m") * 100.0, F.col("_n"))
+    return long.select("column_name", pct.alias("missing_pct"), F.coalesce(pct > 0, F.lit(False)).alias("reported"))
 
 
 def describe_demand(panel: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def iqr_outlier_split(panel: DataFrame, normal_bins: int = 60, outlier_bins: int
 
 
 def row_classes(panel: DataFrame) -> DataFrame:
-    """Stockout, promotion, normal and overlap row counts with shares."""
+    """Stockout, promotion, normal and overlap row counts with shares, which are NULL for an empty panel."""
     so, pr = F.col("stockout") == 1, F.col("promotion") == 1
     row = panel.agg(
         F.count(F.lit(1)).alias("_n"),
@@ -120,7 +120,7 @@ def row_classes(panel: DataFrame) -> DataFrame:
     classes = ["stockout", "promotion", "normal", "overlap"]
     pairs = F.array(*[F.struct(F.lit(c).alias("row_class"), F.col(c).alias("n_rows")) for c in classes])
     long = row.select("_n", F.explode(pairs).alias("p")).select("_n", "p.*")
-    return long.select("row_class", "n_rows", (F.col("n_rows") * 100.0 / F.col("_n")).alias("pct"))
+    return long.select("row_class", "n_rows", F.try_divide(F.col("n_rows") * 100.0, F.col("_n")).alias("pct"))
 
 
 def target_correlation(panel: DataFrame) -> DataFrame:

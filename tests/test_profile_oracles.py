@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from panelcast.operators import panel_sql as S
+from panelcast.operators import profile
 from panelcast.operators import profile_sql as PS
 from panelcast.plans import workload as W
 from tests.oracle import assert_same
@@ -43,3 +44,9 @@ CASES = [
 @pytest.mark.parametrize("job,sql,keys", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf001, job, sql, keys):
     assert_same(job(spark, sf001), S.PANEL_CTES + sql, sf001, keys, rtol=1e-9, atol=1e-9)
+
+
+def test_profiles_of_an_empty_panel(spark, sf0001):
+    nothing = W.sales_panel(spark, sf0001).where("store_id < 0")
+    assert {r.missing_pct for r in profile.missing_profile(nothing).collect()} == {None}
+    assert {(r.n_rows, r.pct) for r in profile.row_classes(nothing).collect()} == {(0, None)}
