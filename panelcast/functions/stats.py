@@ -7,10 +7,10 @@ For per-series groups Spark's `percentile` is used directly, since a series
 holds at most one value per day. For global or coarse groups (all demand, a
 category, a drift period) one group can hold a large share of all rows, so
 `exact_quantiles` never buffers a group in one task. It counts rows per
-distinct value (combined map-side), splits the distinct values into value
-buckets (equal width on an asinh scale of the group's exact range), derives
-each bucket's row offset from a table with one row per bucket, and locates
-the needed ranks with a running count inside each bucket (`running_totals`).
+distinct value (combined map-side), sorts the distinct values into ranges of
+about equal size, derives each range's row offset from a table with one row
+per group and range, and locates the needed ranks with a running count inside
+each range (`running_totals`).
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.joins import BROADCAST_MAX_ROWS, lookup_join
+from panelcast.session import stable
 
 
 def attach(df: DataFrame, stats: DataFrame, on: Sequence[str] = ()) -> DataFrame:
@@ -47,18 +48,6 @@ def small(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def value_bucket(value: Column, lo: Column, hi: Column, n_buckets: int) -> Column:
-    """Equal-width bucket of a value on an asinh scale between the group's `lo` and `hi`.
-
-    asinh spreads long right tails (a few huge values) over many buckets and
-    handles zero and negative values; the bucket depends only on the value
-    and the group's exact range, so every branch of a plan agrees on it.
-    """
-    t, tlo, thi = F.asinh(value), F.asinh(lo), F.asinh(hi)
-    raw = F.floor((t - tlo) / (thi - tlo) * F.lit(n_buckets)).cast("int")
-    return F.when(thi > tlo, F.least(F.greatest(raw, F.lit(0)), F.lit(n_buckets - 1))).otherwise(F.lit(0))
-
-
 def few_groups(df: DataFrame, group_cols: Sequence[str], rows_per_group: int) -> bool:
     """True if tables with `rows_per_group` rows per group of `df` stay under the broadcast bound.
 
@@ -75,50 +64,28 @@ def _small_join(df: DataFrame, small_df: DataFrame, on: list[str], broadcast: bo
     return df.join(F.broadcast(small_df) if broadcast else small_df, on, how)
 
 
-# Value-count tables up to this many rows get their running sums from one
-# window per group; larger ones go through value buckets.
-SINGLE_WINDOW_MAX_ROWS = 2_000_000
-
-
-def running_totals(
-    df: DataFrame,
-    order_col: str,
-    sum_cols: Sequence[str],
-    group_cols: Sequence[str] = (),
-    n_buckets: int = 64,
-    small_groups: bool | None = None,
-    single_window_max_rows: int = SINGLE_WINDOW_MAX_ROWS,
-) -> DataFrame:
+def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str], group_cols: Sequence[str] = (), small_groups: bool | None = None) -> DataFrame:
     """Inclusive running sums of `sum_cols` in `order_col` order, per group.
 
-    `df` should hold one row per (group, order value), such as value counts
-    (keep it cached: it is counted first). A table proven to hold at most
-    `single_window_max_rows` rows gets one window per group. Beyond that,
-    rows are split into value buckets; a table with one row per (group,
-    bucket) gives each bucket's offset, and a window inside each bucket adds
-    the rest, so no window spans a whole group. Adds `cum_<col>` columns.
+    `df` should hold one row per (group, order value), such as value counts.
+    Rows are dealt into ranges by group and value, whose bounds come from the
+    data, so values in a narrow range still spread over all tasks, and no
+    window spans a large group. The ranges are written once: each later step
+    must see the same ones. Adds `cum_<col>` columns.
     """
     groups = list(group_cols) or ["_g"]
     src = df if group_cols else df.withColumn("_g", F.lit(0))
-    if df.limit(single_window_max_rows + 1).count() <= single_window_max_rows:
-        whole = Window.partitionBy(*groups).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-        out = src.select("*", *[F.sum(c).over(whole).alias(f"cum_{c}") for c in sum_cols])
-        return out if group_cols else out.drop("_g")
+    src = stable(src.repartitionByRange(*groups, order_col).withColumn("_range", F.spark_partition_id()))
     if small_groups is None:
-        small_groups = few_groups(df, list(group_cols), n_buckets)
-    ranges = src.groupBy(*groups).agg(F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"))
-    ranged = _small_join(src, ranges, groups, small_groups)
-    src = ranged.withColumn("_b", value_bucket(F.col(order_col), F.col("_lo"), F.col("_hi"), n_buckets)).drop("_lo", "_hi")
-    per_bucket = src.groupBy(*groups, "_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
-    before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        *groups, "_b", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sum_cols]
-    )
-    within = Window.partitionBy(*groups, "_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    # The offsets table has at most n_buckets rows per group.
-    out = _small_join(src, offsets, [*groups, "_b"], small_groups)
+        small_groups = few_groups(src, list(group_cols), 2)
+    totals = src.groupBy(*groups, "_range").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
+    before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*groups, "_range", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sum_cols])
+    within = Window.partitionBy(*groups, "_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    # There are fewer offsets than groups and ranges together.
+    out = _small_join(src, offsets, [*groups, "_range"], small_groups)
     out = out.select("*", *[(F.col(f"_o_{c}") + F.sum(c).over(within)).alias(f"cum_{c}") for c in sum_cols])
-    out = out.drop("_b", *[f"_o_{c}" for c in sum_cols])
+    out = out.drop("_range", *[f"_o_{c}" for c in sum_cols])
     return out if group_cols else out.drop("_g")
 
 
@@ -147,7 +114,7 @@ def exact_quantiles(
         .groupBy(*groups, F.col(value).alias("_v"))
         .agg(F.sum(w).alias("_c"))
     )
-    few = few_groups(counts, list(group_cols), max(64, 2 * len(probs)))
+    few = few_groups(counts, list(group_cols), 2 * len(probs))
     ranked = running_totals(counts, "_v", ["_c"], groups, small_groups=few)
     sizes = counts.groupBy(*groups).agg(F.sum("_c").alias("_n"))
     # Ranks needed per group: floor and ceil of q(n - 1) for every q.
