@@ -118,20 +118,20 @@ class Finder:
     def __init__(self, words: np.ndarray, starts: np.ndarray, owners: np.ndarray):
         import ahocorasick
 
-        self.words, self.starts, self.owners = words, starts, owners
-        places: dict[tuple, list[int]] = {}
-        for start, end in zip(starts[:-1].tolist(), starts[1:].tolist()):
+        self.words, self.starts = words, starts
+        places: dict[tuple, list[tuple[int, int]]] = {}
+        for start, end, owner in zip(starts[:-1].tolist(), starts[1:].tolist(), owners.tolist()):
             for at in range(start, end - SEED + 1, WINDOW - SEED + 1):
-                places.setdefault(tuple(words[at : at + SEED].tolist()), []).append(at)
+                places.setdefault(tuple(words[at : at + SEED].tolist()), []).append((at, owner))
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
         for seed, at in places.items():
-            self.automaton.add_word(seed, np.array(at))
+            self.automaton.add_word(seed, np.array(at).T)
         if places:
             self.automaton.make_automaton()
         self.empty = not places
 
     def seeds(self, words: np.ndarray, possible: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Where seeds start within the `possible` windows, and their places in passages."""
+        """Where seeds start within the `possible` windows, with their places in passages and these passages' documents."""
         windows = np.flatnonzero(possible) if not self.empty else possible[:0]
         for run in np.split(windows, np.flatnonzero(np.diff(windows) > WINDOW) + 1):
             if len(run):
@@ -142,18 +142,23 @@ class Finder:
         """Stretches of at least `WINDOW` words that agree with a passage of an earlier document."""
         found: list[tuple[int, int]] = []
         done: dict[int, int] = {}
-        for at, places in self.seeds(words, possible):
-            for place in self.promising(words, at, places).tolist():
+        low = high = 0  # the last stretch found
+        for at, (places, owners) in self.seeds(words, possible):
+            first, last = max(at + SEED - WINDOW, 0), min(at + WINDOW, len(words))
+            if low <= first and last <= high:
+                continue  # every window with this seed is covered
+            for place in self.promising(words, at, places[owners < doc_id]).tolist():
                 if done.get(place - at, -1) > at:
                     continue
                 passage = int(np.searchsorted(self.starts, place, "right")) - 1
-                if self.owners[passage] >= doc_id:
-                    continue
                 before = agreeing(words[:at][::-1], self.words[self.starts[passage] : place][::-1])
                 after = agreeing(words[at:], self.words[place : self.starts[passage + 1]])
                 done[place - at] = at + after
                 if before + after >= WINDOW:
-                    found.append((at - before, at + after))
+                    low, high = at - before, at + after
+                    found.append((low, high))
+                    if low <= first and last <= high:
+                        break
         return found
 
     def promising(self, words: np.ndarray, at: int, places: np.ndarray) -> np.ndarray:
