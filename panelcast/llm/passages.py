@@ -112,6 +112,11 @@ def passages(docs: DataFrame, firsts: DataFrame) -> tuple[np.ndarray, np.ndarray
     return np.concatenate([*each, np.zeros(0, np.uint32)]), np.append(0, np.cumsum([len(w) for w in each], dtype=np.int64)), found["doc_id"].to_numpy()
 
 
+def as_letters(words: np.ndarray) -> str:
+    """One letter of 256 for each word, which keeps an automaton's nodes small; other words may share it."""
+    return (words >> np.uint32(24)).astype(np.uint8).tobytes().decode("latin-1")
+
+
 class Finder:
     """An automaton of a shard's seeds, and the passages that they stand in."""
 
@@ -119,11 +124,12 @@ class Finder:
         import ahocorasick
 
         self.words, self.starts = words, starts
-        places: dict[tuple, list[tuple[int, int]]] = {}
+        places: dict[str, list[tuple[int, int]]] = {}
+        letters = as_letters(words)
         for start, end, owner in zip(starts[:-1].tolist(), starts[1:].tolist(), owners.tolist()):
             for at in range(start, end - SEED + 1, WINDOW - SEED + 1):
-                places.setdefault(tuple(words[at : at + SEED].tolist()), []).append((at, owner))
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+                places.setdefault(letters[at : at + SEED], []).append((at, owner))
+        self.automaton = ahocorasick.Automaton()
         for seed, at in places.items():
             self.automaton.add_word(seed, np.array(at).T)
         if places:
@@ -135,7 +141,7 @@ class Finder:
         windows = np.flatnonzero(possible) if not self.empty else possible[:0]
         for run in np.split(windows, np.flatnonzero(np.diff(windows) > WINDOW) + 1):
             if len(run):
-                for end, places in self.automaton.iter(tuple(words[run[0] : run[-1] + WINDOW].tolist())):
+                for end, places in self.automaton.iter(as_letters(words[run[0] : run[-1] + WINDOW])):
                     yield int(run[0]) + end - SEED + 1, places
 
     def covered(self, doc_id: int, words: np.ndarray, possible: np.ndarray) -> list[tuple[int, int]]:
@@ -166,9 +172,12 @@ class Finder:
         if len(places) < 4:
             return places
         half = (WINDOW - SEED) // 2
-        last = at + SEED - 1 + half
-        left = self.words[np.maximum(places - half, 0)] == words[at - half] if at >= half else np.zeros(len(places), bool)
-        right = self.words[np.minimum(places + SEED - 1 + half, len(self.words) - 1)] == words[last] if last < len(words) else np.zeros(len(places), bool)
+        left, right = np.full(len(places), at >= half), np.full(len(places), at + SEED + half <= len(words))
+        for step in (1, half // 2, half):
+            if at >= half:
+                left &= self.words[np.maximum(places - step, 0)] == words[at - step]
+            if at + SEED + half <= len(words):
+                right &= self.words[np.minimum(places + SEED - 1 + step, len(self.words) - 1)] == words[at + SEED - 1 + step]
         return places[left | right]
 
 
