@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.joins import small_enough
 from panelcast.llm import line_dedup, near_duplicates, packing, quality, secrets
 from panelcast.llm.queries import documents, vocabulary
 from panelcast.session import work_dir
@@ -42,10 +41,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    copies = near_duplicates.near_duplicates(docs).where(~F.col("kept")).select(F.col("row").alias("copy"))
-    rows = docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row"))
-    copies = F.broadcast(copies) if small_enough(copies) else copies
-    return rows.join(copies, F.col("row") == F.col("copy"), "left_anti").select("document.*")
+    return near_duplicates.without_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

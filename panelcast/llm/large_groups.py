@@ -32,11 +32,11 @@ def signature(runs: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(bool)).view(np.uint64)
 
 
-def links_between(first: np.ndarray, second: np.ndarray, runs: list[np.ndarray], parts: np.ndarray, least: float, similar: Callable) -> list[tuple[int, int]]:
+def links_between(first: np.ndarray, second: np.ndarray, runs: list[np.ndarray], parts: np.ndarray, least: float, similar: Callable, distinct: Callable = np.unique) -> list[tuple[int, int]]:
     """Pairs of one member of `first` and one of `second` that connect all that is alike and not in one part yet."""
-    distinct = [np.unique(r) for r in runs]
-    sizes = np.array([len(r) for r in distinct])
-    signatures = np.array([signature(r) for r in distinct])
+    sets = [distinct(r) for r in runs]
+    sizes = np.array([len(r) for r in sets])
+    signatures = np.array([signature(r) for r in sets])
     parts, found = parts.copy(), []
     for i in first.tolist():
         apart = second[parts[second] != parts[i]]
@@ -48,12 +48,13 @@ def links_between(first: np.ndarray, second: np.ndarray, runs: list[np.ndarray],
     return found
 
 
-def missing_links(groups: DataFrame, roots: DataFrame, runs_of: Callable[[DataFrame], DataFrame], least: float, similar: Callable) -> DataFrame | None:
+def missing_links(groups: DataFrame, roots: DataFrame, runs_of: Callable[[DataFrame], DataFrame], least: float, similar: Callable, distinct: Callable = np.unique) -> DataFrame | None:
     """Links (`a`, `b`) that `roots` lacks between members of the same group; None if every group is in one part.
 
     `groups` has a `value` for each group and its `node`s, and `roots` the
     `root` of each linked node. `runs_of` returns `node` and `runs`, the bytes
     of its hashes, for a table of nodes; `similar` compares two arrays of them.
+    `distinct` turns one into a set whose likeness is never below what `similar` measures.
     """
     parted = groups.join(roots, "node", "left").select("value", "node", F.coalesce("root", "node").alias("part"))
     members = F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members")
@@ -73,7 +74,7 @@ def missing_links(groups: DataFrame, roots: DataFrame, runs_of: Callable[[DataFr
         nodes, block = table["node"].to_numpy(), table["block"].to_numpy()
         hashes = [np.frombuffer(r, np.uint64) for r in table["runs"].to_pylist()]
         first, second = np.flatnonzero(block == table["low"][0].as_py()), np.flatnonzero(block == table["high"][0].as_py())
-        pairs = np.array(links_between(first, second, hashes, table["part"].to_numpy(), least, similar), np.int64).reshape(-1, 2)
+        pairs = np.array(links_between(first, second, hashes, table["part"].to_numpy(), least, similar, distinct), np.int64).reshape(-1, 2)
         return pa.table({"a": nodes[pairs[:, 0]], "b": nodes[pairs[:, 1]]})
 
     return met.groupBy("value", "low", "high").applyInArrow(linked, "a bigint, b bigint")

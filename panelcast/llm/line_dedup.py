@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.joins import small_enough
 from panelcast.llm.hashing import MIX, mixed, word_hashes
-from panelcast.llm.near_duplicates import connected, numbered
+from panelcast.llm.near_duplicates import connected, identified
 from panelcast.session import stable
 
 RUN_WORDS = 5
@@ -239,8 +239,9 @@ def repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     of `least`; what links connect is a class, and all but its first line, in
     order of `doc_id`, row and line number, are repeated. Lines under five
     words repeat only lines of the same words; those without a word, nothing.
+    `row` is the hash that `identified` gives; repeated rows count as one.
     """
-    rows = numbered(docs.select("doc_id", "text"))
+    rows = identified(docs.select("doc_id", "text"))
     pairs, large = candidates(rows, least)
     pairs = stable(pairs)
     tokens = stable(_tokens(rows, pairs.select(F.explode(F.array("a", "b")).alias("line")).union(large.select("node"))))
@@ -254,8 +255,8 @@ def repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     found = _mapped(rows, "line bigint, row bigint, number int", places)
     classed = found.join(roots.withColumnRenamed("node", "line"), "line", "left").select(F.coalesce("root", "line").alias("class"), "row", "number")
     counts = classed.groupBy("class").agg(F.count("*").alias("lines"))
-    classed = stable(classed.join(counts.where("lines > 1").select("class"), "class"))
-    ids = rows.select("row", "doc_id").join(classed.select("row").distinct(), "row", "left_semi")
+    classed = stable(classed.join(counts.where("lines > 1").select("class"), "class").distinct())
+    ids = rows.select("row", "doc_id").join(classed.select("row").distinct(), "row", "left_semi").distinct()
     placed = classed.join(ids, "row")
     firsts = placed.groupBy("class").agg(F.min(F.struct("doc_id", "row", "number")).alias("first"))
     later = placed.join(firsts, "class").where((F.col("row") != F.col("first.row")) | (F.col("number") != F.col("first.number")))
@@ -263,17 +264,38 @@ def repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     return later.groupBy("row").agg(F.sort_array(F.collect_list(link)).alias("repeated"))
 
 
+def _told_apart(rows: DataFrame) -> DataFrame:
+    """`rows` with `again`: true for all but one of those with the same `row`.
+
+    Only repeated rows are stored to number them.
+    """
+    several = stable(rows.groupBy("row").agg(F.count("*").alias("rows")).where("rows > 1").select("row"))
+    if several.isEmpty():
+        return rows.withColumn("again", F.lit(False))
+    several = F.broadcast(several) if small_enough(several) else several
+    alone = rows.join(several, "row", "left_anti").withColumn("again", F.lit(False))
+    held = stable(rows.join(several, "row", "left_semi").withColumn("number", F.monotonically_increasing_id()))
+    firsts = held.groupBy("row").agg(F.min("number").alias("first"))
+    firsts = F.broadcast(firsts) if small_enough(firsts) else firsts
+    return alone.unionByName(held.join(firsts, "row").select(*rows.columns, (F.col("number") > F.col("first")).alias("again")))
+
+
 def without_repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """Every row of `docs` as `document`, its `text` without repeated lines, and those lines' links as `repeated`.
 
     See `repeated_lines`. A null text stays null, and a text of repeated lines
-    alone becomes empty. Repeated rows lose the lines that the first of them
-    keeps. An empty table gives no rows. `docs` must return the same rows in
-    the same order whenever it is read, as a stored table does.
+    alone becomes empty. Of rows that repeat both `doc_id` and `text`, all but
+    one lose every line with a word. An empty table gives no rows.
     """
     repeated = stable(repeated_lines(docs, least))
-    rows = docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row"))
+    rows = _told_apart(docs.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "text").alias("row")))
     marked = rows.join(F.broadcast(repeated) if small_enough(repeated, BROADCAST_TEXTS) else repeated, "row", "left")
+    lines = F.split("document.text", "\n")
+    found = F.coalesce("repeated", F.array())
+    numbers = F.transform(found, lambda x: x["number"])
+    worded = F.filter(F.transform(lines, lambda line, i: F.when(line.rlike(r"\S"), i)), lambda i: i.isNotNull())
+    own = F.transform(F.array_except(worded, numbers), lambda i: F.struct(i.alias("number"), F.col("document.doc_id").alias("first_doc_id"), i.alias("first_number")))
+    marked = marked.select("document", F.when(F.col("again") & F.col("document.text").isNotNull(), F.array_sort(F.concat(found, own))).otherwise(found).alias("repeated"))
     numbers = F.transform("repeated", lambda x: x["number"])
-    left = F.array_join(F.filter(F.split("document.text", "\n"), lambda line, i: ~F.array_contains(numbers, i)), "\n")
-    return marked.select("document", F.when(F.col("repeated").isNull(), F.col("document.text")).otherwise(left).alias("text"), F.coalesce("repeated", F.array()).alias("repeated"))
+    left = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains(numbers, i)), "\n")
+    return marked.select("document", F.when(F.size("repeated") == 0, F.col("document.text")).otherwise(left).alias("text"), "repeated")

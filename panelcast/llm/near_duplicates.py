@@ -4,7 +4,8 @@ Order MinHash: each of several sketches of a text takes its few smallest runs
 of words under one hash, every run labelled by its occurrence, and keeps them
 in text order. Two texts share a sketch if few edits lie between them; unlike
 plain MinHash, moved passages and repeated runs count as differences. Pairs
-that share a sketch are verified by aligning their runs within a diagonal band.
+that share a sketch are verified by aligning their words within a diagonal
+band, so that a changed word counts once and not in every run that holds it.
 
 Large groups never become all pairs. Documents that share a sketch with few
 others are compared with each of them; where many share one, they are compared
@@ -16,8 +17,8 @@ as pages built on one template, are compared in full; see `large_groups`.
 from __future__ import annotations
 
 import hashlib
-from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -41,26 +42,32 @@ RANKED_AT_ONCE = 200_000
 SEEDS = np.random.default_rng(5).integers(1, 2**63, SKETCHES, np.uint64) | np.uint64(1)
 
 
-def labelled_runs(text: str) -> np.ndarray:
-    """Hashes of the runs of `RUN_WORDS` words in text order, each different from those before it.
+def words_of(text: str) -> np.ndarray:
+    """Hashes of the words of a text, in text order."""
+    return word_hashes(np.frombuffer(text.encode(), np.uint8))[1]
 
-    A repeated run also hashes its occurrence. A shorter text is one run.
-    """
-    _, words = word_hashes(np.frombuffer(text.encode(), np.uint8))
+
+def labelled(hashes: np.ndarray) -> np.ndarray:
+    """The same hashes, each repeated one changed by its occurrence, so that all differ."""
+    order = np.argsort(hashes, kind="stable")
+    ordered = hashes[order]
+    fresh = np.append(True, ordered[1:] != ordered[:-1])[: len(hashes)]
+    if fresh.all():
+        return hashes
+    place = np.arange(len(hashes))
+    occurrence = np.empty(len(hashes), np.uint64)
+    occurrence[order] = place - np.maximum.accumulate(np.where(fresh, place, 0))
+    return np.where(occurrence > 0, mixed(hashes + occurrence * MIX), hashes)
+
+
+def labelled_runs(text: str) -> np.ndarray:
+    """Hashes of the runs of `RUN_WORDS` words in text order, labelled by occurrence; a shorter text is one run."""
+    words = words_of(text)
     count = max(1, len(words) - RUN_WORDS + 1)
     runs = np.full(count, len(words) if len(words) < RUN_WORDS else 0, np.uint64)
     for i in range(min(RUN_WORDS, len(words))):
         runs = runs * MIX + words[i : i + count]
-    runs = mixed(runs)
-    order = np.argsort(runs, kind="stable")
-    ordered = runs[order]
-    fresh = np.append(True, ordered[1:] != ordered[:-1])
-    if fresh.all():
-        return runs
-    place = np.arange(count)
-    occurrence = np.empty(count, np.uint64)
-    occurrence[order] = place - np.maximum.accumulate(np.where(fresh, place, 0))
-    return np.where(occurrence > 0, mixed(runs + occurrence * MIX), runs)
+    return labelled(mixed(runs))
 
 
 def sketch(runs: np.ndarray) -> list[int]:
@@ -77,28 +84,57 @@ def sketch(runs: np.ndarray) -> list[int]:
     return values.view(np.int64).tolist()
 
 
-def alignment(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
-    """Runs that two texts share in the same order, as a part of all their runs; 0 if that is below `least`.
+def aligned_words(a: np.ndarray, b: np.ndarray, band: int) -> int:
+    """The most words that two texts share in the same order, at least among words up to `band` places apart.
 
-    Similar texts can't have many runs in only one of them, so aligned runs
-    lie in a narrow band around the diagonal. Labelled runs occur once each,
-    which makes the best alignment the longest rising chain of their places.
+    One number holds a bit for each place of `a` near the diagonal. A cleared
+    bit ends a longer shared sequence than the cleared one before it; each word
+    of `b` moves the cleared bits down to its own places by one addition.
+    """
+    step, shared = max(band, 64), 0
+    free, low, high = 0, 0, 0
+    for start in range(0, len(b), step):
+        block = b[start : start + step].tolist()
+        end = max(high, min(len(a), start + len(block) + band))
+        free |= ((1 << (end - high)) - 1) << (high - low)
+        passed = min(len(a), max(0, start - band)) - low
+        shared += passed - (free & ((1 << passed) - 1)).bit_count()
+        free, low, high = free >> passed, low + passed, end
+        places = dict.fromkeys(block, 0)
+        for place, word in enumerate(a[low:high].tolist()):
+            if word in places:
+                places[word] |= 1 << place
+        window = (1 << (high - low)) - 1
+        for word in block:
+            met = free & places[word]
+            if met:
+                free = ((free + met) | (free - met)) & window
+    return shared + high - low - free.bit_count()
+
+
+def alike(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> bool:
+    """Whether the words that two texts share in the same order are at least a part `least` of all their words.
+
+    Similar texts have few words in only one of them, so their alignment lies
+    in a band around the diagonal. A narrow band is tried first: it proves most
+    similar pairs, whatever their length.
     """
-    band = int((len(a) + len(b)) * (1 - least) / (1 + least)) + 1
-    if abs(len(a) - len(b)) > band:
-        return 0.0
-    _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    near = np.abs(at_a - at_b) <= band
-    at_b = at_b[near][np.argsort(at_a[near])]
-    matched = len(at_b)
-    if matched and (np.diff(at_b) < 0).any() and matched >= least * (len(a) + len(b) - matched):
-        tails: list[int] = []
-        for place in at_b.tolist():
-            k = bisect_left(tails, place)
-            tails[k : k + 1] = [place]
-        matched = len(tails)
-    similarity = matched / (len(a) + len(b) - matched)
-    return similarity if similarity >= least else 0.0
+    needed = ceil((len(a) + len(b)) * least / (1 + least) - 1e-9)
+    if min(len(a), len(b)) < needed:
+        return False
+    if len(np.intersect1d(labelled(a), labelled(b), assume_unique=True)) < needed:
+        return False
+    widest = (len(a) + len(b) - 2 * needed + abs(len(a) - len(b))) // 2 + 1
+    common = min(len(a), len(b))
+    differ = np.flatnonzero(a[:common] != b[:common])
+    same = int(differ[0]) if len(differ) else common
+    a, b, needed = a[same:], b[same:], needed - same
+    band = min(widest, 64)
+    while needed > 0 and aligned_words(a, b, band) < needed:
+        if band == widest:
+            return False
+        band = min(widest, band * 8)
+    return True
 
 
 def _sketched(rows: DataFrame) -> DataFrame:
@@ -137,36 +173,36 @@ def _verified(rows: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
     involved = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
     if involved.count() <= BROADCAST_MAX_ROWS:
         involved = F.broadcast(involved)
-    texts = rows.select("row", "text").join(involved, "row", "left_semi")
+    texts = rows.select("row", "text").join(involved, "row", "left_semi").dropDuplicates(["row"])
     first = pairs.join(texts.select(F.col("row").alias("a"), F.col("text").alias("text_a")), "a")
     both = first.join(texts.select(F.col("row").alias("b"), F.col("text").alias("text_b")), "b")
     schema = "a bigint, b bigint"
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, runs = None, None
+        last, words = None, None
         for batch in batches:
             keep = []
             with np.errstate(over="ignore"):
                 for b, text_a, text_b in zip(batch.column(1).to_pylist(), batch.column(2), batch.column(3)):
                     if b != last:
-                        last, runs = b, labelled_runs(text_b.as_py())
-                    keep.append(alignment(labelled_runs(text_a.as_py()), runs, least) > 0)
+                        last, words = b, words_of(text_b.as_py())
+                    keep.append(alike(words_of(text_a.as_py()), words, least))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     return both.select("a", "b", "text_a", "text_b").mapInArrow(aligned, schema)
 
 
-def _runs(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The labelled runs of the rows in `nodes`, as bytes."""
+def _words(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The hashed words of the rows in `nodes`, as bytes."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             with np.errstate(over="ignore"):
-                runs = [labelled_runs(t.as_py()).tobytes() for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(runs, pa.binary())], ["node", "runs"])
+                words = [words_of(t.as_py()).tobytes() for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.binary())], ["node", "runs"])
 
     nodes = F.broadcast(nodes) if small_enough(nodes) else nodes
-    texts = rows.select(F.col("row").alias("node"), "text").join(nodes, "node", "left_semi")
+    texts = rows.select(F.col("row").alias("node"), "text").join(nodes, "node", "left_semi").dropDuplicates(["node"])
     return texts.mapInArrow(hashed, "node bigint, runs binary")
 
 
@@ -192,37 +228,58 @@ def components(links: DataFrame) -> DataFrame:
         edges = stable(inward.where("node <> root").distinct())
 
 
-def connected(links: DataFrame, groups: DataFrame, runs_of: Callable[[DataFrame], DataFrame], least: float, similar: Callable) -> DataFrame:
+def connected(links: DataFrame, groups: DataFrame, runs_of: Callable[[DataFrame], DataFrame], least: float, similar: Callable, distinct: Callable = np.unique) -> DataFrame:
     """`components` of the links and of those that they lack within `groups`; see `missing_links`."""
     roots = components(links)
-    missing = missing_links(groups, roots, runs_of, least, similar)
+    missing = missing_links(groups, roots, runs_of, least, similar, distinct)
     return roots if missing is None else components(roots.toDF("a", "b").union(missing))
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """`docs` with a number for each `row`, the same at every reading of a stored table."""
-    return docs.withColumn("row", F.monotonically_increasing_id())
+def identified(docs: DataFrame) -> DataFrame:
+    """`docs` with a hash of `doc_id` and `text` as `row`.
+
+    Unlike a row's number, it does not depend on how a table is split into
+    tasks, which changes when executors are lost. Only repeated rows share it.
+    """
+    return docs.withColumn("row", F.xxhash64("doc_id", "text"))
 
 
 def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """`row`, `doc_id`, `class_id` and `kept` for each row of `doc_id` and `text`.
 
-    Documents are linked if `least` of their runs of five words align; a class
-    is what links connect, exact copies included. `class_id` is its smallest
-    `doc_id`, and that document is the one `kept`; of repeated rows, one is.
-    Null texts count as empty, and empty texts are copies of each other. Other
-    columns are ignored. `docs` must return the same rows in the same order
-    whenever it is read, as a stored table does; `row` is their number.
+    Documents are linked if they share a sketch of runs of five words and the
+    words that they share in the same order are `least` of all their words; a
+    class is what links connect, exact copies included. `class_id` is its
+    smallest `doc_id`, and that document is the one `kept`; of repeated rows,
+    one is. Null texts count as empty, and empty texts are copies of each
+    other. Other columns are ignored. `row` is the hash that `identified` gives.
     """
-    rows = numbered(docs.select("doc_id", "text"))
-    found = stable(_sketched(rows.select("row", "doc_id", "text")))
-    copies = found.groupBy("text_key").agg(F.min(F.struct("doc_id", "row")).alias("first"), F.first("sketch").alias("sketch"))
+    rows = identified(docs.select("doc_id", "text"))
+    found = stable(_sketched(rows.select("row", "doc_id", "text")).withColumn("number", F.monotonically_increasing_id()))
+    copies = found.groupBy("text_key").agg(F.min(F.struct("doc_id", "row", "number")).alias("first"), F.first("sketch").alias("sketch"))
     texts = stable(copies.select("text_key", "first", F.col("first.row").alias("row"), "sketch"))
     pairs, large = candidates(texts)
     links = _verified(rows, stable(pairs), least)
-    roots = connected(links, large, lambda nodes: _runs(rows, nodes), least, lambda a, b: alignment(a, b, least) > 0)
+    roots = connected(links, large, lambda nodes: _words(rows, nodes), least, lambda a, b: alike(a, b, least), labelled)
     roots = roots.withColumnRenamed("node", "row")
     rooted = texts.join(roots, "row", "left").select("text_key", "first", F.coalesce("root", "row").alias("root"))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("class"))
     classes = rooted.join(firsts, "root").select("text_key", "class")
-    return found.select("row", "doc_id", "text_key").join(classes, "text_key").select("row", "doc_id", F.col("class.doc_id").alias("class_id"), (F.col("row") == F.col("class.row")).alias("kept"))
+    return found.select("row", "number", "doc_id", "text_key").join(classes, "text_key").select("row", "doc_id", F.col("class.doc_id").alias("class_id"), (F.col("number") == F.col("class.number")).alias("kept"))
+
+
+def without_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """The rows of `docs` that `near_duplicates` keeps, with all their columns.
+
+    Of repeated rows that differ in other columns, any one stays. An empty
+    table gives no rows.
+    """
+    fates = near_duplicates(docs, least).groupBy("row").agg(F.max("kept").alias("stays"), F.count("*").alias("rows"))
+    fates = stable(fates.where(~F.col("stays") | (F.col("rows") > 1)).select(F.col("row").alias("copy"), "stays"))
+    rows = docs.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "text").alias("row"))
+    left = rows.join(F.broadcast(fates) if small_enough(fates) else fates, F.col("row") == F.col("copy"), "left_anti")
+    repeated = fates.where("stays")
+    if not repeated.isEmpty():
+        repeated = F.broadcast(repeated) if small_enough(repeated) else repeated
+        left = left.union(rows.join(repeated, F.col("row") == F.col("copy"), "left_semi").dropDuplicates(["row"]))
+    return left.select("document.*")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from panelcast.llm import bpe, fingerprints, line_dedup, near_duplicates, packing, quality, secrets, token_counts, token_files, toxicity
+from panelcast.session import stable
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 VOCABULARIES = os.environ["TOKENIZER_DIR"]
@@ -247,6 +249,76 @@ def test_near_copies_are_found_among_pages_of_one_template(spark, tmp_path):
     assert classes == {i: i - i % 2 for i in range(300)}
 
 
+def longest_common(a: list, b: list) -> int:
+    row = [0] * (len(b) + 1)
+    for x in a:
+        before = 0
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], before + 1 if x == y else max(row[j], row[j - 1])
+    return row[-1]
+
+
+def test_alignment_against_the_full_table():
+    pick = random.Random(11)
+    for _ in range(400):
+        a = [pick.randrange(12) for _ in range(pick.randint(1, 90))]
+        b = [pick.randrange(12) if pick.random() < 0.1 else x for x in a if pick.random() > 0.05] or [1]
+        b[pick.randrange(len(b)) : 0] = [pick.randrange(12) for _ in range(pick.randint(0, 4))]
+        shared = longest_common(a, b)
+        words = [np.array(x, np.uint64) for x in (a, b)]
+        assert near_duplicates.aligned_words(*words, 200) == shared
+        with np.errstate(over="ignore"):
+            assert near_duplicates.alike(*words) == (shared >= 0.8 * (len(a) + len(b) - shared))
+
+
+def test_long_texts_align_across_bands():
+    """Words inserted near the start put all later ones hundreds of places off the diagonal."""
+    a = np.random.default_rng(1).integers(0, 1 << 62, 30_000, np.uint64)
+    with np.errstate(over="ignore"):
+        assert near_duplicates.alike(a, np.concatenate([a[:9], a[:900] + np.uint64(1), a[9:]]))
+        assert near_duplicates.alike(np.concatenate([a[:9], a[:900] + np.uint64(1), a[9:]]), a)
+        assert not near_duplicates.alike(a, np.concatenate([a[15_000:], a[:15_000]]))
+
+
+def test_copies_with_one_word_in_twenty_changed_are_found(spark, tmp_path):
+    """200 invented texts of 100 to 400 words, each with an edited copy."""
+    pick, texts = random.Random(12), []
+    for i in range(200):
+        words = prose(1_000 + i, pick.randint(100, 400)).split()
+        edited = list(words)
+        for at in pick.sample(range(len(words)), len(words) // 20):
+            edited[at] = f"edit{at}"
+        texts += [" ".join(words), " ".join(edited)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(str(tmp_path / "d"))
+    classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(spark.read.parquet(str(tmp_path / "d"))).collect()}
+    assert all(c in (i, i - i % 2) for i, c in classes.items())
+    assert sum(classes[i] == i - 1 for i in range(1, 400, 2)) >= 180
+
+
+def test_rows_keep_their_identity_however_a_table_is_split(spark, tmp_path, monkeypatch):
+    """Every step reads the table in other tasks, as it may after the loss of executors."""
+    texts = [(i, prose(2_000 + i // 2, 60)) for i in range(40)] + [(7, prose(2_003, 60)), (50, "one line of six whole words"), (50, "one line of six whole words")]
+    spark.createDataFrame(texts, "doc_id bigint, text string").repartition(9).write.parquet(str(tmp_path / "d"))
+    sizes = itertools.cycle(["1k", "128m", "4k", "2k"])
+
+    def split_anew(rows):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", next(sizes))
+        return stable(rows)
+
+    for module in (near_duplicates, line_dedup):
+        monkeypatch.setattr(module, "stable", split_anew)
+    monkeypatch.setattr(line_dedup, "small_enough", lambda *_: False)
+    try:
+        docs = spark.read.parquet(str(tmp_path / "d"))
+        kept = near_duplicates.without_near_duplicates(docs).collect()
+        assert sorted(r.doc_id for r in kept) == [*range(0, 40, 2), 50]
+        lines = [(r["document"]["doc_id"], r["document"]["text"], r.text) for r in line_dedup.without_repeated_lines(docs).collect()]
+        assert sorted(i for i, _, left in lines if left) == [*range(0, 40, 2), 50]
+        assert len(lines) == len(texts) and all(left in ("", text) for _, text, left in lines)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_later_lines_are_removed(docs, empty):
     rows = {r["document"]["doc_id"]: r for r in line_dedup.without_repeated_lines(docs).collect()}
     assert rows[1].text == prose(1, 200) and rows[2].text == ""
