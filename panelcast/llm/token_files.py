@@ -63,15 +63,18 @@ def _encoded(encoder, text: str | None, end: bytes, vocabulary: bytes) -> bytes:
 
 
 def train_dictionary(docs: DataFrame, vocabulary: bytes, *, size: int = DICTIONARY_BYTES, sample: int = SAMPLE_DOCUMENTS) -> bytes:
-    """A zstandard dictionary from the id arrays of at most `sample` documents, chosen by a hash of their id.
+    """A zstandard dictionary from the id arrays of at most `sample` documents, chosen by a hash.
 
-    Of a long document, `SAMPLE_TOKENS` tokens are used. Samples too small to
+    Only hashes below a limit are sorted, so that what tasks send together
+    stays near the size of the sample, however many they are. Of a long document, `SAMPLE_TOKENS` tokens are used. Samples too small to
     train on serve as the dictionary themselves.
     """
     import zstandard
 
     encoder = byte_pair_encoder(vocabulary)
-    chosen = docs.select(F.substring("text", 1, 8 * SAMPLE_TOKENS).alias("text"), F.xxhash64("doc_id").alias("order")).orderBy("order", "text").limit(sample)
+    limit = min(2**63 - 1, int(1.5 * sample / max(1, docs.count()) * 2**64) - 2**63)
+    hashed = docs.select(F.substring("text", 1, 8 * SAMPLE_TOKENS).alias("text"), F.xxhash64("doc_id", "text").alias("order"))
+    chosen = hashed.where(F.col("order") <= limit).dropDuplicates(["order"]).orderBy("order").limit(sample)
     arrays = [_encoded(encoder, row["text"], b"", vocabulary)[: 4 * SAMPLE_TOKENS] for row in chosen.collect()]
     try:
         return zstandard.train_dictionary(size, arrays, k=256, d=8).as_bytes()

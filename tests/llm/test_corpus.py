@@ -140,6 +140,16 @@ def test_token_store_returns_what_was_written(spark, docs, empty, tmp_path):
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_dictionary_sample_does_not_grow_with_the_tasks(spark, monkeypatch):
+    """Of 3,000 rows in 30 tasks, a third of them equal, only about the sample reaches the encoder."""
+    frame = spark.range(3_000, numPartitions=30).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"))
+    frame = frame.withColumn("text", F.concat(F.lit("made up text "), F.coalesce("doc_id", F.lit(0))))
+    seen = []
+    monkeypatch.setattr(token_files, "_encoded", lambda encoder, text, *_: seen.append(text) or b"abcd")
+    token_files.train_dictionary(frame, token_files.file_bytes(BYTES), sample=50)
+    assert 25 <= len(seen) == len(set(seen)) <= 50
+
+
 def test_fingerprints_follow_passages(docs, empty):
     rows = fingerprints.fingerprint_edits(docs).collect()
     assert len(rows) == len(TEXTS)
