@@ -36,7 +36,7 @@ from panelcast.session import stable
 RUN_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 20
-RUNS_A_SKETCH = 4
+RUNS_A_SKETCH = 2
 SMALL_GROUP = 16
 RANKED_AT_ONCE = 200_000
 SEEDS = np.random.default_rng(5).integers(1, 2**63, SKETCHES, np.uint64) | np.uint64(1)

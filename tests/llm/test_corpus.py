@@ -302,7 +302,7 @@ def test_copies_with_one_word_in_twenty_changed_are_found(spark, tmp_path):
     spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(str(tmp_path / "d"))
     classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(spark.read.parquet(str(tmp_path / "d"))).collect()}
     assert all(c in (i, i - i % 2) for i, c in classes.items())
-    assert sum(classes[i] == i - 1 for i in range(1, 400, 2)) >= 180
+    assert sum(classes[i] == i - 1 for i in range(1, 400, 2)) >= 196
 
 
 def test_rows_keep_their_identity_however_a_table_is_split(spark, tmp_path, monkeypatch):
