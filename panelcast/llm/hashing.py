@@ -21,7 +21,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 def _powers(base: np.uint64, count: int) -> np.ndarray:
     """The first powers of an odd number, kept by the worker for the next texts."""
     kept = per_worker(f"powers-{base}", dict)
-    if len(kept.get("powers", ())) < count:
+    if "powers" not in kept or len(kept["powers"]) < count:
         kept["powers"] = np.cumprod(np.full(max(count, LEAST_POWERS), base))
     return kept["powers"][:count]
 

@@ -3,15 +3,14 @@
 1. Every window of 50 words is represented by its smallest run of ten words,
    by hash. Runs that represent windows of two documents are found by one
    grouping of about a twentieth of all words.
-2. Only windows with such a run are grouped themselves. That confirms what
-   recurs, and tells the first document of each window.
-3. Neighbouring windows make up passages, cut from their first documents. They
-   are dealt into shards of bounded size, and each shard's seeds, runs of ten
-   words so close together that every window holds one, are compiled into an
-   Aho-Corasick automaton.
-4. All documents stream past each automaton, except for windows that step 1
-   rules out. A seed that is met is followed to both sides as far as passage
-   and document agree.
+2. Around these runs, stretches of words are cut from the documents and brought
+   together by run, in the order of their documents.
+3. The runs that two documents have are the seeds of an Aho-Corasick automaton,
+   one for each bounded part of the stretches, which then pass it. Where a seed
+   is met, the windows that hold it are compared with those of earlier documents.
+
+Each stretch passes one automaton, so the work grows with the texts, and a task
+holds no more than one part and the different windows of one run.
 """
 
 from __future__ import annotations
@@ -26,19 +25,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.hashing import run_hashes, word_hashes
-from panelcast.llm.workers import per_worker, slices
-from panelcast.session import stable, work_dir
+from panelcast.llm.workers import slices
 
 WINDOW = 50
 SEED = 10
 FILTER_BITS = 28  # the filter of recurring runs has two to this power places
-SHARD_WORDS = 12_000_000  # about 300 MB for a worker's automaton
+SHARD_WORDS = 1_000_000
 SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
 
 def words_of(text: str | None) -> np.ndarray:
+    """A hash of 32 bits for each word, as wide numbers, which hashes of runs need."""
     with np.errstate(over="ignore"):
-        return word_hashes(np.frombuffer((text or "").encode(), np.uint8))[1]
+        return word_hashes(np.frombuffer((text or "").encode(), np.uint8))[1] >> np.uint64(32)
 
 
 def representatives(words: np.ndarray) -> np.ndarray:
@@ -69,47 +68,43 @@ def recurring_runs(docs: DataFrame) -> np.ndarray:
     return whole
 
 
-def may_recur(words: np.ndarray, recurring: np.ndarray) -> np.ndarray:
-    """For each window, whether another document may have it."""
-    place = representatives(words) & np.uint64((1 << FILTER_BITS) - 1)
+def may_recur(runs: np.ndarray, recurring: np.ndarray) -> np.ndarray:
+    """Whether another document may have windows with these representative runs."""
+    place = runs & np.uint64((1 << FILTER_BITS) - 1)
     return (recurring[place >> np.uint64(5)] >> (place & np.uint64(31)).astype(np.uint32)) & 1 > 0
 
 
-def first_windows(docs: DataFrame, recurring: Broadcast) -> DataFrame:
-    """Windows (`window`) that stand in several documents, and the first of these (`doc_id`)."""
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            found = []
-            for text in batch.column(1):
-                words = words_of(text.as_py())
-                found.append(np.unique(run_hashes(words, WINDOW)[may_recur(words, recurring.value)]).view(np.int64))
-            ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found])))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(np.concatenate([*found, np.zeros(0, np.int64)]))], ["doc_id", "window"])
-
-    all_windows = docs.select("doc_id", "text").mapInArrow(windows, "doc_id bigint, window bigint")
-    return all_windows.groupBy("window").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")).where("doc_id < last").select("doc_id", "window")
+def cut_stretches(words: np.ndarray, recurring: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Neighbouring windows that may recur and have one representative run: that run, the first window and the last."""
+    least = representatives(words)
+    at = np.flatnonzero(may_recur(least, recurring))
+    if not len(at):
+        return at.view(np.uint64), at, at
+    order, changes = np.arange(len(at)), (np.diff(at) > 1) | (np.diff(least[at]) != 0)
+    begun = np.maximum.accumulate(np.where(np.append(True, changes), order, 0))
+    cuts = np.flatnonzero((order - begun) % (WINDOW - SEED + 1) == 0)  # a text that repeats itself may have one run throughout
+    return least[at[cuts]], at[cuts], at[np.append(cuts[1:], len(at)) - 1]
 
 
-def cut_passages(words: np.ndarray, windows: np.ndarray) -> list[np.ndarray]:
-    """The words that the given windows cover, apart where no window joins them; a repeated window counts once."""
-    hashes, first = np.unique(run_hashes(words, WINDOW), return_index=True)
-    starts = np.sort(first[np.isin(hashes, windows)])
-    return [words[run[0] : run[-1] + WINDOW].astype(np.uint32) for run in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1) if len(run)]
-
-
-def passages(docs: DataFrame, firsts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Passages of these first documents: all words one after another, where each passage starts, and its document."""
+def stretches(docs: DataFrame, recurring: Broadcast) -> DataFrame:
+    """Each stretch's `run`, its document (`doc_id`, `text_id`), where it starts there, and its words."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows = [(i.as_py(), p.tobytes()) for i, text, windows in zip(*batch.columns) for p in cut_passages(words_of(text.as_py()), windows.values.to_numpy().view(np.uint64))]
-            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], ["doc_id", "words"])
+            rows, runs, starts, parts = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], []
+            for row, text in enumerate(batch.column(2)):
+                words = words_of(text.as_py())
+                run, first, last = cut_stretches(words, recurring.value)
+                kept = words.astype(np.uint32)
+                rows += [row] * len(run)
+                runs.append(run)
+                starts.append(first)
+                parts += [kept[i : j + WINDOW].tobytes() for i, j in zip(first.tolist(), last.tolist())]
+            own = pa.array(rows, pa.int64())
+            columns = [pa.array(np.concatenate(runs).view(np.int64)), batch.column(0).take(own), batch.column(1).take(own), pa.array(np.concatenate(starts)), pa.array(parts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["run", "doc_id", "text_id", "start", "words"])
 
-    # A shard's windows, and so their documents, are bounded in number.
-    found = docs.select("doc_id", "text").join(F.broadcast(firsts), "doc_id").mapInArrow(cut, "doc_id bigint, words binary").distinct().toArrow().sort_by([("doc_id", "ascending"), ("words", "ascending")])
-    each = [np.frombuffer(w, np.uint32) for w in found["words"].to_pylist()]
-    return np.concatenate([*each, np.zeros(0, np.uint32)]), np.append(0, np.cumsum([len(w) for w in each], dtype=np.int64)), found["doc_id"].to_numpy()
+    return docs.select("doc_id", "text_id", "text").mapInArrow(cut, "run bigint, doc_id bigint, text_id bigint, start bigint, words binary")
 
 
 def as_letters(words: np.ndarray) -> str:
@@ -117,96 +112,83 @@ def as_letters(words: np.ndarray) -> str:
     return (words >> np.uint32(24)).astype(np.uint8).tobytes().decode("latin-1")
 
 
-class Finder:
-    """An automaton of a shard's seeds, and the passages that they stand in."""
-
-    def __init__(self, words: np.ndarray, starts: np.ndarray, owners: np.ndarray):
-        import ahocorasick
-
-        self.words, self.starts = words, starts
-        places: dict[str, list[tuple[int, int]]] = {}
-        letters = as_letters(words)
-        for start, end, owner in zip(starts[:-1].tolist(), starts[1:].tolist(), owners.tolist()):
-            for at in range(start, end - SEED + 1, WINDOW - SEED + 1):
-                places.setdefault(letters[at : at + SEED], []).append((at, owner))
-        self.automaton = ahocorasick.Automaton()
-        for seed, at in places.items():
-            self.automaton.add_word(seed, np.array(at).T)
-        if places:
-            self.automaton.make_automaton()
-        self.empty = not places
-
-    def seeds(self, words: np.ndarray, possible: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Where seeds start within the `possible` windows, with their places in passages and these passages' documents."""
-        windows = np.flatnonzero(possible) if not self.empty else possible[:0]
-        for run in np.split(windows, np.flatnonzero(np.diff(windows) > WINDOW) + 1):
-            if len(run):
-                for end, places in self.automaton.iter(as_letters(words[run[0] : run[-1] + WINDOW])):
-                    yield int(run[0]) + end - SEED + 1, places
-
-    def covered(self, doc_id: int, words: np.ndarray, possible: np.ndarray) -> list[tuple[int, int]]:
-        """Stretches of at least `WINDOW` words that agree with a passage of an earlier document."""
-        found: list[tuple[int, int]] = []
-        done: dict[int, int] = {}
-        low = high = 0  # the last stretch found
-        for at, (places, owners) in self.seeds(words, possible):
-            first, last = max(at + SEED - WINDOW, 0), min(at + WINDOW, len(words))
-            if low <= first and last <= high:
-                continue  # every window with this seed is covered
-            for place in self.promising(words, at, places[owners < doc_id]).tolist():
-                if done.get(place - at, -1) > at:
-                    continue
-                passage = int(np.searchsorted(self.starts, place, "right")) - 1
-                before = agreeing(words[:at][::-1], self.words[self.starts[passage] : place][::-1])
-                after = agreeing(words[at:], self.words[place : self.starts[passage + 1]])
-                done[place - at] = at + after
-                if before + after >= WINDOW:
-                    low, high = at - before, at + after
-                    found.append((low, high))
-                    if low <= first and last <= high:
-                        break
-        return found
-
-    def promising(self, words: np.ndarray, at: int, places: np.ndarray) -> np.ndarray:
-        """The places where enough may agree: of the 40 other words of a window, 20 or more stand on one side."""
-        if len(places) < 4:
-            return places
-        half = (WINDOW - SEED) // 2
-        left, right = np.full(len(places), at >= half), np.full(len(places), at + SEED + half <= len(words))
-        for step in (1, half // 2, half):
-            if at >= half:
-                left &= self.words[np.maximum(places - step, 0)] == words[at - step]
-            if at + SEED + half <= len(words):
-                right &= self.words[np.minimum(places + SEED - 1 + step, len(self.words) - 1)] == words[at + SEED - 1 + step]
-        return places[left | right]
-
-
-def agreeing(a: np.ndarray, b: np.ndarray) -> int:
-    """How many first entries are equal."""
-    size, step, at = min(len(a), len(b)), 128, 0
-    while at < size:
-        differ = a[at : min(at + step, size)] != b[at : min(at + step, size)]
-        if differ.any():
-            return at + int(differ.argmax())
-        at, step = at + step, 4 * step
-    return size
-
-
-def locate(rows: DataFrame, shard: tuple[np.ndarray, np.ndarray, np.ndarray], name: str, recurring: Broadcast) -> DataFrame:
-    """`rows` with what the shard's passages cover added to `covered`: starts and ends, one after another."""
-    shared = rows.sparkSession.sparkContext.broadcast(shard)
-
-    def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = per_worker(f"passages-{name}", lambda: Finder(*shared.value))
-        for batch in slices(batches):
-            covered = []
-            for doc_id, text, before in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-                words = words_of(text.as_py()) if doc_id is not None else np.zeros(0, np.uint64)
-                more = finder.covered(doc_id, words.astype(np.uint32), may_recur(words, recurring.value))
-                covered.append(before + [x for pair in more for x in pair])
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(covered, pa.list_(pa.int64()))], ["doc_id", "text", "covered"])
-
-    return rows.mapInArrow(scanned, "doc_id bigint, text string, covered array<bigint>")
+def automaton(words: np.ndarray, starts: np.ndarray):
+    """An automaton of the seeds that start at these places of `words`."""
+    import ahocorasick
+
+    found, letters = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), as_letters(words)
+    for at in starts.tolist():
+        found.add_word(letters[at : at + SEED])
+    found.make_automaton()
+    return found
+
+
+def windows_with_seeds(words: np.ndarray, ends: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """Where windows start that hold one of the seeds; `ends` are those of the stretches that make up `words`."""
+    if not len(seeds):
+        return seeds
+    met = np.fromiter((end for end, _ in automaton(words, seeds).iter(as_letters(words))), np.int64) - SEED + 1
+    stretch = np.searchsorted(ends, met, "right")
+    first = np.maximum(met + SEED - WINDOW, np.append(0, ends)[stretch])
+    last = np.minimum(met, ends[stretch] - WINDOW)
+    inside = (met + SEED <= ends[stretch]) & (first <= last)
+    edges = np.bincount(first[inside], minlength=len(words) + 1) - np.bincount(last[inside] + 1, minlength=len(words) + 1)
+    return np.flatnonzero(np.cumsum(edges))
+
+
+class Earlier:
+    """Follows stretches in the order of run and document, and tells which of their words an earlier document has."""
+
+    def __init__(self) -> None:
+        self.run, self.windows, self.owners = None, np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def covered(self, runs: np.ndarray, docs: np.ndarray, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each run of repeated windows: its stretch, and from where to where it covers words there."""
+        words = np.frombuffer(b"".join(parts), np.uint32)
+        ends = np.cumsum([len(p) // 4 for p in parts])
+        begins = np.append(0, ends[:-1])
+        # The first stretch of each run has its seed. A run that only one document has is passed over, unless it may go on.
+        first = np.flatnonzero(np.append(True, np.diff(runs) != 0))
+        several = docs[first] < docs[np.append(first[1:], len(runs)) - 1]
+        several[-1] = True
+        several[0] |= runs[0] == self.run
+        at = windows_with_seeds(words, ends, np.array([begins[i] + place_of(runs[i], words[begins[i] : ends[i]]) for i in first[several]], np.int64))
+        stretch = np.searchsorted(ends, at, "right")
+        windows = run_hashes(words.astype(np.uint64), WINDOW)[at]
+        if runs[0] != self.run:
+            self.windows, self.owners = self.windows[:0], self.owners[:0]
+        # The documents of a run come in order, so a window's first place is in its first document.
+        owners = np.append(self.owners, docs[stretch])
+        distinct, place, same = np.unique(np.append(self.windows, windows), return_index=True, return_inverse=True)
+        repeated = owners[place][same[len(self.windows) :]] < docs[stretch]
+        last = np.append(np.full(len(self.windows), runs[0] == runs[-1]), runs[stretch] == runs[-1])[place]
+        self.run, self.windows, self.owners = runs[-1], distinct[last], owners[place][last]
+        at, stretch = at[repeated], stretch[repeated]
+        apart = (np.diff(at) > 1) | (np.diff(stretch) > 0)
+        low, high = np.append(True, apart)[: len(at)], np.append(apart, True)[: len(at)]
+        return stretch[low], at[low] - begins[stretch[low]], at[high] - begins[stretch[high]] + WINDOW
+
+
+def place_of(run: np.int64, words: np.ndarray) -> int:
+    """Where the run with this hash stands first."""
+    return int(np.argmax(run_hashes(words.astype(np.uint64), SEED).view(np.int64) == run))
+
+
+def repeated_words(found: DataFrame, shard_words: int) -> DataFrame:
+    """Of stretches: `covered`, starts and ends of words that an earlier document has, for each document with any."""
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        earlier, rows = Earlier(), max(1, shard_words // (2 * WINDOW))
+        for whole in batches:
+            for batch in (whole.slice(i, rows) for i in range(0, whole.num_rows, rows)):
+                stretch, low, high = earlier.covered(batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(4).to_pylist())
+                start = batch.column(3).to_numpy()[stretch]
+                own = pa.array(stretch)
+                yield pa.RecordBatch.from_arrays([batch.column(1).take(own), batch.column(2).take(own), pa.array(start + low), pa.array(start + high)], ["doc_id", "text_id", "low", "high"])
+
+    together = found.repartition("run").sortWithinPartitions("run", "doc_id")
+    each = together.mapInArrow(compared, "doc_id bigint, text_id bigint, low bigint, high bigint")
+    return each.groupBy("doc_id", "text_id").agg(F.flatten(F.collect_list(F.array("low", "high"))).alias("covered"))
 
 
 def without_repeated_passages(docs: DataFrame, *, shard_words: int = SHARD_WORDS) -> DataFrame:
@@ -216,23 +198,15 @@ def without_repeated_passages(docs: DataFrame, *, shard_words: int = SHARD_WORDS
     with a smaller `doc_id`, judged on the texts as they are. Kept words are
     joined by one space. Null texts count as empty. Rows with equal ids don't
     affect each other; a row without an id is neither changed nor compared.
-    Other columns are ignored, an empty table gives no rows. Documents are read
-    again for every `shard_words` words of distinct repeated text.
+    Other columns are ignored, an empty table gives no rows. One automaton
+    serves stretches of at most `shard_words` words.
     """
-    spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "passages")
+    docs = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_id"), "text")
     known = docs.where("doc_id is not null")
-    recurring = spark.sparkContext.broadcast(recurring_runs(known))
-    by_document = first_windows(known, recurring).groupBy("doc_id").agg(F.collect_list("window").alias("windows"))
-    firsts = stable(by_document)
-    count = int(firsts.agg(F.coalesce(F.sum(F.size("windows")), F.lit(0))).first()[0])
-    shards = -(-count // shard_words)
-    rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.array().cast("array<bigint>").alias("covered"))
-    for i in range(shards):
-        shard = passages(known, firsts.where(F.pmod(F.xxhash64("doc_id"), F.lit(shards)) == i))
-        rows = locate(rows, shard, f"{folder}-{i}", recurring)
-        if i < shards - 1:
-            rows.write.parquet(f"{folder}/{i}")
-            rows = spark.read.parquet(f"{folder}/{i}")
+    recurring = docs.sparkSession.sparkContext.broadcast(recurring_runs(known))
+    covered = repeated_words(stretches(known, recurring), shard_words)
+    # Rows with the same id and text lose the same words.
+    rows = docs.join(covered, ["doc_id", "text_id"], "left").select("doc_id", "text", F.coalesce("covered", F.array().cast("array<bigint>")).alias("covered"))
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

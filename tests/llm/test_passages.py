@@ -51,3 +51,14 @@ def test_removes_what_a_comparison_of_all_windows_finds(spark, shard_words):
 
 def test_empty_table_gives_no_rows(spark):
     assert passages.without_repeated_passages(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_small_automata_read_the_documents_no_more_often(spark):
+    docs = spark.createDataFrame(corpus(), "doc_id bigint, text string")
+    context, jobs = spark.sparkContext, []
+    for shard_words in (passages.SHARD_WORDS, 150):
+        context.setJobGroup(f"passages-{shard_words}", "")
+        passages.without_repeated_passages(docs, shard_words=shard_words).collect()
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"passages-{shard_words}")))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1] > 0
