@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import re
 
-from panelcast.operators import evaluation, features, panel
+from panelcast.operators import evaluation, features, ingest, panel
 from panelcast.plans import workload as W
 from panelcast.sources.tables import Inputs
 
@@ -52,3 +52,8 @@ def test_forecast_scoring_pushes_the_date_range_into_the_feed_scan(spark, sf0001
     text = _formatted(actual)
     pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", text)
     assert any("GreaterThanOrEqual(sale_date" in p and "LessThanOrEqual(sale_date" in p for p in pushed)
+
+
+def test_larger_tables_get_more_series_partitions(spark):
+    rows = spark.range(10).selectExpr("id AS store_id", "id AS sku_id")
+    assert ingest.cluster_by_series(rows, 100 * ingest.PARTITION_ROWS).rdd.getNumPartitions() == 100
