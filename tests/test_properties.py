@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -106,3 +107,15 @@ def test_a_row_repeated_for_a_third_of_the_feed_changes_nothing(spark, sf0001):
     base = ingest.ingest_demand_feed(feed, inp.stores, inp.skus)
     again = ingest.ingest_demand_feed(heavy, inp.stores, inp.skus)
     assert base.exceptAll(again).count() == 0 and again.exceptAll(base).count() == 0
+
+
+def test_shared_window_features_equal_single_frames_and_read_no_wide_frame(spark):
+    values = [3.0] * 40 + [float(i * i % 17) for i in range(70)] + [None] + [0.1 * i for i in range(70)]
+    days = [(1, s, dt.date(2022, 1, 1) + dt.timedelta(days=i), v) for s in (1, 2) for i, v in enumerate(values[: 181 // s])]
+    df = spark.createDataFrame(days, "store_id long, sku_id long, sale_date date, demand double")
+    single = df.select("*", *features.lag_columns(), *features.rolling_columns(), features.trend_column())
+    shared = features.add_window_features(df)
+    # A frame of many rows is summed anew for each row.
+    assert "specifiedwindowframe(RowFrame, -28, -1)" not in shared._jdf.queryExecution().toString()
+    a, b = (x.toPandas().sort_values(["sku_id", "sale_date"]).reset_index(drop=True) for x in (single, shared))
+    pd.testing.assert_frame_equal(a, b[list(a.columns)], rtol=1e-12, atol=1e-12)
